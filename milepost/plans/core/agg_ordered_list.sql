@@ -1,0 +1,5 @@
+-- The radar's hit lists over the archive.
+SELECT min("time") AS first_time, xway, count(*) AS n_reports,
+       '[' || string_agg(vid::VARCHAR, ' - ' ORDER BY "time", seq) || ']' AS vids
+FROM reports WHERE dir = 0 AND seg BETWEEN 10 AND 12 AND speed > 60
+GROUP BY floor("time" / 1800), xway

@@ -1,0 +1,2 @@
+-- Report times as timestamps.
+SELECT seq, "time", make_timestamp("time" * 1000000) AS event_time FROM reports

@@ -1,0 +1,2 @@
+-- Eastbound reports.
+SELECT * FROM reports WHERE dir = 0

@@ -1,0 +1,2 @@
+-- Reports from exit lanes.
+SELECT * FROM reports WHERE lane = 4

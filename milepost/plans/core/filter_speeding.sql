@@ -1,0 +1,2 @@
+-- Reports above the radar's limit.
+SELECT * FROM reports WHERE speed > 60
