@@ -25,6 +25,8 @@ _SIGHTING = [*_CARRIAGEWAY, "time", "lane", "pos"]
 
 # A link may miss the predicted point by this many feet for each second that it spans.
 _TOLERANCE = 40
+# Each second also counts as a miss of this many feet, so that no link skips over a report.
+_GAP_PENALTY = 10
 # Gaps tried for reports that are left over: a tag's clock slips a little or reports are lost.
 _IRREGULAR_GAPS = [n * REPORT_INTERVAL + slip for n in (1, 2, 3) for slip in range(-2, 3)]
 
@@ -64,7 +66,9 @@ def _link(
         .select(*_CARRIAGEWAY, "time", "pos", "gap", "b")
     )
     claims = _nearest(probes, earlier).where(F.col("miss") <= _TOLERANCE * F.col("gap"))
-    claims = claims.withColumn("locality", F.xxhash64(*_CARRIAGEWAY, floor_div("time", DAY)))
+    cost = F.col("miss") + _GAP_PENALTY * F.col("gap")
+    locality = F.xxhash64(*_CARRIAGEWAY, floor_div("time", DAY))
+    claims = claims.withColumns({"cost": cost, "locality": locality})
     return _best_claim(_best_claim(claims, per="b", other="a"), per="a", other="b")
 
 
@@ -92,8 +96,8 @@ def _nearest(probes: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def _best_claim(claims: DataFrame, per: str, other: str) -> DataFrame:
-    best = claims.groupBy(per).agg(F.min(F.struct("miss", other, "locality")).alias("best"))
-    return best.select(per, "best.*").select("a", "b", "miss", "locality")
+    best = claims.groupBy(per).agg(F.min(F.struct("cost", other, "locality")).alias("best"))
+    return best.select(per, "best.*").select("a", "b", "cost", "locality")
 
 
 def split_shared_id_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

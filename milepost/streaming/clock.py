@@ -59,10 +59,16 @@ class EventClock:
     def _watermarked(self, reports: DataFrame, step: int) -> DataFrame:
         half = _HALF_DIAL // step * step  # Whole steps, so that windows stay aligned to time 0.
         full = F.lit(2 * half)
-        on_dial = reports.withColumn("dial", (F.pmod("time", full) + half) % full)
+        on_dial = _nullable(reports).withColumn("dial", (F.pmod("time", full) + half) % full)
         markers = self._end_markers.select(F.lit(_END_OF_TIME).alias("dial"))
         return (
             on_dial.unionByName(markers, allowMissingColumns=True)
             .withColumn("event_time", F.timestamp_seconds("dial"))
             .withWatermark("event_time", f"{self._lateness_seconds} seconds")
         )
+
+
+def _nullable(reports: DataFrame) -> DataFrame:
+    """Declare all columns nullable, as a marker's are, so that it leaves the state's schema be."""
+    strict = [field.name for field in reports.schema if not field.nullable]
+    return reports.withColumns({n: F.when(F.col("time").isNotNull(), F.col(n)) for n in strict})

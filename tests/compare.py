@@ -28,7 +28,7 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Both have the same columns, types and rows, in any order. Doubles may differ by a hair."""
     found = actual.toArrow()
     with connect(data_dir) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
 
