@@ -16,23 +16,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `component`, its lowest node, for all ends of the 64-bit edges `a` to `b`.
 
     Each task first contracts what lies within its own partition, so edges that arrive grouped by
-    locality leave little to do. The rest alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). That takes a logarithmic
-    number of passes however long the chains are, and never gathers a component in one task.
+    locality leave little to do. What is still tangled then takes a large-star and a small-star
+    step (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014) and is treated the
+    same way again. That needs few passes however long the chains are, each on fewer edges than
+    the last, and no task ever holds more than one partition.
     """
-    table = ScratchTable(_contract_partitions(edges), "components")
-    while not _forms_stars(table.rows):
-        superseded, table = table, ScratchTable(_small_star(_large_star(table.rows)), "components")
-        superseded.discard()
-    roots = table.rows.select(F.col("lower").alias("higher"), "lower").distinct()
-    return table.rows.union(roots).toDF("node", "component")
+    stars = _stars(edges.select("a", "b")).rows
+    roots = stars.select(F.col("lower").alias("higher"), "lower").distinct()
+    return stars.union(roots).toDF("node", "component")
+
+
+def _stars(edges: DataFrame) -> ScratchTable:
+    """An edge from each node (`higher`) to the lowest of its component (`lower`), if it differs."""
+    contracted = ScratchTable(_contract_partitions(edges), "components")
+    tangled = _tangled_nodes(contracted.rows)
+    if tangled.isEmpty():
+        return contracted
+    with contracted as rows:
+        core = rows.join(tangled, F.col("higher") == F.col("node"), "left_semi")
+        with _stars(_small_star(_large_star(core))) as settled:
+            leaves = (
+                rows.join(settled, "higher", "left_anti")
+                .join(settled.toDF("lower", "root"), "lower", "left")
+                .select("higher", F.coalesce("root", "lower").alias("lower"))
+            )
+            return ScratchTable(leaves.union(settled), "components")
 
 
 def _contract_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by one from every node to the lowest that it reaches."""
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        parts = [np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches]
         if not parts:
             return
         nodes, ends = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
@@ -46,7 +61,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         moved = root != np.arange(len(nodes))
         yield pa.record_batch([nodes[moved], nodes[root[moved]]], names=["higher", "lower"])
 
-    return edges.select("a", "b").mapInArrow(contract, "higher BIGINT, lower BIGINT")
+    return edges.mapInArrow(contract, "higher BIGINT, lower BIGINT")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -55,14 +70,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(forth, back)))
 
 
-def _forms_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with a lower neighbour and another edge. A graph without any is made of stars."""
     degrees = (
         _both_ways(edges)
         .groupBy("node")
         .agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
     )
-    return degrees.where((F.col("degree") > 1) & (F.col("lowest") < F.col("node"))).isEmpty()
+    return degrees.where((F.col("degree") > 1) & (F.col("lowest") < F.col("node")))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ better claim to it. A track is a chain of such links: one unbroken drive of one
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_div
+from milepost.functions.predicates import in_exit_lane
 from milepost.operators.components import connected_components
 from milepost.plans.histories import heading
 from milepost.plans.quality.tags import find_shared_ids
@@ -20,15 +22,33 @@ from milepost.road import DAY, ENTRY_LANE, FEET_PER_MILE, HOUR, REPORT_FIELDS, R
 from milepost.sources.scratch import ScratchTable, materialize
 from milepost.sources.tables import read_complete_reports
 
-_CARRIAGEWAY = ("vid", "xway", "dir")
-_SIGHTING = [*_CARRIAGEWAY, "time", "lane", "pos"]
+_SIGHTING = ["vid", "xway", "dir", "time", "lane", "pos"]
 
 # A link may miss the predicted point by this many feet for each second that it spans.
 _TOLERANCE = 40
-# Each second also counts as a miss of this many feet, so that no link skips over a report.
-_GAP_PENALTY = 10
-# Gaps tried for reports that are left over: a tag's clock slips a little or reports are lost.
-_IRREGULAR_GAPS = [n * REPORT_INTERVAL + slip for n in (1, 2, 3) for slip in range(-2, 3)]
+
+
+class _Guess(NamedTuple):
+    """One way in which a vehicle may have got to a report."""
+
+    gap: int = REPORT_INTERVAL  # Seconds since its report before.
+    progress: int = 1  # It drove as it reports (1), stood (0) or drove the other way (-1).
+    switched: bool = False  # It came from another carriageway, through an interchange.
+    penalty: int = 0  # Feet added to the miss, so that the likelier guess wins a close call.
+
+
+# For the few reports that the plain guess leaves over: a tag's clock slips, reports are lost, a
+# vehicle waits in an exit lane, a tag has its direction wrong, or a vehicle changes expressway.
+_SECOND_GUESSES = [
+    *(
+        _Guess(gap=(lost + 1) * REPORT_INTERVAL + slip, penalty=300 * lost + 200 * abs(slip))
+        for lost in range(3)
+        for slip in range(-2, 3)
+    ),
+    _Guess(progress=0, penalty=100),
+    _Guess(progress=-1, penalty=100),
+    _Guess(switched=True, penalty=200),
+]
 
 
 def split_into_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
@@ -40,11 +60,10 @@ def split_into_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     )
     sightings = materialize(sightings, "sightings")
 
-    with ScratchTable(_link(sightings, sightings, [REPORT_INTERVAL], [1]), "links") as regular:
-        track_ends = sightings.join(regular, F.col("node") == F.col("a"), "left_anti")
-        track_starts = sightings.join(regular, F.col("node") == F.col("b"), "left_anti")
-        # Some tags report the wrong direction, so these are traced back both ways.
-        links = regular.union(_link(track_ends, track_starts, _IRREGULAR_GAPS, [1, -1]))
+    with ScratchTable(_link(sightings, sightings, [_Guess()]), "links") as plain:
+        track_ends = sightings.join(plain, F.col("node") == F.col("a"), "left_anti")
+        track_starts = sightings.join(plain, F.col("node") == F.col("b"), "left_anti")
+        links = plain.union(_link(track_ends, track_starts, _SECOND_GUESSES))
         tracks = connected_components(links.hint("rebalance", "locality"))
 
     track_id = F.coalesce("component", "node").alias("track_id")
@@ -52,35 +71,48 @@ def split_into_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     return pooled.distinct().join(labelled, _SIGHTING).select(*pooled.columns, "track_id")
 
 
-def _link(
-    earlier: DataFrame, later: DataFrame, gaps: Sequence[int], senses: Sequence[int]
-) -> DataFrame:
+def _link(earlier: DataFrame, later: DataFrame, guesses: Sequence[_Guess]) -> DataFrame:
     """One-to-one links from a node `a` of `earlier` to a node `b` of `later`."""
-    driven = F.col("speed").cast("long") * F.col("gap") * FEET_PER_MILE / HOUR
-    origin = F.col("pos") - F.col("sense") * F.coalesce(heading(), F.lit(1)) * driven
+    # Expressways share their mile markers. A null `road` stands for any of them.
+    own_road = F.xxhash64("xway", "dir")
+    roads = F.array(own_road)
+    if any(guess.switched for guess in guesses):
+        roads = F.when(in_exit_lane(), roads).otherwise(F.array(own_road, F.lit(None)))
+    targets = earlier.select(
+        "vid", "time", "pos", F.explode(roads).alias("road"), F.struct("pos", "node").alias("target")
+    )
+
+    as_rows = [F.struct(*(F.lit(v).alias(k) for k, v in g._asdict().items())) for g in guesses]
+    claimed_feet = F.col("speed").cast("long") * F.col("gap") * FEET_PER_MILE / HOUR
+    moved = F.col("progress") * F.coalesce(heading(), F.lit(1)) * claimed_feet
     probes = (
         later.where(F.col("lane") != ENTRY_LANE)
-        .withColumn("gap", F.explode(F.lit(list(gaps))))
-        .withColumn("sense", F.explode(F.lit(list(senses))))
-        .withColumns({"time": F.try_subtract("time", "gap"), "pos": origin, "b": F.col("node")})
-        .select(*_CARRIAGEWAY, "time", "pos", "gap", "b")
+        .select("*", F.inline(F.array(*as_rows)))
+        .select(
+            "vid",
+            F.try_subtract("time", "gap").alias("time"),
+            (F.col("pos") - moved).alias("pos"),
+            F.when(~F.col("switched"), own_road).alias("road"),
+            F.col("node").alias("b"),
+            F.xxhash64("vid", own_road, floor_div("time", DAY)).alias("locality"),
+            "gap",
+            "penalty",
+        )
+    )
+    claims = (
+        _nearest(probes, targets)
+        .where(F.col("miss") <= _TOLERANCE * F.col("gap"))
+        .withColumn("cost", F.col("miss") + F.col("penalty"))
     )
-    claims = _nearest(probes, earlier).where(F.col("miss") <= _TOLERANCE * F.col("gap"))
-    cost = F.col("miss") + _GAP_PENALTY * F.col("gap")
-    locality = F.xxhash64(*_CARRIAGEWAY, floor_div("time", DAY))
-    claims = claims.withColumns({"cost": cost, "locality": locality})
     return _best_claim(_best_claim(claims, per="b", other="a"), per="a", other="b")
 
 
-def _nearest(probes: DataFrame, sightings: DataFrame) -> DataFrame:
-    """Add to each probe the nearest sighting `a` of its second, and the `miss` in feet.
+def _nearest(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each probe the nearest target `a` of its road and second, and the `miss` in feet.
 
-    Probes and sightings are sorted together along the road, so no pairs are ever formed.
+    Probes and targets are sorted together along the road, so no pairs are ever formed.
     """
-    targets = sightings.select(
-        *_CARRIAGEWAY, "time", "pos", F.struct("pos", "node").alias("target")
-    )
-    along_road = Window.partitionBy("time", *_CARRIAGEWAY).orderBy("pos", "target")
+    along_road = Window.partitionBy("time", "vid", "road").orderBy("pos", "target")
 
     def candidate(function: str) -> Column:
         target = F.expr(f"{function}(target) IGNORE NULLS").over(along_road)

@@ -47,6 +47,6 @@ def test_every_report_of_a_shared_id_lies_in_one_possible_track(spark, awkward_d
     shared = reports.join(find_shared_ids(reports), "vid", "left_semi").select("seq").distinct()
     tracks = split_shared_id_tracks(spark, awkward_dir).toArrow().to_pandas()
     assert sorted(tracks.seq) == [seq for (seq,) in rows_of(shared)]
-    assert (tracks.groupby("track_id")[["vid", "xway", "dir"]].nunique() == 1).all(axis=None)
+    assert (tracks.groupby("track_id").vid.nunique() == 1).all()
     assert (tracks.groupby(["track_id", "time"]).pos.nunique() == 1).all()
     assert (tracks.groupby("track_id").seq.transform("min") == tracks.track_id).all()
