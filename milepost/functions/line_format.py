@@ -13,16 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import all_of
 from milepost.road import REPORT_FIELDS
 
 SEPARATOR = ","
 FIELD_TYPES = {name: "bigint" if name == "time" else "int" for name in REPORT_FIELDS}
 
-_INTEGER = "[+-]?[0-9]++"
+# In Java's patterns, `\d` matches ASCII digits only.
+_INTEGER = r"[+-]?\d++"
 # Nine digits always fit 32 bits, so most lines are known to be valid without a cast.
-_SHORT_INTEGER = "[+-]?[0-9]{1,9}+"
-_SHORT_TIME = "[+-]?[0-9]{1,18}+"
+_SHORT_INTEGER = r"\d{1,9}+"
+_SHORT_TIME = r"\d{1,18}+"
 
 
 def _has_fields(time_pattern: str, other_pattern: str) -> Column:
@@ -36,13 +36,17 @@ def field_value(name: str) -> Column:
     Each field is cut out on its own, so a filter pays only for the fields that it tests and
     the others are converted only for the lines that pass.
     """
-    up_to_field = F.substring_index("line", SEPARATOR, REPORT_FIELDS.index(name) + 1)
-    return F.substring_index(up_to_field, SEPARATOR, -1).try_cast(FIELD_TYPES[name]).alias(name)
+    return F.expr(f"{_field_sql(name)} AS {name}")
+
+
+def _field_sql(name: str) -> str:
+    up_to_field = f"substring_index(line, '{SEPARATOR}', {REPORT_FIELDS.index(name) + 1})"
+    return f"try_cast(substring_index({up_to_field}, '{SEPARATOR}', -1) AS {FIELD_TYPES[name]})"
 
 
 def is_valid_line() -> Column:
     """Whether all eight fields of the line can be read."""
-    all_fit = all_of(field_value(name).isNotNull() for name in REPORT_FIELDS)
+    all_fit = F.expr(" AND ".join(f"{_field_sql(name)} IS NOT NULL" for name in REPORT_FIELDS))
     return _has_fields(_SHORT_TIME, _SHORT_INTEGER) | (_has_fields(_INTEGER, _INTEGER) & all_fit)
 
 

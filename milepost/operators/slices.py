@@ -17,29 +17,43 @@ from milepost.operators.search import count_leading
 
 # With this many cuts per shuffle partition, even the largest slice is smaller than a partition.
 _CUTS_PER_PARTITION = 15
-# Bounds every broadcast in this module, whatever the data and the session's settings.
+# Bounds all that this module collects or broadcasts, whatever the data and the settings.
 _MAX_CUTS = 2**17 - 1
+# Copies of one row cannot be cut apart. They may fill this many average slices.
+_TOLERATED_COPIES = 4
 
 
 class Slicing:
-    """Cuts for one DataFrame. Its `keys` and `order` columns must not be null."""
+    """Cuts for one DataFrame, drawn in one scan. `keys` and `order` must hold no nulls.
+
+    Rows are hashed into a fixed number of buckets, and each bucket yields one random row. Rows
+    that are equal in key and order share a bucket, so the buckets' sizes also tell whether the
+    input is `flooded` by copies of one row.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
+        columns = [*keys, *order]
+        drawn = (
+            rows.select(*columns, F.rand(seed=0).alias("lot"))
+            .groupBy(F.pmod(F.xxhash64(*columns), F.lit(n_buckets)))
+            .agg(F.count("*").alias("size"), *(F.min_by(c, "lot").alias(c) for c in columns))
+            .toArrow()
+        )
+        sizes = drawn["size"].to_pylist()
+        self.flooded = max(sizes, default=0) > _TOLERATED_COPIES * sum(sizes) / n_buckets
+
+        by_key = drawn.group_by(keys).aggregate([(name, "list") for name in order])
+        by_key = by_key.rename_columns({f"{name}_list": name for name in order})
+        if not by_key.num_rows:
+            by_key = by_key.schema.empty_table()  # Spark cannot load a list column of no chunks.
         self._keys = list(keys)
         self._order = list(order)
-        self._n_cuts = min(_CUTS_PER_PARTITION * partitions, _MAX_CUTS)
-
-        # Each hash bucket contributes the row with the lowest hash. That is an even draw of
-        # bounded size, it combines on the map side, and a retried task draws the same rows.
-        columns = [*keys, *order]
-        draw = F.xxhash64(*columns)
-        self._cuts = (
-            rows.select(*columns, draw.alias("draw"))
-            .groupBy(F.pmod("draw", F.lit(self._n_cuts)))
-            .agg(*(F.min_by(name, "draw").alias(name) for name in columns))
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("cuts"))
+        self._most_cuts = max(map(len, by_key[order[0]]), default=0)
+        self._cuts = spark.createDataFrame(by_key).select(
+            *keys, F.sort_array(F.arrays_zip(*order)).alias("cuts")
         )
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -50,7 +64,7 @@ class Slicing:
         """
         position = F.struct(*self._order)
         with_cuts = rows.join(F.broadcast(self._cuts), self._keys, "left")
-        sliced = count_leading(with_cuts, "cuts", lambda cut: cut < position, self._n_cuts, "slice")
+        sliced = count_leading(with_cuts, "cuts", lambda c: c < position, self._most_cuts, "slice")
         end = F.get("cuts", "slice")
         flags = {"closed": end.isNotNull(), "on_cut": end.eqNullSafe(position)}
         return sliced.withColumns(flags).drop("cuts")

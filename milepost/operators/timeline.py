@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import difference
 from milepost.functions.predicates import all_of
+from milepost.operators.copies import first_of_copies
 from milepost.operators.slices import Slicing
 
 # Stands in for the slice number of whatever has to meet its neighbours from other slices.
@@ -38,12 +39,12 @@ def within(seconds: int) -> Column:
 class Timeline:
     """The rows of each key in order.
 
-    `keys` and `order` must identify a row and hold no nulls. Large keys are spread over many
-    tasks (see `Slicing`). The row at a cut is copied to the head of the next slice, so every two
-    successive rows meet in exactly one task.
+    `keys` and `order` must hold no nulls. Rows that are equal in both are copies and count once:
+    the one that is lowest in `first_by` or, without that, any, since they must then be identical.
 
-    The cuts are drawn in a pass of their own. If `rows` was made by removing copies, pass the
-    input of that step as `cuts_from`, which spares the pass a shuffle.
+    Large keys are spread over many tasks (see `Slicing`, which scans `rows` right away). The row
+    at a cut also heads the next slice, so every two successive rows meet in exactly one task.
+    The rows are shuffled once, unless a flood of copies has to be merged beforehand.
     """
 
     def __init__(
@@ -52,22 +53,29 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         *,
-        cuts_from: DataFrame | None = None,
+        first_by: str | None = None,
     ) -> None:
+        values = [name for name in rows.columns if name not in {*keys, *order}]
         self._keys = list(keys)
         self._order = list(order)
-        self._fields = [*order, *(name for name in rows.columns if name not in {*keys, *order})]
+        self._fields = [*order, *(name for name in values if name != first_by)]
         self._in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
 
-        slicing = Slicing(rows if cuts_from is None else cuts_from, keys, order)
-        copies = F.when(F.col("on_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
-        self._steps = (
+        slicing = Slicing(rows, keys, order)
+        if slicing.flooded:
+            rows = first_of_copies(rows, [*keys, *order], first_by)
+        further_slices = F.when(F.col("on_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
+        sliced = (
             slicing.assign(rows)
-            .withColumn("copy", F.explode(copies))
-            .withColumn("slice", F.col("slice") + F.col("copy"))
-            .withColumn("previous", F.lag(F.struct(*self._fields)).over(self._in_slice))
-            .where(F.col("copy") == 0)
+            .withColumn("further", F.explode(further_slices))
+            .withColumn("slice", F.col("slice") + F.col("further"))
         )
+        if first_by is not None:
+            by_priority = self._in_slice.orderBy(*order, first_by)
+            is_copy = all_of(F.lag(c).over(by_priority).eqNullSafe(F.col(c)) for c in order)
+            sliced = sliced.withColumn("is_copy", is_copy).where(~F.col("is_copy"))
+        linked = sliced.withColumn("previous", F.lag(F.struct(*self._fields)).over(self._in_slice))
+        self._steps = linked.where((F.col("further") == 0) & ~unchanged(*order).eqNullSafe(True))
 
     def steps(self) -> DataFrame:
         """Every row, with the row before it in the struct `previous`."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import is_complete
 from milepost.plans.archive.ingest import FeedTable
 from milepost.road import REPORT_FIELDS
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
@@ -52,12 +51,7 @@ def run_merge(
         merged.append(archive.dropDuplicates(["seq"]).withColumn("origin", F.lit("archive")))
 
     lines = read_lines(spark, lines_path, line_format)
-    # Both sides are reduced on the same keys and types, so the join needs no shuffle of its own.
-    as_stored = [F.col(name).cast(merged.schema[name].dataType) for name in REPORT_FIELDS]
-    offered = valid_reports(lines).select("seq", *as_stored)
-    offered = offered.groupBy(*REPORT_FIELDS).agg(F.min("seq").alias("seq"))
-    held = merged.read().where(is_complete()).select(*REPORT_FIELDS).distinct()
-    missing = offered.join(held, list(REPORT_FIELDS), "left_anti")
+    missing = _not_yet_held(valid_reports(lines), merged.read())
     merged.append(missing.withColumn("origin", F.lit("lines")))
 
     quarantine = FeedTable(spark, quarantine_path, LINE_SCHEMA)
@@ -65,6 +59,21 @@ def run_merge(
     return merged.read()
 
 
+def _not_yet_held(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """The first of each offered report that is not held.
+
+    One aggregate over both sides does the work of an anti-join, and merges the copies of either
+    side before the shuffle.
+    """
+    return (
+        offered.select(*REPORT_FIELDS, "seq")
+        .unionByName(held.select(*REPORT_FIELDS), allowMissingColumns=True)
+        .groupBy(*REPORT_FIELDS)
+        .agg(F.min("seq").alias("seq"), F.bool_or(F.col("seq").isNull()).alias("is_held"))
+        .where(~F.col("is_held"))
+    )
+
+
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without redeliveries and resends, written as a new table."""
     compacted = compact(read_table(spark, data_dir, "position_reports"))

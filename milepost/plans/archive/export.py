@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.line_format import report_as_line
@@ -31,7 +32,8 @@ def export_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported archive as read back from its files: `hour_no` and `line`."""
     path = f"{scratch_path(spark, 'export')}/lines"
     export_lines(read_complete_reports(spark, data_dir), path)
-    return spark.read.schema("line STRING, hour_no BIGINT").text(path).select("hour_no", "line")
+    written = spark.read.text(path).withColumnRenamed("value", "line")
+    return written.to(StructType.fromDDL("hour_no BIGINT, line STRING"))
 
 
 def replay_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

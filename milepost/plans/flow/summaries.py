@@ -39,19 +39,25 @@ def roll_up(reports: DataFrame, fast_above: int = 60) -> DataFrame:
     Columns that a row is not grouped by are null. Vehicles are counted exactly: the reports are
     reduced to one row per vehicle and group, and those rows are counted.
     """
-    totals = {name: F.sum(name).alias(name) for name in ("n_reports", "n_exit", "n_fast", "speeds")}
+    totals = [F.sum(name).alias(name) for name in ("n_reports", "n_exit", "n_fast", "speeds")]
     finest = reports.groupBy("vid", hour_no(), *PLACE).agg(
         report_count(),
         F.count_if(in_exit_lane()).alias("n_exit"),
         F.count_if(faster_than(fast_above)).alias("n_fast"),
         F.sum("speed").alias("speeds"),
     )
-    groups = [
-        ["vid", *hourly, *PLACE[:depth]]
-        for depth in range(len(PLACE) + 1)
-        for hourly in (["hour_no"], [])
+    # A vehicle passes many segments, so only the much smaller totals per direction are expanded.
+    all_hours = finest.groupBy("vid", *PLACE).agg(*totals)
+    directions = finest.groupBy("vid", "hour_no", "xway", "dir").agg(*totals)
+    wider_groups = [
+        ["vid", *hourly, *area]
+        for area in ([], ["xway"], ["xway", "dir"])
+        for hourly in ([], ["hour_no"])
     ]
-    vehicles = finest.groupingSets(groups, "vid", "hour_no", *PLACE).agg(*totals.values())
+    wider = directions.groupingSets(wider_groups, "vid", "hour_no", "xway", "dir").agg(*totals)
+    vehicles = finest.unionByName(all_hours, allowMissingColumns=True)
+    vehicles = vehicles.unionByName(wider, allowMissingColumns=True)
+
     level = (
         F.when(F.col("seg").isNotNull(), "segment")
         .when(F.col("dir").isNotNull(), "direction")
@@ -60,7 +66,7 @@ def roll_up(reports: DataFrame, fast_above: int = 60) -> DataFrame:
     )
     return (
         vehicles.groupBy("hour_no", *PLACE)
-        .agg(*totals.values(), F.count("*").alias("n_vehicles"))
+        .agg(*totals, F.count("*").alias("n_vehicles"))
         .select(
             level.alias("level"),
             "hour_no",

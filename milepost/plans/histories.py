@@ -1,4 +1,4 @@
-"""Each vehicle's reports in order, with copies removed before anything is sorted."""
+"""Each vehicle's reports in order, and the terms in which its movement is described."""
 
 from __future__ import annotations
 
@@ -11,22 +11,17 @@ from milepost.operators.timeline import Timeline, unchanged, within
 from milepost.road import EASTBOUND, REPORT_INTERVAL, WESTBOUND
 
 
-def one_per_second(reports: DataFrame, *columns: str) -> DataFrame:
-    """One report per `vid` and `time`. Where a tag has resent it, the first to arrive counts."""
-    return reports.groupBy("vid", "time").agg(*(F.min_by(c, "seq").alias(c) for c in columns))
-
-
 def history_by_second(reports: DataFrame, *columns: str) -> Timeline:
-    """Each vehicle's reports by time, one per second."""
-    return Timeline(one_per_second(reports, *columns), ["vid"], ["time"], cuts_from=reports)
+    """Each vehicle's reports by time. Of several in one second, the first to arrive counts."""
+    rows = reports.select("vid", "time", "seq", *columns)
+    return Timeline(rows, ["vid"], ["time"], first_by="seq")
 
 
 def history_by_arrival(
     reports: DataFrame, *columns: str, keys: Sequence[str] = ("vid",)
 ) -> Timeline:
     """Each vehicle's reports by time, then arrival. Only rows delivered twice are merged."""
-    rows = reports.select(*keys, "time", "seq", *columns)
-    return Timeline(rows.distinct(), keys, ["time", "seq"], cuts_from=rows)
+    return Timeline(reports.select(*keys, "time", "seq", *columns), keys, ["time", "seq"])
 
 
 def on_same_track() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import difference, floor_div
 from milepost.road import HOUR
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
 
 
@@ -16,9 +17,16 @@ def interpolate_speeds(archive: DataFrame, reach: int = 120) -> DataFrame:
     Its anchors are the vehicle's nearest reports with a speed on either side, up to `reach`
     seconds away. Two anchors give the straight line between them, one its speed, none null.
     """
-    reports = archive.where(F.col("vid").isNotNull() & F.col("time").isNotNull())
+    used = archive.where(F.col("vid").isNotNull() & F.col("time").isNotNull())
+    reports = used.select("seq", "vid", "time", "speed", floor_div("time", reach).alias("span"))
     has_speed = F.col("speed").isNotNull()
-    seconds = reports.groupBy("vid", "time").agg(
+    gaps = materialize(reports.where(~has_speed).distinct(), "speed-gaps")
+
+    # Gaps are rare, so only the reports around them are looked at any further.
+    span = F.col("span")
+    around_gaps = gaps.select("vid", F.explode(F.array(span - 1, span, span + 1)).alias("span"))
+    nearby = reports.join(around_gaps.distinct(), ["vid", "span"], "left_semi")
+    seconds = nearby.groupBy("vid", "time").agg(
         F.min_by("speed", F.when(has_speed, F.col("seq"))).alias("speed"),
         F.bool_or(~has_speed).alias("wanted"),
     )
@@ -34,8 +42,8 @@ def interpolate_speeds(archive: DataFrame, reach: int = 120) -> DataFrame:
         F.when(two, 2).otherwise(only.isNotNull().cast("int")).alias("n_anchors"),
         F.when(two, on_line).otherwise(only).alias("filled_speed"),
     )
-    gaps = reports.where(~has_speed).select("seq", "vid", "time").distinct()
-    return gaps.join(estimates, ["vid", "time"]).select(*gaps.columns, "n_anchors", "filled_speed")
+    filled = gaps.join(estimates, ["vid", "time"])
+    return filled.select("seq", "vid", "time", "n_anchors", "filled_speed")
 
 
 def _with_anchors(seconds: DataFrame, reach: int) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import difference, floor_div
 from milepost.functions.predicates import in_travel_lane
 from milepost.operators.components import connected_components
+from milepost.operators.timeline import Timeline, change_of
 from milepost.sources.scratch import ScratchTable, materialize
 from milepost.sources.tables import read_complete_reports
 
@@ -42,16 +43,10 @@ def find_platoons(
 
 def _in_company(moving: DataFrame, max_feet: int) -> DataFrame:
     """The distinct sightings whose nearest neighbour is close. Nothing else needs pairing."""
-    along_lane = Window.partitionBy(*_LANE_SECOND).orderBy("pos")
-    behind = difference("pos", F.lag("pos").over(along_lane))
-    ahead = difference(F.lead("pos").over(along_lane), "pos")
-    return (
-        moving.select(*_LANE_SECOND, "pos", "vid")
-        .distinct()
-        .withColumn("nearest", F.least(behind, ahead))
-        .where(F.col("nearest") <= max_feet)
-        .drop("nearest")
-    )
+    along_lane = Timeline(moving.select(*_LANE_SECOND, "pos", "vid"), _LANE_SECOND, ["pos", "vid"])
+    close = along_lane.steps().where(change_of("pos") <= max_feet)
+    both_ends = F.inline(F.array("previous", F.struct("pos", "vid")))
+    return close.select(*_LANE_SECOND, both_ends).distinct()
 
 
 def _meetings(sightings: DataFrame, max_feet: int) -> DataFrame:

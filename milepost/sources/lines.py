@@ -77,9 +77,13 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.select("*", *(field_value(name) for name in REPORT_FIELDS))
 
 
-def valid_reports(lines: DataFrame) -> DataFrame:
-    """The typed reports of the valid lines, with `seq` and `source_file`."""
-    return with_fields(lines.where(is_valid_line())).drop("line")
+def valid_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The typed reports of the valid lines, with `seq` and `source_file`.
+
+    A condition given as `wanted` is tested first, which spares the other lines the validation.
+    """
+    candidates = with_fields(lines) if wanted is None else with_fields(lines).where(wanted)
+    return candidates.where(is_valid_line()).drop("line")
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:

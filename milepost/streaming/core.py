@@ -6,9 +6,10 @@ than `lateness_seconds` allows. Every line is validated, and invalid ones go to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from milepost.arguments import require_integer
+from milepost.functions.predicates import in_exit_lane, in_segment
 from milepost.plans.core.averages import (
     AVERAGE_SCHEMA,
     STANDARD_SEGMENT,
@@ -51,7 +52,7 @@ def run_exit_lane_stream(
     """Append `first_time,xway,lane,n_reports` for each expressway as its hour closes."""
     job = StreamJob(spark, run, output_path, quarantine_path)
     clock = job.clock(lateness_seconds)
-    reports = _reports(job, input_path, line_format, quarantine_path)
+    reports = _reports(job, input_path, line_format, in_exit_lane(), quarantine_path)
     usage = job.output(output_path, EXIT_USAGE_SCHEMA, "csv")
     job.on_batch("exit-lanes", count_exits(reports, clock.tumbling), usage.append)
     job.execute()
@@ -71,7 +72,7 @@ def run_radar_stream(
     """Append `first_time,xway,n_reports,[vid - vid - ...]` as each radar window closes."""
     job = StreamJob(spark, run, output_path, quarantine_path)
     clock = job.clock(lateness_seconds)
-    reports = _reports(job, input_path, line_format, quarantine_path)
+    reports = _reports(job, input_path, line_format, radar.catches(), quarantine_path)
     lists = job.output(output_path, RADAR_SCHEMA, "csv")
 
     def write_lists(seconds: DataFrame, batch: int) -> None:
@@ -102,7 +103,7 @@ def run_average_speed_stream(
     require_integer("segment", segment)
     job = StreamJob(spark, run, averages_path, fastest_path, quarantine_path)
     clock = job.clock(lateness_seconds)
-    reports = _reports(job, input_path, line_format, quarantine_path)
+    reports = _reports(job, input_path, line_format, in_segment(segment), quarantine_path)
     averages = job.output(averages_path, AVERAGE_SCHEMA, "csv")
     fastest = None if fastest_path is None else job.output(fastest_path, AVERAGE_SCHEMA, "csv")
 
@@ -119,13 +120,13 @@ def run_average_speed_stream(
 
 
 def _reports(
-    job: StreamJob, input_path: str, line_format: LineFormat, quarantine_path: str
+    job: StreamJob, input_path: str, line_format: LineFormat, wanted: Column, quarantine_path: str
 ) -> DataFrame:
-    """The valid reports of the feed. A query of its own sets the invalid lines aside."""
+    """The reports that a job wants. A query of its own checks every line for the quarantine."""
     lines = job.read_lines(input_path, line_format)
     quarantine = job.output(quarantine_path, LINE_SCHEMA)
     job.on_batch("quarantine", invalid_lines(lines), quarantine.append)
-    return in_arrival_order(valid_reports(lines), line_format)
+    return in_arrival_order(valid_reports(lines, wanted), line_format)
 
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ ON_TIME_SCHEMA = "first_time BIGINT, xway BIGINT, lane INT, n_reports BIGINT"
 DISTINCT_SCHEMA = "hour_no BIGINT, xway BIGINT, first_time BIGINT, n_reports BIGINT"
 
 # A tally is one report, or the reports of one expressway and hour that have been counted so far.
-_TALLY_SCHEMA = "window_no BIGINT, xway BIGINT, seq BIGINT, first_time BIGINT, n_reports BIGINT"
+_TALLY_SCHEMA = f"window_no BIGINT, seq BIGINT, {ON_TIME_SCHEMA}"
 _LAST = 2**63 - 1
 
 
@@ -38,9 +38,9 @@ def run_on_time_exit_stream(
 
     def count(arrived: DataFrame, batch: int) -> None:
         with cached(arrived.unionByName(open_hour.read(before=batch))) as tallies:
-            closings = closing_arrivals(tallies.withColumn("oldest_open", F.col("window_no")))
+            impatient = tallies.withColumn("oldest_open", F.col("window_no"))
             with (
-                ScratchTable(closings, "closings") as hours,
+                ScratchTable(closing_arrivals(impatient, "lane"), "closings") as hours,
                 cached(_sum_on_time(tallies, hours)) as counts,
             ):
                 is_open = F.col("closed_at").isNull()
@@ -51,27 +51,29 @@ def run_on_time_exit_stream(
     singles = exits.select(
         floor_div("time", HOUR).alias("window_no"),
         "xway",
+        "lane",
         "seq",
         F.col("time").alias("first_time"),
         F.lit(1).alias("n_reports"),
     )
     # The end of the input acts as a last report from the last hour there can be.
-    ends = job.end_markers().select(F.lit(_LAST).alias("window_no"), F.lit(_LAST).alias("seq"))
+    ends = job.end_markers().select(
+        F.lit(_LAST).alias("window_no"), F.lit(_LAST).alias("seq"), F.lit(EXIT_LANE).alias("lane")
+    )
     job.on_batch("on-time-exits", singles.unionByName(ends, allowMissingColumns=True), count)
     job.execute()
 
 
 def _sum_on_time(tallies: DataFrame, hours: DataFrame) -> DataFrame:
     return (
-        tallies.join(hours, "window_no")
+        tallies.join(hours, ["lane", "window_no"])
         .where(F.col("closed_at").isNull() | (F.col("seq") <= F.col("closed_at")))
-        .groupBy("window_no", "closed_at", "xway")
+        .groupBy("window_no", "closed_at", "xway", "lane")
         .agg(
             F.min("seq").alias("seq"),
             F.min("first_time").alias("first_time"),
             F.sum("n_reports").alias("n_reports"),
         )
-        .withColumn("lane", F.lit(EXIT_LANE))
     )
 
 

@@ -1,4 +1,4 @@
-"""Spells of a vehicle's activity, each emitted once its reports have ceased."""
+"""Each vehicle's unbroken spells on the road."""
 
 from __future__ import annotations
 
@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import average_speed, report_count
-from milepost.functions.predicates import in_exit_lane, in_travel_lane
-from milepost.plans.safety.stops import SPOT, STOP_MAX_GAP, STOP_MIN_TIMES
+from milepost.functions.predicates import in_exit_lane
 from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
 
@@ -15,10 +14,6 @@ SESSION_SCHEMA = (
     "vid BIGINT, start_time BIGINT, end_time BIGINT, n_reports BIGINT, avg_speed INT, "
     "max_speed INT, used_exit BOOLEAN"
 )
-STOP_SCHEMA = (
-    "vid BIGINT, xway BIGINT, dir INT, lane INT, pos INT, start_time BIGINT, alert_time BIGINT, "
-    "end_time BIGINT, n_times BIGINT"
-)
 
 
 def run_session_stream(
@@ -48,48 +43,8 @@ def run_session_stream(
     job.execute()
 
 
-def run_stop_stream(
-    spark: SparkSession,
-    input_path: str,
-    output_path: str,
-    run: StreamRun,
-    *,
-    lateness_seconds: int = 0,
-) -> None:
-    """Append a row for each stop in a travel lane once it is over.
-
-    A stop is a session of one vehicle at one spot. Its `alert_time` is when it had lasted long
-    enough to count. Times are kept as a set, so copies of a report neither make a stop nor take
-    up room.
-    """
-    job = StreamJob(spark, run, output_path)
-    traffic = job.read_reports(input_path).where(in_travel_lane())
-    stays = job.clock(lateness_seconds).sessions(traffic, STOP_MAX_GAP, *reversed(SPOT), "vid")
-    stops = (
-        stays.agg(F.sort_array(F.collect_set("time")).alias("times"))
-        .where(F.size("times") >= STOP_MIN_TIMES)
-        .select(
-            "vid",
-            *SPOT,
-            F.array_min("times").alias("start_time"),
-            F.get("times", STOP_MIN_TIMES - 1).alias("alert_time"),
-            F.array_max("times").alias("end_time"),
-            F.size("times").alias("n_times"),
-        )
-    )
-    job.on_batch("stops", stops, job.output(output_path, STOP_SCHEMA).append)
-    job.execute()
-
-
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's unbroken spells on the road, from a replay of the archive."""
     return replay_archive(
         spark, data_dir, run_session_stream, SESSION_SCHEMA, lateness_seconds=REPLAY_LATENESS
     )
-
-
-def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles standing still in a travel lane, from a replay of the archive."""
-    return replay_archive(
-        spark, data_dir, run_stop_stream, STOP_SCHEMA, lateness_seconds=REPLAY_LATENESS
-    )

@@ -20,6 +20,11 @@ def test_matches_its_definition_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
 
 
+@pytest.mark.parametrize("name", named_queries())
+def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
+    assert named_queries()[name](spark, empty_dir).collect() == []
+
+
 def test_awkward_rows_give_every_query_something_to_find(awkward_dir):
     with connect(awkward_dir) as connection:
         idle = [n for n, q in DEFINED.items() if not connection.sql(sql_definition(q)).fetchall()]

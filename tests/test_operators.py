@@ -43,6 +43,18 @@ def test_a_hot_key_is_cut_into_small_slices_even_within_one_second(spark):
     assert largest < 60_000 / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
 
 
+@pytest.mark.parametrize("n_copies", [3, 3000])
+def test_copies_count_once_and_a_flood_of_them_is_noticed(spark, n_copies):
+    rows = [(0, time, 10 * time + n, n) for time in range(2000) for n in (1, 0)]
+    rows += [(0, 777, 10**6 + n % 1000, 5) for n in range(n_copies)]
+    events = frame(spark, rows, "key BIGINT, time BIGINT, seq BIGINT, value INT")
+    assert Slicing(events, ["key"], ["time"]).flooded == (n_copies == 3000)
+
+    steps = Timeline(events, ["key"], ["time"], first_by="seq").steps()
+    found = rows_of(steps.select("time", "value", previous("time"), previous("value")))
+    assert found == [(0, 0, None, None), *((time, 0, time - 1, 0) for time in range(1, 2000))]
+
+
 def test_row_numbers(events, histories):
     numbered = with_row_number(events, ["key"], ["time"], "n")
     expected = [(k, *event, n) for k, own in histories.items() for n, event in enumerate(own, 1)]

@@ -10,7 +10,7 @@ from milepost.plans.archive.ingest import typed_table
 from milepost.sources.lines import LINE_SCHEMA
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import read_table, table_path
-from milepost.streaming import alerts, exits, ingest, live_map, sessions
+from milepost.streaming import alerts, exits, ingest, live_map, sessions, stops
 from milepost.streaming.job import StreamRun
 from tests.compare import assert_matches_sql
 from tests.faults import crash_before_publishing
@@ -23,7 +23,7 @@ WINDOWED = {
     exits.stream_exit_lane_deduplicated: (exits.run_distinct_exit_stream, exits.DISTINCT_SCHEMA),
     live_map.stream_rolling_segment_speed: (live_map.run_rolling_speed_stream, live_map.ROLLING_SCHEMA),
     sessions.stream_vehicle_sessions: (sessions.run_session_stream, sessions.SESSION_SCHEMA),
-    sessions.stream_stopped_vehicles: (sessions.run_stop_stream, sessions.STOP_SCHEMA),
+    stops.stream_stopped_vehicles: (stops.run_stop_stream, stops.STOP_SCHEMA),
     alerts.stream_posted_limit_alerts: (alerts.run_alert_stream, alerts.ALERT_SCHEMA),
     alerts.stream_speeder_exits: (alerts.run_speeder_exit_stream, alerts.SPEEDER_EXIT_SCHEMA),
 }
