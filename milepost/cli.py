@@ -66,7 +66,7 @@ def _add_feed_options(parser: ArgumentParser, windowed: bool = True) -> Argument
     parser.add_argument("--input", required=True, help="file or folder of report lines")
     parser.add_argument("--output", required=True, help="folder for the result")
     parser.add_argument(
-        "--quarantine", required=not windowed, help="set invalid lines aside here instead of failing"
+        "--quarantine", required=not windowed, help="put invalid lines here instead of failing"
     )
     parser.add_argument("--line-format", choices=get_args(LineFormat), default="text")
     stream = parser.add_argument_group("streaming")

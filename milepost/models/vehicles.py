@@ -40,7 +40,9 @@ def driving_profiles(reports: DataFrame) -> DataFrame:
     )
 
 
-def score_heavy_vehicles(reports: DataFrame, vehicles: DataFrame, test_one_in: int = 5) -> DataFrame:
+def score_heavy_vehicles(
+    reports: DataFrame, vehicles: DataFrame, *, test_one_in: int = 5
+) -> DataFrame:
     """`score`, the likelihood of being a truck or bus, for each vehicle seen in a travel lane.
 
     `heavy` is what the registry says, if anything. `split` tells whether that label was learnt

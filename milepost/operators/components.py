@@ -46,7 +46,7 @@ def _stars(edges: DataFrame) -> ScratchTable:
 def _contract_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by one from every node to the lowest that it reaches."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches]
         if not parts:
             return
@@ -61,7 +61,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         moved = root != np.arange(len(nodes))
         yield pa.record_batch([nodes[moved], nodes[root[moved]]], names=["higher", "lower"])
 
-    return edges.mapInArrow(contract, "higher BIGINT, lower BIGINT")
+    return edges.mapInArrow(shrink, "higher BIGINT, lower BIGINT")
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

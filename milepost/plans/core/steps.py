@@ -78,7 +78,8 @@ def window_sized(spark: SparkSession, data_dir: str) -> DataFrame:
 def _window_sizes(reports: DataFrame, seconds: int) -> DataFrame:
     start = F.col("window_no") * seconds
     bounds = start.alias("window_start"), (start + seconds).alias("window_end")
-    return tumbling(reports, seconds, "xway").agg(report_count()).select(*bounds, "xway", "n_reports")
+    sizes = tumbling(reports, seconds, "xway").agg(report_count())
+    return sizes.select(*bounds, "xway", "n_reports")
 
 
 def group_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,9 +78,8 @@ def _link(earlier: DataFrame, later: DataFrame, guesses: Sequence[_Guess]) -> Da
     roads = F.array(own_road)
     if any(guess.switched for guess in guesses):
         roads = F.when(in_exit_lane(), roads).otherwise(F.array(own_road, F.lit(None)))
-    targets = earlier.select(
-        "vid", "time", "pos", F.explode(roads).alias("road"), F.struct("pos", "node").alias("target")
-    )
+    target = F.struct("pos", "node").alias("target")
+    targets = earlier.select("vid", "time", "pos", F.explode(roads).alias("road"), target)
 
     as_rows = [F.struct(*(F.lit(v).alias(k) for k, v in g._asdict().items())) for g in guesses]
     claimed_feet = F.col("speed").cast("long") * F.col("gap") * FEET_PER_MILE / HOUR

@@ -85,6 +85,7 @@ def run_speeder_exit_stream(
 
     def match(released: DataFrame, batch: int) -> None:
         with cached(released):
+            released.count()  # Fill the cache, or both sides of the join would update the state.
             earlier = recent_hits.read(before=batch)
             hits = released.where(F.col("hit_speed").isNotNull())
             hits = earlier.union(hits.select(*earlier.columns))

@@ -35,6 +35,7 @@ _PREFERRED_SETTINGS = {
 }
 # Windows that the last rows have closed are emitted by a batch without data.
 _REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -111,8 +112,16 @@ class StreamJob:
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
     ) -> None:
         """Add a query. After a failure, `handle` may be given its last batch a second time."""
+        # Spark turns adaptive execution off for a stateful stream. What `handle` does is batch
+        # work, which relies on it to split skewed joins and to avoid writing tiny files.
+        as_in_batch = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
+
+        def handle_adaptively(rows: DataFrame, batch: int) -> None:
+            with session_settings(rows.sparkSession, as_in_batch):
+                handle(rows, batch)
+
         checkpoint = self._checkpoint / "queries" / name
-        writer = stream.writeStream.outputMode("append").foreachBatch(handle)
+        writer = stream.writeStream.outputMode("append").foreachBatch(handle_adaptively)
         self._writers.append(writer.option("checkpointLocation", checkpoint.path))
 
     def execute(self) -> None:
@@ -158,7 +167,4 @@ class StreamJob:
     def _watchable(self, path: str) -> str:
         """Spark watches folders and patterns, so a single file is named by a pattern."""
         source = Folder(self._spark, path)
-        if not source.is_file():
-            return source.path
-        parent, slash, name = source.path.rpartition("/")
-        return f"{parent}{slash}{{{name}}}"
+        return f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path

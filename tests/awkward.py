@@ -76,8 +76,8 @@ def _drive(random: Random) -> Iterator[dict]:
     for _ in range(random.randint(3, 30)):
         speed = random.choice([0, 20, 39, 40, 60, 61, 75, 76, 90, 90])
         for rank, vid in enumerate(vids):
-            own_pos = pos - rank * spacing
-            yield dict(zip(REPORT_FIELDS, (time, vid, speed, xway, lane, way, pos // 5280, own_pos)))
+            values = (time, vid, speed, xway, lane, way, pos // 5280, pos - rank * spacing)
+            yield dict(zip(REPORT_FIELDS, values))
         if random.random() < 0.2:
             pace = random.choice([0, 0, -900, 2640, 2641, 4000, 6600, 6601, 11880, 11881])
         time += random.choice([30] * 24 + [0, 1, 60, 60, 61, 120, 121, 600, 900])
@@ -119,7 +119,7 @@ def _lines(random: Random, archive: list[dict]) -> list[tuple]:
     lines = []
     for row in archive:
         values = row | random.choice([{}, {}, {"speed": 88}])
-        ending = random.choice([""] * 8 + ["\r", ",", ",extra,ø\r"])
+        ending = random.choice([""] * 8 + ["\r", ",", ",extra,\u00f8\r"])
         lines.append(",".join(spell(values[name]) for name in REPORT_FIELDS) + ending)
     for line in BAD_LINES:
         lines.insert(random.randrange(len(lines)), line)
@@ -144,9 +144,10 @@ def _corrections(random: Random, archive: list[dict]) -> list[dict]:
 
 def _vehicles(random: Random) -> list[tuple]:
     classes = ["car", " Car ", "TRUCK", "bus", "van\t", "", "  ", None, "unknown"]
+    fleets = [None, 1, 2]
     # The plates are made up.
     return [
-        (vid, random.choice([None, f"T-{vid}"]), random.choice(classes), random.choice([None, 1, 2]))
+        (vid, random.choice([None, f"T-{vid}"]), random.choice(classes), random.choice(fleets))
         for vid in range(0, 32)
         if vid % 6
     ]

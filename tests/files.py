@@ -50,29 +50,27 @@ def write_tables(folder: Path, **rows_by_table: Iterable[dict | Sequence]) -> st
     return str(folder)
 
 
-def deliver_rows(folder: Path, table: str, rows: Iterable[dict | Sequence]) -> None:
+def deliver_rows(folder: Path, table: str, rows: Iterable[dict | Sequence]) -> Path:
     """Add a Parquet file to a folder, as the latest to arrive."""
-    path = _next_file(folder, "parquet")
-    pq.write_table(arrow_table(rows, SCHEMAS[table]), path)
-    _stamp(path)
+    content = pa.BufferOutputStream()
+    pq.write_table(arrow_table(rows, SCHEMAS[table]), content)
+    return _deliver(folder, "parquet", content.getvalue().to_pybytes())
 
 
 def deliver_lines(folder: Path, lines: Iterable[str]) -> Path:
     """Add a text file to a folder, as the latest to arrive."""
-    path = _next_file(folder, "csv")
-    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
-    _stamp(path)
-    return path
+    return _deliver(folder, "csv", "".join(f"{line}\n" for line in lines).encode())
 
 
-def _next_file(folder: Path, suffix: str) -> Path:
+def _deliver(folder: Path, suffix: str, content: bytes) -> Path:
+    """The file appears whole, as a stream requires of its input."""
     folder.mkdir(parents=True, exist_ok=True)
-    return folder / f"{len(list(folder.iterdir())):04}.{suffix}"
-
-
-def _stamp(path: Path) -> None:
+    name = f"{len(list(folder.iterdir())):04}.{suffix}"
+    hidden = folder / f"_{name}"
+    hidden.write_bytes(content)
     moment = next(_arrival_clock)
-    os.utime(path, (moment, moment))
+    os.utime(hidden, (moment, moment))
+    return hidden.rename(folder / name)
 
 
 def written_lines(folder: Path) -> list[str]:

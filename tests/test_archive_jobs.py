@@ -69,7 +69,8 @@ def test_strict_load_takes_each_file_once_and_a_repaired_one_later(spark, tmp_pa
 
 def test_rejects_are_numbered_across_the_splits_of_a_text_file(spark, tmp_path):
     faulty = [1, 300, 301, 1000]
-    deliver_lines(tmp_path / "feed", (BAD_LINE if n in faulty else line_at(n) for n in range(1, 1001)))
+    lines = (BAD_LINE if number in faulty else line_at(number) for number in range(1, 1001))
+    deliver_lines(tmp_path / "feed", lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rejects = write_rejects(read_lines(spark, f"{tmp_path}/feed"), f"{tmp_path}/bad")
     assert rows_of(rejects.select("line_no")) == [(number,) for number in faulty]
@@ -111,8 +112,8 @@ def test_merging_again_after_a_crash_adds_nothing_twice(spark, awkward_dir, tmp_
 def test_corrections_may_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
     archive = read_table(spark, awkward_dir, "position_reports")
     log = read_table(spark, awkward_dir, "report_corrections")
-    for given in (log.where("kind = 'delete'"), log.where("issued = 9"), log, log.where("issued < 0")):
-        table = corrections.run_corrections(archive, given, f"{tmp_path}/audited")
+    for given in ("kind = 'delete'", "issued = 9", "true", "issued < 0"):
+        table = corrections.run_corrections(archive, log.where(given), f"{tmp_path}/audited")
     assert_matches_sql(table, sql_definition(corrections.apply_report_corrections), awkward_dir)
 
 

@@ -51,7 +51,10 @@ def test_ties_keep_their_order_across_files_and_splits(spark, tmp_path, out):
     vids = Random(0).sample(range(100_000), 1500)
     for part in (vids[:100], vids[100:1100], vids[1100:]):
         deliver_lines(tmp_path / "feed", (f"5,{vid},70,0,1,0,10,0" for vid in part))
-    tiny_splits = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    tiny_splits = {
+        "spark.sql.files.maxPartitionBytes": "4096",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with session_settings(spark, tiny_splits):
         run_radar_job(spark, f"{tmp_path}/feed", str(out), STANDARD_RADAR)
     assert written_lines(out) == [f"5,0,1500,[{' - '.join(map(str, vids))}]"]
@@ -74,7 +77,9 @@ def test_averages_truncate_toward_zero_and_do_not_overflow(spark, tmp_path, out)
 
 
 # Deliberately corrupted lines, made up for the test. None of them would pass the radar's filter.
-@pytest.mark.parametrize("line", ["", "1,2,3,0,1,1,50", "1,2,3,0,1,1,50,x", "1,2,3,0,1,1,50,2147483648"])
+@pytest.mark.parametrize(
+    "line", ["", "1,2,3,0,1,1,50", "1,2,3,0,1,1,50,x", "1,2,3,0,1,1,50,2147483648"]
+)
 def test_strict_mode_fails_on_any_invalid_line_and_leaves_nothing(spark, feed, out, line):
     deliver_lines(feed, [line])
     with pytest.raises(Exception, match="invalid report line in .*0001.csv"):
@@ -106,7 +111,9 @@ def test_two_outputs_cannot_share_a_path(spark, feed, out):
         run_average_speed_job(spark, str(feed), str(out), 10, fastest_path=str(out))
 
 
-@pytest.mark.parametrize("values", [(60, 10, 12, 0), (60, 10, 12, -1), (None, 10, 12, 60), (60, "10", 12, 60)])
+@pytest.mark.parametrize(
+    "values", [(60, 10, 12, 0), (60, 10, 12, -1), (None, 10, 12, 60), (60, "10", 12, 60)]
+)
 def test_bad_radar_settings_are_rejected(values):
     with pytest.raises(ValueError):
         Radar(*values)

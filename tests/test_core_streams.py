@@ -1,5 +1,8 @@
 """The everyday jobs as streams: closing windows, late reports, restarts and the end of input."""
 
+from concurrent.futures import ThreadPoolExecutor
+from time import monotonic, sleep
+
 import pytest
 
 from milepost.plans.core.radar import STANDARD_RADAR, Radar
@@ -25,7 +28,7 @@ def count_exits(spark, tmp_path, feed):
             spark,
             str(feed),
             f"{tmp_path}/usage",
-            StreamRun(f"{tmp_path}/checkpoint", until, files_per_batch),
+            StreamRun(f"{tmp_path}/checkpoint", until, files_per_batch, trigger_seconds=0),
             quarantine_path=f"{tmp_path}/bad",
             **settings,
         )
@@ -74,6 +77,26 @@ def test_windows_are_exact_for_every_64_bit_time(feed, count_exits):
     assert count_exits("end_of_input") == sorted(f"{time},0,4,1" for time in times)
 
 
+def test_a_following_stream_picks_up_new_files_until_stopped(spark, tmp_path, feed, count_exits):
+    def await_batches(count):
+        deadline = monotonic() + 120
+        while len(list(tmp_path.glob("usage/batch=*"))) < count:
+            assert monotonic() < deadline and not following.done()
+            sleep(0.1)
+
+    deliver_exits(feed, 100, 3600)
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(count_exits, "stopped")
+        try:
+            await_batches(1)
+            deliver_exits(feed, 7200)
+            await_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert following.result() == ["100,0,4,1", "3600,0,4,1"]
+
+
 def test_a_new_checkpoint_refuses_an_existing_output(tmp_path, feed, count_exits):
     deliver_exits(feed, 100)
     deliver_lines(tmp_path / "usage", ["earlier result"])

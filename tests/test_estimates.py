@@ -25,7 +25,7 @@ def test_distinct_vehicles_at_every_level(spark, data_dir, reports):
     groups = {("all", None, None): reports}
     groups |= {("expressway", xway, None): rows for xway, rows in reports.groupby("xway")}
     groups |= {("hour", None, hour): rows for hour, rows in reports.groupby("hour_no")}
-    groups |= {("expressway_hour", *key): rows for key, rows in reports.groupby(["xway", "hour_no"])}
+    groups |= {("expressway_hour", *k): rows for k, rows in reports.groupby(["xway", "hour_no"])}
 
     estimates = sketches.approx_distinct_vehicles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -47,12 +47,13 @@ def assert_overlaps_are_close(estimates, vids_by_xway):
 
 def test_shared_vehicles_of_each_two_expressways(spark, data_dir, reports):
     vids_by_xway = {xway: set(rows.vid) for xway, rows in reports.groupby("xway")}
-    assert_overlaps_are_close(sketches.approx_shared_vehicles(spark, data_dir).collect(), vids_by_xway)
+    estimates = sketches.approx_shared_vehicles(spark, data_dir).collect()
+    assert_overlaps_are_close(estimates, vids_by_xway)
 
 
 def test_shared_vehicles_beyond_what_a_sketch_holds_exactly(spark):
     spans = {0: (0, 400_000), 1: (300_000, 600_000), 2: (700_000, 700_010)}
-    ids = spark.createDataFrame([(xway, *span) for xway, span in spans.items()], ["xway", "lo", "hi"])
+    ids = spark.createDataFrame([(k, *span) for k, span in spans.items()], ["xway", "lo", "hi"])
     reports = ids.selectExpr("xway", "explode(sequence(lo, hi - 1)) AS vid")
     vids_by_xway = {xway: set(range(*span)) for xway, span in spans.items()}
     assert_overlaps_are_close(sketches.shared_vehicles(reports).collect(), vids_by_xway)

@@ -15,7 +15,7 @@ GOOD_LINES = {
     "1,+2,-3,0,4,0,1,9": (1, 2, -3, 0, 4, 0, 1, 9),
     "1,2,3,0,4,0,1,9\r": (1, 2, 3, 0, 4, 0, 1, 9),
     "1,2,3,0,4,0,1,9,": (1, 2, 3, 0, 4, 0, 1, 9),
-    '1,2,3,0,4,0,1,9,"ø, x",\r': (1, 2, 3, 0, 4, 0, 1, 9),
+    '1,2,3,0,4,0,1,9,"\u00f8, x",\r': (1, 2, 3, 0, 4, 0, 1, 9),
     f"-0,{'0' * 40}7,3,0,4,0,1,9": (0, 7, 3, 0, 4, 0, 1, 9),
     f"{2**63 - 1},{2**31 - 1},3,0,4,0,1,9": (2**63 - 1, 2**31 - 1, 3, 0, 4, 0, 1, 9),
     f"{-(2**63)},2,3,0,4,0,1,{-(2**31)}\r": (-(2**63), 2, 3, 0, 4, 0, 1, -(2**31)),
@@ -54,7 +54,7 @@ def test_unusual_but_valid_lines_are_read(spark):
 def test_invalid_lines_are_blamed_on_their_leftmost_fault(spark):
     faults = read_by_spark(spark, BAD_LINES)
     assert faults == [read_by_hand(line) for line in BAD_LINES]
-    assert {reason for reason, _ in faults} == {"blank", "too_few_fields", "not_integer", "overflow"}
+    assert dict(faults).keys() == {"blank", "too_few_fields", "not_integer", "overflow"}
 
 
 def test_writing_a_report_and_reading_it_back_changes_nothing(spark):
@@ -70,7 +70,7 @@ near_a_bound = st.builds(
     st.sampled_from(["d", "+d", "030d"]),
 )
 # Deliberately corrupted text, made up for the test.
-garbage = st.text("0123456789+-., \t\x00\x1f\x7f\x85eL\"٣ ", max_size=4)
+garbage = st.text("0123456789+-., \t\x00\x1f\x7f\x85eL\"\u0663\u2028", max_size=4)
 
 
 @st.composite

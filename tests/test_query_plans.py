@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from milepost.catalog import sql_definition
 from milepost.plans.core.averages import fastest_per_expressway, segment_averages
 from milepost.plans.core.exit_lanes import count_exits
 from milepost.plans.core.radar import STANDARD_RADAR, list_speeders
@@ -15,7 +16,6 @@ from milepost.plans.enforcement.radars import radar_all_zones
 from milepost.plans.quality.delivery import late_report_audit
 from milepost.plans.quality.tags import find_shared_ids, sensor_bias
 from milepost.plans.safety.incidents import incident_speed_impact
-from milepost.catalog import sql_definition
 from milepost.session import session_settings
 from milepost.sources.lines import read_lines, strict_reports
 from milepost.sources.tables import read_complete_reports
@@ -72,12 +72,14 @@ def test_top_vehicles_are_cut_down_before_their_shuffle(reports):
 
 @pytest.mark.parametrize("build", [find_shared_ids, sensor_bias])
 def test_no_window_holds_all_reports_of_a_vehicle(reports, build):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(build(reports)))
+    plan = plan_of(build(reports))
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     assert windows and all("slice" in window for window in windows)
 
 
 def test_road_tables_are_broadcast_only_while_they_are_small(spark, sample_dir):
-    assert count_nodes(plan_of(speeding_against_limit_in_force(spark, sample_dir)), "BroadcastHashJoin") == 2
+    plan = plan_of(speeding_against_limit_in_force(spark, sample_dir))
+    assert count_nodes(plan, "BroadcastHashJoin") == 2
     with session_settings(spark, NO_BROADCASTS):
         assert "Broadcast" not in plan_of(speeding_against_limit_in_force(spark, sample_dir))
 

@@ -21,7 +21,10 @@ LATENESS = 200
 
 WINDOWED = {
     exits.stream_exit_lane_deduplicated: (exits.run_distinct_exit_stream, exits.DISTINCT_SCHEMA),
-    live_map.stream_rolling_segment_speed: (live_map.run_rolling_speed_stream, live_map.ROLLING_SCHEMA),
+    live_map.stream_rolling_segment_speed: (
+        live_map.run_rolling_speed_stream,
+        live_map.ROLLING_SCHEMA,
+    ),
     sessions.stream_vehicle_sessions: (sessions.run_session_stream, sessions.SESSION_SCHEMA),
     stops.stream_stopped_vehicles: (stops.run_stop_stream, stops.STOP_SCHEMA),
     alerts.stream_posted_limit_alerts: (alerts.run_alert_stream, alerts.ALERT_SCHEMA),
