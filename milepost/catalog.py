@@ -40,7 +40,12 @@ def sql_definition(query: Query) -> str | None:
     The statement is the file `<query>.sql` beside the query's module. It is written for clarity,
     not for scale, and the tests hold the query to it. Estimates and models have none.
     """
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    return read_sql(query.__module__.rpartition(".")[0], query.__name__)
+
+
+def read_sql(package: str, name: str) -> str | None:
+    """A package's file `<name>.sql`, if there is one, preceded by the inputs that it may use."""
+    statement = files(package) / f"{name}.sql"
     if not statement.is_file():
         return None
     inputs = (files("milepost.sources") / "checked_inputs.sql").read_text()

@@ -31,11 +31,7 @@ def _has_fields(time_pattern: str, other_pattern: str) -> Column:
 
 
 def field_value(name: str) -> Column:
-    """One field of a valid line.
-
-    Each field is cut out on its own, so a filter pays only for the fields that it tests and
-    the others are converted only for the lines that pass.
-    """
+    """One field of a valid line, cut out on its own. This is the cheap way to test a few."""
     return F.expr(f"{_field_sql(name)} AS {name}")
 
 
@@ -44,6 +40,19 @@ def _field_sql(name: str) -> str:
     return f"try_cast(substring_index({up_to_field}, '{SEPARATOR}', -1) AS {FIELD_TYPES[name]})"
 
 
+def split_fields(text: Column | str = "line") -> Column:
+    """The texts of the eight fields, followed by the rest of the line, if any."""
+    return F.split(text, SEPARATOR, len(REPORT_FIELDS) + 1)
+
+
+def typed_fields(texts: str) -> list[Column]:
+    """All eight fields of a valid line, from the column that holds its `split_fields`."""
+    return [
+        F.expr(f"try_cast(get({texts}, {index}) AS {field_type}) AS {name}")
+        for index, (name, field_type) in enumerate(FIELD_TYPES.items())
+    ]
+
+
 def is_valid_line() -> Column:
     """Whether all eight fields of the line can be read."""
     all_fit = F.expr(" AND ".join(f"{_field_sql(name)} IS NOT NULL" for name in REPORT_FIELDS))
@@ -63,7 +72,7 @@ def line_fault() -> Column:
         )
 
     text = F.regexp_replace("line", r"\r\z", "")
-    fields = F.split(text, SEPARATOR, len(REPORT_FIELDS) + 1)
+    fields = split_fields(text)
     verdict = F.when(text == "", fault("blank"))
     verdict = verdict.when(F.size(fields) < len(REPORT_FIELDS), fault("too_few_fields"))
     for index, field_type in enumerate(FIELD_TYPES.values()):

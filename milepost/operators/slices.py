@@ -71,26 +71,33 @@ class Slicing:
 
 
 def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    *,
+    counted: Column | None = None,
 ) -> DataFrame:
     """Number the rows of each key from 1, as a 64-bit column, without a task per key.
 
-    `rows` is scanned more than once, so it should be a table rather than a long computation.
+    Given `counted`, a row for which it is false repeats the number before it. `rows` is scanned
+    more than once, so it should be a table rather than a long computation.
     """
+    count = F.count("*") if counted is None else F.count_if(counted)
     slice_keys = [*keys, "slice"]
     sliced = Slicing(rows, keys, order).assign(rows)
-    so_far = Window.partitionBy(*keys).orderBy("slice")
     # One row per cut: how many rows precede the slice that follows it.
     offsets = (
         sliced.where("closed")
         .groupBy(*slice_keys)
-        .count()
-        .withColumn("offset", F.sum("count").over(so_far))
+        .agg(count.alias("size"))
+        .withColumn("offset", F.sum("size").over(Window.partitionBy(*keys).orderBy("slice")))
         .select(*keys, (F.col("slice") + 1).alias("slice"), "offset")
     )
-    in_slice = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(*order))
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        sliced.withColumn(name, in_slice)
+        sliced.withColumn(name, count.over(so_far))
         .join(F.broadcast(offsets), slice_keys, "left")
         .select(*rows.columns, (F.coalesce("offset", F.lit(0)) + F.col(name)).alias(name))
     )

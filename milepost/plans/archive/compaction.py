@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.plans.archive.ingest import FeedTable
 from milepost.road import REPORT_FIELDS
+from milepost.sources.feed_table import FeedTable
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
 from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import write_table

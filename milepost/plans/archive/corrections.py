@@ -34,20 +34,30 @@ def unaudited(archive: DataFrame) -> DataFrame:
 
 def with_corrections(audited: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply upserts and deletes. Per report the latest wins, by `issued`, then `correction_id`."""
-    decisions = (
-        corrections.where(F.col("kind").isin("upsert", "delete"))
-        .withColumn("deleted", F.col("kind") == "delete")
-        .groupBy("seq")
-        .agg(F.max(F.struct(*_DECISION)).alias("offered"))
-    )
     return (
         audited.select("seq", "received", F.struct(*_DECISION).alias("held"))
-        .join(decisions, "seq", "full")
+        .join(_latest_decisions(corrections), "seq", "full")
         .select("seq", "received", F.greatest("held", "offered").alias("winner"))
         .select("seq", "received", "winner.*")
     )
 
 
+def _latest_decisions(corrections: DataFrame) -> DataFrame:
+    return (
+        corrections.where(F.col("kind").isin("upsert", "delete"))
+        .withColumn("deleted", F.col("kind") == "delete")
+        .groupBy("seq")
+        .agg(F.max(F.struct(*_DECISION)).alias("offered"))
+    )
+
+
+def _has_news(audited: DataFrame, corrections: DataFrame) -> bool:
+    """Whether any decision is later than the one held. This reads three columns of the table."""
+    compared = _latest_decisions(corrections).join(audited, "seq", "left")
+    offered = F.struct("offered.issued", "offered.correction_id")
+    return not compared.where(offered > F.struct("issued", "correction_id")).isEmpty()
+
+
 def in_force(audited: DataFrame) -> DataFrame:
     """The reports that have not been deleted."""
     return audited.where(~F.col("deleted")).drop("issued", "deleted")
@@ -56,12 +66,15 @@ def in_force(audited: DataFrame) -> DataFrame:
 def run_corrections(archive: DataFrame, corrections: DataFrame, audited_path: str) -> DataFrame:
     """Publish a corrected version of the archive's copy and return its reports.
 
-    The first run makes the copy, in the same pass. The result depends only on which corrections
-    were ever given, not on their order, their repetition or how they were spread over runs.
+    The first run makes the copy, in the same pass, and a run that brings nothing new writes
+    nothing. The result depends only on which corrections were ever given, not on their order,
+    their repetition or how they were spread over runs.
     """
     table = VersionedTable(archive.sparkSession, audited_path, AUDITED_SCHEMA)
-    current = table.read() if table.numbers() else unaudited(archive)
-    table.publish(with_corrections(current, corrections))
+    if not table.numbers():
+        table.publish(with_corrections(unaudited(archive), corrections))
+    elif _has_news(table.read(), corrections):
+        table.publish(with_corrections(table.read(), corrections))
     return in_force(table.read())
 
 

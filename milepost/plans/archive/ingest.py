@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.line_format import FIELD_TYPES, is_valid_line
+from milepost.sources.feed_table import FeedTable
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
 from milepost.sources.scratch import ScratchTable, scratch_path
-from milepost.sources.stored import AppendTable, VersionedTable
+from milepost.sources.stored import VersionedTable
 from milepost.sources.tables import table_path
 
 _FIELDS = ", ".join(f"{name} {field_type}" for name, field_type in FIELD_TYPES.items())
@@ -18,39 +19,6 @@ MANIFEST_SCHEMA = (
     "source_file STRING, n_lines BIGINT, n_invalid BIGINT, first_bad_line BIGINT, "
     "accepted BOOLEAN, n_loaded BIGINT"
 )
-_LEDGER_SCHEMA = "source_file STRING, last_seq BIGINT, n_loaded BIGINT"
-
-
-class FeedTable(AppendTable):
-    """An append-only table of rows from the text feed that knows which files it holds."""
-
-    def files(self) -> DataFrame:
-        """`last_seq` and `n_loaded` per source file.
-
-        Each batch is summed up once, into a hidden ledger, so a run never scans the whole table.
-        """
-        ledger = AppendTable(self.spark, (self.folder / "_files").path, _LEDGER_SCHEMA)
-        for batch in sorted(set(self.numbers()) - set(ledger.numbers())):
-            by_file = self.read_parts([batch]).groupBy("source_file")
-            held = by_file.agg(F.max("seq").alias("last_seq"), F.count("*").alias("n_loaded"))
-            ledger.append(held, batch)
-        return (
-            ledger.read_parts(ledger.numbers())
-            .groupBy("source_file")
-            .agg(F.max("last_seq").alias("last_seq"), F.sum("n_loaded").alias("n_loaded"))
-        )
-
-    def unseen(self, lines: DataFrame, line_format: LineFormat) -> DataFrame:
-        """The lines that earlier runs have not covered.
-
-        A text file is final once delivered. In a table of lines, a file may still grow.
-        """
-        if not self.numbers():
-            return lines
-        is_new = F.col("last_seq").isNull()
-        if line_format == "parquet":
-            is_new |= F.col("seq") > F.col("last_seq")
-        return lines.join(self.files(), "source_file", "left").where(is_new).select(*lines.columns)
 
 
 def typed_table(spark: SparkSession, path: str) -> FeedTable:
@@ -77,6 +45,7 @@ def run_ingest(
     """Append valid lines to the typed table and all others to the quarantine. Return the table.
 
     Each output skips the lines that it holds already, so a rerun adds only what is missing.
+    It still reads all of its input. For a folder that keeps growing, use `run_ingest_stream`.
     """
     lines = read_lines(spark, input_path, line_format)
     reports = typed_table(spark, reports_path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.functions.line_format import line_fault
 from milepost.operators.slices import with_row_number
@@ -15,17 +16,32 @@ from milepost.sources.tables import read_table
 def write_rejects(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Write each invalid line with its `line_no` in its file and its fault. Return that table.
 
-    Line text is examined once. Numbering then moves only the arrival numbers, and only those of
-    files that have a fault.
+    Line text is examined once. For the numbering, the rejects are sorted in among the bare
+    arrival numbers of the files that have a fault, each right behind its own.
     """
     require_new(lines.sparkSession, quarantine_path)
-    with ScratchTable(invalid_lines(lines).withColumn("fault", line_fault()), "rejects") as rejects:
-        faulty_files = rejects.select("source_file").distinct()
-        arrivals = lines.select("source_file", "seq").join(faulty_files, "source_file", "left_semi")
-        numbers = with_row_number(arrivals, ["source_file"], ["seq"], "line_no")
-        located = rejects.join(numbers, ["source_file", "seq"])
+    with (
+        ScratchTable(invalid_lines(lines), "rejects") as rejects,
+        ScratchTable(_number_files(rejects), "faulty-files") as files,
+    ):
+        arrivals = lines.join(files, "source_file").select("file_no", "seq")
+        mixed = arrivals.unionByName(rejects.join(files, "source_file"), allowMissingColumns=True)
+        numbered = with_row_number(
+            mixed.withColumn("is_reject", F.col("line").isNotNull()),
+            ["file_no"],
+            ["seq", "is_reject"],
+            "line_no",
+            counted=~F.col("is_reject"),
+        )
+        explained = numbered.where("is_reject").withColumn("fault", line_fault())
         columns = ("seq", "source_file", "line_no", "line", "fault.reason", "fault.field_no")
-        return write_table(located.select(*columns), quarantine_path)
+        return write_table(explained.select(*columns), quarantine_path)
+
+
+def _number_files(lines: DataFrame) -> DataFrame:
+    """A number for each file, which is much cheaper to shuffle and sort than its path."""
+    files = lines.select("source_file").distinct()
+    return files.withColumn("file_no", F.monotonically_increasing_id())
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,14 +26,13 @@ from milepost.plans.core.exit_lanes import EXIT_USAGE_SCHEMA, count_exits
 from milepost.plans.core.radar import RADAR_SCHEMA, STANDARD_RADAR, Radar, list_speeders
 from milepost.session import cached
 from milepost.sources.lines import (
-    LINE_COLUMNS,
     LineFormat,
     in_arrival_order,
     invalid_lines,
+    lines_where,
     read_lines,
     strict_reports,
     valid_reports,
-    with_fields,
 )
 from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import read_csv, require_new, write_csv, write_table
@@ -113,7 +112,7 @@ def _reports(
     if quarantine_path is None:
         yield in_arrival_order(strict_reports(lines, wanted), line_format)
         return
-    wanted_or_invalid = with_fields(lines).where(wanted | ~is_valid_line()).select(*LINE_COLUMNS)
+    wanted_or_invalid = lines_where(lines, wanted | ~is_valid_line())
     with cached(wanted_or_invalid):
         write_table(invalid_lines(wanted_or_invalid).hint("rebalance"), quarantine_path)
         yield in_arrival_order(valid_reports(wanted_or_invalid), line_format)

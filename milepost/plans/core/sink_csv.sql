@@ -1,0 +1,2 @@
+-- The eight fields of every complete report.
+SELECT * EXCLUDE (seq, received) FROM reports

@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from milepost.functions.line_format import field_value, is_valid_line
+from milepost.functions.line_format import field_value, is_valid_line, split_fields, typed_fields
 from milepost.road import REPORT_FIELDS
 from milepost.sources.tables import SCHEMAS
 
 LineFormat = Literal["text", "parquet"]
 
 LINE_SCHEMA = SCHEMAS["report_lines"]
-LINE_COLUMNS = ("seq", "source_file", "line")
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
@@ -72,18 +71,10 @@ def _row_in_task(rows: DataFrame) -> Column:
     return count_rows.asNondeterministic()(F.lit(True))
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add the eight report fields. They mean nothing on an invalid line."""
-    return lines.select("*", *(field_value(name) for name in REPORT_FIELDS))
-
-
-def valid_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The typed reports of the valid lines, with `seq` and `source_file`.
-
-    A condition given as `wanted` is tested first, which spares the other lines the validation.
-    """
-    candidates = with_fields(lines) if wanted is None else with_fields(lines).where(wanted)
-    return candidates.where(is_valid_line()).drop("line")
+def lines_where(lines: DataFrame, condition: Column) -> DataFrame:
+    """Filter lines by a condition on report fields, extracting only the fields that it names."""
+    with_fields = lines.select("*", *(field_value(name) for name in REPORT_FIELDS))
+    return with_fields.where(condition).select(*lines.columns)
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
@@ -91,6 +82,11 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~is_valid_line())
 
 
+def valid_reports(lines: DataFrame) -> DataFrame:
+    """The typed reports of the valid lines, with `seq` and `source_file`."""
+    return _typed(lines.where(is_valid_line()))
+
+
 def strict_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The wanted typed reports. Any invalid line, wanted or not, fails the Spark job.
 
@@ -99,7 +95,12 @@ def strict_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     """
     complaint = F.format_string("invalid report line in %s: '%s'", "source_file", "line")
     checked = F.when(is_valid_line(), True if wanted is None else wanted)
-    return with_fields(lines).where(checked.otherwise(F.raise_error(complaint))).drop("line")
+    return _typed(lines_where(lines, checked.otherwise(F.raise_error(complaint))))
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    split = lines.withColumn("texts", split_fields())
+    return split.select("*", *typed_fields("texts")).drop("line", "texts")
 
 
 def in_arrival_order(reports: DataFrame, line_format: LineFormat) -> DataFrame:

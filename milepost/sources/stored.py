@@ -96,17 +96,15 @@ class VersionedTable(_NumberedParts):
 
     label = "version"
 
-    def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Publish rows as a version, by default the next one, unless it exists already."""
+    def publish(self, rows: DataFrame, version: int | None = None) -> Folder | None:
+        """Publish rows as a version, by default the next. Return it, or `None` if it existed."""
         target = self.part(self.next_number() if version is None else version)
-        if not target.exists():
-            with target.draft() as draft:
-                self._write(rows, draft)
-                draft.move_to(target)
-            self._after_publishing(target)
-
-    def _after_publishing(self, version: Folder) -> None:
-        """Called with each version that this object has published."""
+        if target.exists():
+            return None
+        with target.draft() as draft:
+            self._write(rows, draft)
+            draft.move_to(target)
+        return target
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below `before`; empty if there is none."""
@@ -114,21 +112,27 @@ class VersionedTable(_NumberedParts):
         return self.read_parts(versions[-1:])
 
 
-class StateTable(VersionedTable):
-    """Rows that one micro-batch hands to the next, versioned by batch number.
+class StateTable:
+    """Rows that one micro-batch hands to the next.
 
-    A repeated batch needs only the version before it, so older versions that this run
-    published are discarded as it goes.
+    A repeated batch needs only what the batch before it saved, so the older versions that this
+    run has saved are discarded as it goes.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema)
-        self._published: deque[Folder] = deque()
+        self._versions = VersionedTable(spark, path, schema)
+        self._saved_here: deque[Folder] = deque()
+
+    def load(self, batch: int) -> DataFrame:
+        """What was handed to a batch; no rows for the first."""
+        return self._versions.read(before=batch)
 
-    def _after_publishing(self, version: Folder) -> None:
-        self._published.append(version)
-        if len(self._published) > 2:
-            self._published.popleft().discard()
+    def save(self, rows: DataFrame, batch: int) -> None:
+        """Hand rows on from a batch."""
+        if version := self._versions.publish(rows, batch):
+            self._saved_here.append(version)
+        if len(self._saved_here) > 2:
+            self._saved_here.popleft().discard()
 
 
 class HourlyTable(VersionedTable):
@@ -138,7 +142,7 @@ class HourlyTable(VersionedTable):
         super().__init__(spark, path, schema, partition_by=["hour_no"])
         self._hours_of_version: dict[int, list[int]] = {}
 
-    def read(self, before: int | None = None, hours: Iterable[int] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, *, hours: Iterable[int] | None = None) -> DataFrame:
         """The newest rows of the given hours, by default of all. Other hours are not opened."""
         newest = {
             hour: version

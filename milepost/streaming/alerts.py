@@ -51,10 +51,10 @@ def run_alert_stream(
 
     def raise_alerts(released: DataFrame, batch: int) -> None:
         # A vehicle's last alert goes first, without a `seq`, and so starts its quiet period again.
-        events = released.unionByName(quiet_vehicles.read(before=batch), allowMissingColumns=True)
+        events = released.unionByName(quiet_vehicles.load(batch), allowMissingColumns=True)
         with cached(keep_spaced(events, "vid", quiet_seconds)) as raised:
             alerts.append(raised.where(F.col("seq").isNotNull()), batch)
-            quiet_vehicles.publish(_most_recent(raised, quiet_seconds), batch)
+            quiet_vehicles.save(_most_recent(raised, quiet_seconds), batch)
 
     offences = above_posted_limit(job.read_reports(input_path), segments)
     details = ("seq", *PLACE, "speed", "speed_limit")
@@ -86,12 +86,12 @@ def run_speeder_exit_stream(
     def match(released: DataFrame, batch: int) -> None:
         with cached(released):
             released.count()  # Fill the cache, or both sides of the join would update the state.
-            earlier = recent_hits.read(before=batch)
+            earlier = recent_hits.load(batch)
             hits = released.where(F.col("hit_speed").isNotNull())
             hits = earlier.union(hits.select(*earlier.columns))
             exits = released.where(F.col("exit_seq").isNotNull())
             matches.append(_match_exits(exits, hits, within_seconds), batch)
-            recent_hits.publish(_most_recent(hits, within_seconds), batch)
+            recent_hits.save(_most_recent(hits, within_seconds), batch)
 
     # One row per exit report, and one for all other hits of a vehicle in the same second.
     events = job.read_reports(input_path).where(in_exit_lane() | radar.catches())

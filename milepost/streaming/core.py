@@ -31,6 +31,7 @@ from milepost.sources.lines import (
     LineFormat,
     in_arrival_order,
     invalid_lines,
+    lines_where,
     valid_reports,
 )
 from milepost.sources.scratch import scratch_path
@@ -126,7 +127,7 @@ def _reports(
     lines = job.read_lines(input_path, line_format)
     quarantine = job.output(quarantine_path, LINE_SCHEMA)
     job.on_batch("quarantine", invalid_lines(lines), quarantine.append)
-    return in_arrival_order(valid_reports(lines, wanted), line_format)
+    return in_arrival_order(valid_reports(lines_where(lines, wanted)), line_format)
 
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def run_on_time_exit_stream(
     open_hour = job.state("open-hour", _TALLY_SCHEMA)
 
     def count(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived.unionByName(open_hour.read(before=batch))) as tallies:
+        with cached(arrived.unionByName(open_hour.load(batch))) as tallies:
             impatient = tallies.withColumn("oldest_open", F.col("window_no"))
             with (
                 ScratchTable(closing_arrivals(impatient, "lane"), "closings") as hours,
@@ -45,7 +45,7 @@ def run_on_time_exit_stream(
             ):
                 is_open = F.col("closed_at").isNull()
                 closed_hours.append(counts.where(~is_open), batch)
-                open_hour.publish(counts.where(is_open), batch)
+                open_hour.save(counts.where(is_open), batch)
 
     exits = job.read_reports(input_path).where(in_exit_lane())
     singles = exits.select(

@@ -44,9 +44,9 @@ def run_stop_stream(
     standing = job.state("standing", f"{_STAY}, time BIGINT, is_last BOOLEAN")
 
     def write_stops(released: DataFrame, batch: int) -> None:
-        with cached(_into_stays(released.unionByName(standing.read(before=batch)))) as sightings:
+        with cached(_into_stays(released.unionByName(standing.load(batch)))) as sightings:
             stops.append(_summarise(sightings.where("is_over")), batch)
-            standing.publish(sightings.where(~F.col("is_over")), batch)
+            standing.save(sightings.where(~F.col("is_over")), batch)
 
     traffic = job.read_reports(input_path).where(in_travel_lane())
     job.on_batch("stops", _repeated_sightings(traffic, job.clock(lateness_seconds)), write_stops)

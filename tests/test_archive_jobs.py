@@ -115,6 +115,7 @@ def test_corrections_may_come_in_any_order_and_more_than_once(spark, awkward_dir
     for given in ("kind = 'delete'", "issued = 9", "true", "issued < 0"):
         table = corrections.run_corrections(archive, log.where(given), f"{tmp_path}/audited")
     assert_matches_sql(table, sql_definition(corrections.apply_report_corrections), awkward_dir)
+    assert len(list(tmp_path.glob("audited/version=*"))) == 3
 
 
 def test_restating_updates_adds_and_removes_published_rows_once(spark, tmp_path):

@@ -5,9 +5,8 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from milepost.functions.line_format import is_valid_line, line_fault, report_as_line
-from milepost.road import REPORT_FIELDS
-from milepost.sources.lines import valid_reports, with_fields
+from milepost.functions.line_format import line_fault, report_as_line
+from milepost.sources.lines import invalid_lines, valid_reports
 from tests.awkward import BAD_LINES
 from tests.files import frame, rows_of
 
@@ -41,10 +40,11 @@ def read_by_hand(line):
 
 
 def read_by_spark(spark, lines):
-    verdicts = {"valid": is_valid_line(), "fault": line_fault()}
-    rows = sorted(with_fields(numbered(spark, lines)).withColumns(verdicts).collect())
-    assert all(row.valid == (row.fault is None) for row in rows)
-    return [tuple(row.fault or (row[name] for name in REPORT_FIELDS)) for row in rows]
+    rows = numbered(spark, lines)
+    reports = rows_of(valid_reports(rows))
+    faults = rows_of(rows.withColumn("fault", line_fault()).dropna().select("seq", "fault.*"))
+    assert [(seq,) for seq, *_ in faults] == rows_of(invalid_lines(rows).select("seq"))
+    return [row[1:] for row in sorted(reports + faults)]
 
 
 def test_unusual_but_valid_lines_are_read(spark):

@@ -5,53 +5,18 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.catalog import read_sql
 from milepost.models import forecasts, incidents, vehicles
 from milepost.sources.tables import read_complete_reports, read_table
 from tests.compare import assert_matches_sql
 
-CELLS = """
-    SELECT xway, dir, seg, floor("time" / 300)::BIGINT AS slot, avg(speed) AS speed
-    FROM position_reports WHERE COLUMNS(*) IS NOT NULL AND lane BETWEEN 1 AND 3 GROUP BY ALL
-"""
-
-# Everything in a model's result but the prediction itself can be stated exactly.
+# Everything in a model's result but the prediction itself can be stated in SQL.
 KNOWN_COLUMNS = {
-    forecasts.forecast_exit_usage: """
-        WITH usage AS (
-            SELECT xway, floor("time" / 900)::BIGINT AS slot, count(*) AS n
-            FROM position_reports WHERE COLUMNS(*) IS NOT NULL AND lane = 4 GROUP BY ALL)
-        SELECT a.xway, a.slot + 1 AS slot, a.n AS previous, coalesce(b.n, 0) AS actual
-        FROM usage a LEFT JOIN usage b ON a.xway = b.xway AND b.slot = a.slot + 1
-        WHERE a.slot + 1 BETWEEN 16 AND (SELECT max(slot) FROM usage)
-    """,
-    forecasts.forecast_segment_speed: f"""
-        SELECT xway, dir, seg, b.slot, a.speed AS previous, b.speed AS actual
-        FROM ({CELLS}) a JOIN ({CELLS}) b USING (xway, dir, seg)
-        WHERE b.slot = a.slot + 1 AND b.slot >= 48
-    """,
-    incidents.detect_incidents: f"""
-        SELECT xway, dir, seg, slot, EXISTS (
-            FROM incidents i
-            WHERE i.xway = c.xway AND i.dir = c.dir AND i.seg = c.seg
-              AND start_time <= slot * 300 + 150 AND (end_time > slot * 300 + 150) IS NOT FALSE
-              AND lower(trim(kind, ' ')) IS DISTINCT FROM 'false_alarm') AS has_incident
-        FROM ({CELLS}) c WHERE slot >= 48
-    """,
-    vehicles.classify_heavy_vehicles: """
-        SELECT DISTINCT vid,
-            CASE WHEN lower(trim(vehicle_class, ' ')) IN ('truck', 'bus') THEN true
-                 WHEN lower(trim(vehicle_class, ' ')) IN ('car', 'van', 'motorcycle') THEN false
-            END AS heavy,
-            if(heavy IS NULL, 'unlabelled', if(vid % 5 = 0, 'test', 'train')) AS split
-        FROM (FROM position_reports WHERE COLUMNS(*) IS NOT NULL AND lane BETWEEN 1 AND 3)
-        LEFT JOIN vehicles USING (vid)
-    """,
-    vehicles.cluster_driving_styles: """
-        SELECT vid, avg(speed) AS mean_speed, stddev_pop(speed) AS speed_spread,
-               avg(lane) AS mean_lane
-        FROM position_reports WHERE COLUMNS(*) IS NOT NULL AND lane BETWEEN 1 AND 3
-        GROUP BY vid HAVING count(*) >= 10
-    """,
+    forecasts.forecast_exit_usage: "exit_usage_to_forecast",
+    forecasts.forecast_segment_speed: "segment_speeds_to_forecast",
+    incidents.detect_incidents: "incident_labels",
+    vehicles.classify_heavy_vehicles: "heavy_vehicle_labels",
+    vehicles.cluster_driving_styles: "driving_style_profiles",
 }
 
 
@@ -75,7 +40,8 @@ def area_under_roc(truth, score):
 def test_awkward_rows_give_the_right_rows_and_finite_predictions(spark, awkward_dir, query):
     result = query(spark, awkward_dir)
     *known, prediction = result.columns
-    assert_matches_sql(result.select(*known), KNOWN_COLUMNS[query], awkward_dir)
+    sql = read_sql("milepost.models", KNOWN_COLUMNS[query])
+    assert_matches_sql(result.select(*known), sql, awkward_dir)
     values = to_pandas(result, prediction)[prediction]
     assert len(values) and np.isfinite(values).all()
 

@@ -44,11 +44,12 @@ def test_the_newest_version_counts_even_if_it_is_empty(spark, tmp_path):
 
 
 def test_state_is_pruned_only_of_versions_that_this_run_made(spark, tmp_path):
-    StateTable(spark, str(tmp_path), SCHEMA).publish(only(spark, 0))
+    StateTable(spark, str(tmp_path), SCHEMA).save(only(spark, 0), batch=0)
     state = StateTable(spark, str(tmp_path), SCHEMA)
-    for version in range(5):
-        state.publish(only(spark, version), version)
-    assert state.numbers() == [0, 3, 4]
+    for batch in range(5):
+        state.save(only(spark, batch), batch)
+    assert Folder(spark, str(tmp_path)).numbered("version") == [0, 3, 4]
+    assert rows_of(state.load(batch=4)) == [(3,)]
 
 
 def test_a_folder_that_was_only_named_cannot_be_discarded(spark, tmp_path):
