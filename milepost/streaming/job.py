@@ -11,30 +11,20 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from milepost.functions.predicates import is_complete
 from milepost.road import DAY
-from milepost.session import is_local, session_settings
+from milepost.session import session_settings
 from milepost.sources.folders import Folder
 from milepost.sources.lines import LineFormat, load_lines
 from milepost.sources.sinks import require_new
 from milepost.sources.stored import AppendTable, StateTable
 from milepost.sources.tables import SCHEMAS
 from milepost.streaming.clock import EventClock
+from milepost.streaming.settings import stream_settings
 
 Until = Literal["stopped", "caught_up", "end_of_input"]
 
 # A lateness under which a replayed archive loses nothing, in whatever order its files are read.
 REPLAY_LATENESS = 100 * 365 * DAY
 
-# Used unless the session says otherwise: keep state on disk and checkpoint only its changes.
-_PREFERRED_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merges sessions before the shuffle, so a pooled id does not flood one task.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-# Windows that the last rows have closed are emitted by a batch without data.
-_REQUIRED_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -140,7 +130,7 @@ class StreamJob:
             trigger = {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with session_settings(self._spark, self._settings()):
+            with session_settings(self._spark, stream_settings(self._spark)):
                 for writer in self._writers:
                     running.append(writer.trigger(**trigger).start())
             while running:
@@ -149,15 +139,6 @@ class StreamJob:
             for query in running:
                 query.stop()
 
-    def _settings(self) -> dict[str, str]:
-        preferred = dict(_PREFERRED_SETTINGS)
-        if is_local(self._spark):
-            # State partitions are never coalesced, and each commits its own files in every batch.
-            cores = self._spark.sparkContext.defaultParallelism
-            preferred["spark.sql.shuffle.partitions"] = str(cores)
-        unset = {k: v for k, v in preferred.items() if self._spark.conf.get(k, None) is None}
-        return unset | _REQUIRED_SETTINGS
-
     def _reader(self) -> DataStreamReader:
         reader = self._spark.readStream
         if self._run.max_files_per_trigger is not None:
