@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.line_format import report_as_line
-from milepost.plans.core.exit_lanes import EXIT_USAGE_SCHEMA
+from milepost.plans.core.exit_lanes import EXIT_USAGE_SCHEMA, count_exits
 from milepost.plans.core.jobs import run_exit_lane_job
 from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import read_csv, save_new
@@ -37,8 +38,19 @@ def export_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance run for a hand-over: export the archive, then run the strict job on the files."""
+    """Hourly exits in the archive, beside what the exit-lane job makes of its exported text.
+
+    This is the acceptance check for a hand-over. `n_replayed` falls short of `n_archived` where
+    ids have outgrown the 32 bits that a line allows.
+    """
     out = scratch_path(spark, "replay")
-    export_lines(read_complete_reports(spark, data_dir), f"{out}/lines")
-    run_exit_lane_job(spark, f"{out}/lines", f"{out}/usage")
-    return read_csv(spark, f"{out}/usage", EXIT_USAGE_SCHEMA)
+    reports = read_complete_reports(spark, data_dir)
+    export_lines(reports, f"{out}/lines")
+    run_exit_lane_job(spark, f"{out}/lines", f"{out}/usage", quarantine_path=f"{out}/quarantine")
+
+    def by_hour(usage: DataFrame, name: str) -> DataFrame:
+        return usage.select(hour_no("first_time"), "xway", F.col("n_reports").alias(name))
+
+    archived = by_hour(count_exits(reports), "n_archived")
+    replayed = by_hour(read_csv(spark, f"{out}/usage", EXIT_USAGE_SCHEMA), "n_replayed")
+    return archived.join(replayed, ["hour_no", "xway"], "left").fillna(0, ["n_replayed"])

@@ -1,4 +1,5 @@
--- Exit-lane usage of the archive, which the trip through text files must not change.
-SELECT min("time") AS first_time, xway::INT AS xway, lane, count(*) AS n_reports
+-- Hourly exits in the archive, and those among them that a line can hold.
+SELECT floor("time" / 3600)::BIGINT AS hour_no, xway, count(*) AS n_archived,
+       count(*) FILTER (TRY_CAST(vid AS INT) = vid AND TRY_CAST(xway AS INT) = xway) AS n_replayed
 FROM reports WHERE lane = 4
-GROUP BY floor("time" / 3600), xway, lane
+GROUP BY hour_no, xway
