@@ -41,13 +41,16 @@ class EventClock:
         )
 
     def sliding(self, reports: DataFrame, seconds: int, slide: int, *keys: str) -> GroupedData:
-        """Group by key and `window_start`, for windows that start at each multiple of `slide`."""
+        """Group by key and `window_start`, for windows that start at each multiple of `slide`.
+
+        Aggregates can use `elapsed`, the seconds from the window's start to a report.
+        """
         window = F.window("event_time", f"{seconds} seconds", f"{slide} seconds")
-        elapsed = F.col("dial") - F.unix_seconds("window.start")
         return (
             self._watermarked(reports, slide)
             .select(window, "dial", *reports.columns)
-            .groupBy(*keys, (F.col("time") - elapsed).alias("window_start"), "window")
+            .withColumn("elapsed", F.col("dial") - F.unix_seconds("window.start"))
+            .groupBy(*keys, (F.col("time") - F.col("elapsed")).alias("window_start"), "window")
         )
 
     def sessions(self, reports: DataFrame, max_gap: int, *keys: str) -> GroupedData:

@@ -1,9 +1,10 @@
 """Detecting vehicles that stand still in a travel lane.
 
 A session window per vehicle and spot would say this directly, but a moving vehicle opens a new
-session with every report. Here one state row holds a vehicle's sightings on a whole stretch of
-road during a period. When the period closes, only the few sightings that repeat a spot are
-released, and those of stays that are not over yet are handed to the next micro-batch.
+session with every report. Here one state row holds an id's distinct sightings in a stretch of one
+lane during a period. Even for a pooled id, that is no more than the vehicles that fit there send.
+When the period closes, only the few sightings that repeat a spot are released, and those of stays
+that are not over yet are handed to the next micro-batch.
 """
 
 from __future__ import annotations
@@ -58,21 +59,31 @@ def _repeated_sightings(traffic: DataFrame, clock: EventClock) -> DataFrame:
 
     Each window extends a gap beyond its period on either side, so it can judge all its own.
     """
+    # A sighting is packed into one number. Two are within a gap of each other exactly if they
+    # are at the same position and their times are.
+    length = _PERIOD + 2 * STOP_MAX_GAP
+    radix = 2 * length
+    packed = F.col("pos").cast("long") * radix + F.col("elapsed")
+    lane = ("vid", "xway", "dir", "lane")
     on_stretch = traffic.withColumn("stretch", floor_div("pos", _STRETCH))
-    periods = clock.sliding(
-        on_stretch, _PERIOD + 2 * STOP_MAX_GAP, _PERIOD, "vid", "xway", "dir", "stretch"
-    ).agg(F.sort_array(F.collect_set(F.struct("pos", "lane", "time"))).alias("seen"))
+    windows = clock.sliding(on_stretch, length, _PERIOD, *lane, "stretch")
+    seen = windows.agg(F.sort_array(F.collect_set(packed)).alias("seen"))
 
     def repeats(offset: int) -> Column:
-        own, other = F.col("own"), F.get("seen", F.col("index") + offset)
-        same_spot = (other["pos"] == own["pos"]) & (other["lane"] == own["lane"])
-        return (same_spot & (F.abs(other["time"] - own["time"]) <= STOP_MAX_GAP)).eqNullSafe(True)
+        neighbour = F.get("seen", F.col("index") + offset)
+        return (F.abs(neighbour - F.col("packed")) <= STOP_MAX_GAP).eqNullSafe(True)
 
-    into_period = F.col("own.time") - F.col("window_start") - STOP_MAX_GAP
+    elapsed = F.pmod("packed", F.lit(radix))
+    in_period = (elapsed - STOP_MAX_GAP).between(0, _PERIOD - 1)
     return (
-        periods.select("*", F.posexplode("seen").alias("index", "own"))
-        .where(into_period.between(0, _PERIOD - 1) & (repeats(-1) | repeats(1)))
-        .select("vid", "xway", "dir", "own.*", (~repeats(1)).alias("is_last"))
+        seen.select("*", F.posexplode("seen").alias("index", "packed"))
+        .where(in_period & (repeats(-1) | repeats(1)))
+        .select(
+            *lane,
+            floor_div("packed", radix).alias("pos"),
+            (F.col("window_start") + elapsed).alias("time"),
+            (~repeats(1)).alias("is_last"),
+        )
     )
 
 
