@@ -80,19 +80,21 @@ def find_driving_styles(
     """A `style` for each vehicle with enough reports, by k-means on its standardised profile."""
     profiles = driving_profiles(reports).where(F.col("n_reports") >= min_reports)
     profiles = materialize(profiles.select("vid", *STYLE_FEATURES), "profiles")
-    if profiles.isEmpty():
+    features = _standardised(profiles)
+    if not features:
         return profiles.withColumn("style", F.lit(0))
-    points = profiles.select("*", feature_vector(_standardised(profiles)))
+    points = profiles.select("*", feature_vector(features))
     model = KMeans(k=n_styles, seed=seed, maxIter=50, tol=0.01, predictionCol="style").fit(points)
     return model.transform(points).drop("features")
 
 
 def _standardised(profiles: DataFrame) -> list[Column]:
-    """Each feature at mean 0 and variance 1, or 0 if it is constant."""
+    """The features that vary at all, each scaled to mean 0 and variance 1."""
     moments = profiles.agg(*(F.array(F.avg(n), F.stddev_pop(n)) for n in STYLE_FEATURES)).first()
     return [
-        (F.col(name) - mean) / spread if spread > 1e-9 else F.lit(0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(STYLE_FEATURES, moments)
+        if spread is not None and spread > 1e-9
     ]
 
 

@@ -33,44 +33,44 @@ from milepost.sources.sinks import read_csv, write_csv
 from milepost.sources.tables import REPORT_COLUMNS, read_complete_reports
 
 
-def filter_exit_lane(spark: SparkSession, data_dir: str) -> DataFrame:
+def exit_lane_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports from exit lanes."""
     return read_complete_reports(spark, data_dir).where(in_exit_lane())
 
 
-def filter_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def eastbound_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eastbound reports."""
     return read_complete_reports(spark, data_dir).where(is_eastbound())
 
 
-def filter_segment_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def radar_stretch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports from the standard radar's segments, in either direction."""
     stretch = in_segments(STANDARD_RADAR.start_segment, STANDARD_RADAR.end_segment)
     return read_complete_reports(spark, data_dir).where(stretch)
 
 
-def filter_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
+def speeding_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports above the standard radar's limit, anywhere on the road."""
     return read_complete_reports(spark, data_dir).where(faster_than(STANDARD_RADAR.speed_limit))
 
 
-def filter_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports from the standard segment."""
     return read_complete_reports(spark, data_dir).where(in_segment(STANDARD_SEGMENT))
 
 
-def event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's time as a timestamp, taking time 0 as the start of 1970."""
     stamp = F.timestamp_add("SECOND", "time", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
     return read_complete_reports(spark, data_dir).select("seq", "time", stamp.alias("event_time"))
 
 
-def window_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly windows that hold reports, with their bounds and sizes."""
     return _window_sizes(read_complete_reports(spark, data_dir), HOUR)
 
 
-def window_sized(spark: SparkSession, data_dir: str) -> DataFrame:
+def radar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard radar's windows that hold reports, with their bounds and sizes."""
     return _window_sizes(read_complete_reports(spark, data_dir), STANDARD_RADAR.window_seconds)
 
@@ -82,7 +82,7 @@ def _window_sizes(reports: DataFrame, seconds: int) -> DataFrame:
     return sizes.select(*bounds, "xway", "n_reports")
 
 
-def group_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicles_per_expressway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports grouped by vehicle, then by the expressway that each average is credited to."""
     averages = segment_averages(read_complete_reports(spark, data_dir), STANDARD_SEGMENT)
     return averages.groupBy("window_no", "xway").agg(
@@ -90,47 +90,47 @@ def group_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def agg_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_per_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports per expressway, lane and hour, repeats included."""
     reports = read_complete_reports(spark, data_dir)
     return tumbling(reports, HOUR, "xway", "lane").agg(report_count())
 
 
-def agg_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and on which expressway each vehicle is first seen in each hour."""
     reports = read_complete_reports(spark, data_dir)
     return tumbling(reports, HOUR, "vid").agg(first_time(), of_first_report("xway"))
 
 
-def agg_ordered_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_hit_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard radar's hit lists."""
     return list_speeders(read_complete_reports(spark, data_dir), STANDARD_RADAR)
 
 
-def agg_int_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_hourly_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's truncated hourly average over all segments."""
     return tumbling(read_complete_reports(spark, data_dir), HOUR, "vid").agg(average_speed())
 
 
-def agg_argmax(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest vehicle per hour, expressway and segment, and how many it was chosen from."""
     return fastest_per_expressway(hourly_averages(read_complete_reports(spark, data_dir)), "seg")
 
 
-def project_speed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_segment_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard segment's averages, cut down to the published columns."""
     reports = read_complete_reports(spark, data_dir)
     return published_speeds(segment_averages(reports, STANDARD_SEGMENT))
 
 
-def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def reports_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports, as read back after being written as CSV."""
     path = f"{scratch_path(spark, 'csv')}/reports"
     write_csv(read_complete_reports(spark, data_dir).select(*REPORT_FIELDS), path)
     return read_csv(spark, path, REPORT_COLUMNS)
 
 
-def sink_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def averages_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both CSV outputs of one computation of the averages, told apart by `output`."""
     out = scratch_path(spark, "fan-out")
     averages = segment_averages(read_complete_reports(spark, data_dir), STANDARD_SEGMENT)

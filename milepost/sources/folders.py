@@ -28,6 +28,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing that Spark would read."""
+        return not self._files.globStatus((self / "[^_.]*")._path)
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)

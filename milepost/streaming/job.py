@@ -34,8 +34,8 @@ class StreamRun:
 
     * `stopped`: follow the input, polling every `trigger_seconds`, until interrupted.
     * `caught_up`: process what has arrived and return. Open windows wait for the next run.
-    * `end_of_input`: process what has arrived and emit every open window. Windowed jobs treat
-      anything that arrives afterwards as late.
+    * `end_of_input`: process what has arrived and emit every open window. This is final: the
+      run can be repeated, but a windowed job takes no further reports.
     """
 
     checkpoint_path: str
@@ -78,6 +78,8 @@ class StreamJob:
 
     def end_markers(self) -> DataFrame:
         """A stream that stays empty until the input has ended."""
+        if self._run.until != "end_of_input" and not self._marker_folder.is_empty():
+            raise ValueError("this checkpoint's input has ended, so all new reports would be late")
         return self._spark.readStream.text(self._marker_folder.path)
 
     def clock(self, lateness_seconds: int) -> EventClock:

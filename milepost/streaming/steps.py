@@ -25,12 +25,12 @@ def _count_exits_until(spark: SparkSession, data_dir: str, out: str, until: Unti
     return usage
 
 
-def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_exit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exit-lane counts that the watermark alone releases: all but the newest hour's."""
     return _count_exits_until(spark, data_dir, scratch_path(spark, "watermark"), "caught_up").read()
 
 
-def stream_final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_flushed_exit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """All exit-lane counts, with `flushed` marking those that only the end of input releases.
 
     The stream catches up and stops. It is then resumed from its checkpoint and ended.
@@ -43,7 +43,7 @@ def stream_final_flush(spark: SparkSession, data_dir: str) -> DataFrame:
     return released.union(flushed)
 
 
-def stream_chained_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest vehicles from two windows in a row, for when the averages are not wanted.
 
     Closed averages enter a second stateful window, keyed by expressway, in their own hour.

@@ -69,6 +69,8 @@ def test_the_end_of_input_emits_each_window_once_however_often_it_is_declared(fe
     deliver_lines(feed, worked_example.LINES)
     assert count_exits("end_of_input") == worked_example.EXIT_USAGE
     assert count_exits("end_of_input") == worked_example.EXIT_USAGE
+    with pytest.raises(ValueError, match="has ended"):
+        count_exits("caught_up")
 
 
 def test_windows_are_exact_for_every_64_bit_time(feed, count_exits):

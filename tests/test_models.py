@@ -9,6 +9,7 @@ from milepost.catalog import read_sql
 from milepost.models import forecasts, incidents, vehicles
 from milepost.sources.tables import read_complete_reports, read_table
 from tests.compare import assert_matches_sql
+from tests.files import frame, report, rows_of
 
 # Everything in a model's result but the prediction itself can be stated in SQL.
 KNOWN_COLUMNS = {
@@ -81,6 +82,12 @@ def test_driving_styles_are_tight_and_converged(spark, large_sample_dir):
     assert ((points - centres[style]) ** 2).sum() < 0.45 * (points**2).sum()
 
 
+def test_vehicles_that_all_drive_alike_share_one_style(spark):
+    rows = [report(n, 30 * n, vid=n % 2) for n in range(20)]
+    styles = vehicles.find_driving_styles(frame(spark, rows, "position_reports"))
+    assert rows_of(styles.select("vid", "style")) == [(0, 0), (1, 0)]
+
+
 @pytest.mark.parametrize(
     ("predict", "keys", "first_slot"),
     [
