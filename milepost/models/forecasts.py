@@ -67,12 +67,12 @@ def predict_segment_speed(reports: DataFrame, training_ends: int = TRAINING_ENDS
     model pulls a cell towards its closing trend, its own past, its neighbours and the traffic
     that is about to arrive. How hard depends on how thin and how slow the cell is.
     """
-    is_closing = F.pmod("time", F.lit(SLOT_SECONDS)) >= SLOT_SECONDS * 2 // 3
-    cells = traffic_cells(reports, F.avg(F.when(is_closing, F.col("speed"))).alias("closing_speed"))
+    cells = traffic_cells(reports, _trend(100).alias("closing"), _trend(45).alias("final"))
     over_time = Window.partitionBy(*PLACE).orderBy("slot")
     speed = F.col("mean_speed")
     pulls = {
-        "closing": F.coalesce(F.col("closing_speed") - speed, F.lit(0.0)),
+        "closing": F.col("closing"),
+        "final": F.col("final"),
         "past": F.avg(speed).over(over_time) - speed,
         "ahead": speed_contrast(1, 2),
         "behind": speed_contrast(-2, -1),
@@ -97,6 +97,12 @@ def predict_segment_speed(reports: DataFrame, training_ends: int = TRAINING_ENDS
     return later.select(*PLACE, "slot", "previous", "actual", predicted.alias("predicted"))
 
 
+def _trend(seconds: int) -> Column:
+    """Aggregate: how much faster than its mean a cell ran in its last seconds; 0 if unknown."""
+    is_late = F.pmod("time", F.lit(SLOT_SECONDS)) >= SLOT_SECONDS - seconds
+    return F.coalesce(F.avg(F.when(is_late, F.col("speed"))) - F.avg("speed"), F.lit(0.0))
+
+
 def _in_next_slot(name: str, over_time: WindowSpec) -> Column:
     follows = F.lead("slot").over(over_time) == F.col("slot") + 1
     return F.when(follows, F.lead(name).over(over_time))

@@ -77,7 +77,10 @@ def score_heavy_vehicles(
 def find_driving_styles(
     reports: DataFrame, *, n_styles: int = 4, min_reports: int = 10, seed: int = 1
 ) -> DataFrame:
-    """A `style` for each vehicle with enough reports, by k-means on its standardised profile."""
+    """A `style` for each vehicle with enough reports, by k-means on its standardised profile.
+
+    Styles are numbered from the slowest to the fastest, so they keep their meaning across runs.
+    """
     profiles = driving_profiles(reports).where(F.col("n_reports") >= min_reports)
     profiles = materialize(profiles.select("vid", *STYLE_FEATURES), "profiles")
     features = _standardised(profiles)
@@ -85,7 +88,9 @@ def find_driving_styles(
         return profiles.withColumn("style", F.lit(0))
     points = profiles.select("*", feature_vector(features))
     model = KMeans(k=n_styles, seed=seed, maxIter=50, tol=0.01, predictionCol="style").fit(points)
-    return model.transform(points).drop("features")
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    ranks = F.lit([sorted(centres).index(centre) for centre in centres])
+    return model.transform(points).withColumn("style", F.get(ranks, "style")).drop("features")
 
 
 def _standardised(profiles: DataFrame) -> list[Column]:

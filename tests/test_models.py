@@ -77,6 +77,7 @@ def test_driving_styles_are_tight_and_converged(spark, large_sample_dir):
     assert set(style) == {0, 1, 2, 3}
     points = (raw - raw.mean(axis=0)) / raw.std(axis=0)
     centres = np.array([points[style == number].mean(axis=0) for number in range(4)])
+    assert (np.diff(centres[:, 0]) > 0).all()
     nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == style).mean() > 0.98
     assert ((points - centres[style]) ** 2).sum() < 0.45 * (points**2).sum()
