@@ -34,13 +34,13 @@ _SPLIT_BITS = 10
 
 def read_lines(spark: SparkSession, path: str, line_format: LineFormat = "text") -> DataFrame:
     """All lines under a path."""
-    return load_lines(spark.read, path, line_format)
+    return number_lines(load_lines(spark.read, path, line_format), line_format)
 
 
 def load_lines(
     reader: DataFrameReader | DataStreamReader, path: str, line_format: LineFormat
 ) -> DataFrame:
-    """The lines under a path, through a batch or a stream reader."""
+    """The lines under a path, through a batch or a stream reader, before `number_lines`."""
     if line_format not in get_args(LineFormat):
         raise ValueError(f"unknown line format {line_format!r}")
     if line_format == "parquet":
@@ -49,14 +49,24 @@ def load_lines(
     text = reader.text(path, lineSep="\n", recursiveFileLookup=True)
     split = F.shiftright(F.col("_metadata.file_block_start"), _SPLIT_BITS)
     return text.select(
-        (F.shiftleft(split, _ROW_BITS) + _row_in_task(text)).alias("seq"),
+        F.shiftleft(split, _ROW_BITS).alias("seq"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("line"),
     )
 
 
+def number_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """Complete the `seq` of loaded lines, which may have been filtered but not shuffled.
+
+    For text it is the offset of the file's split plus a count within the task that reads it.
+    That keeps the order of a file in a single pass, however many tasks share the file.
+    """
+    if line_format == "text":
+        return lines.withColumn("seq", F.col("seq") + _row_in_task(lines))
+    return lines
+
+
 def _row_in_task(rows: DataFrame) -> Column:
-    """Numbers the rows that one task reads, so that large files can still be split."""
     if not rows.isStreaming:
         return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
 

@@ -32,6 +32,7 @@ from milepost.sources.lines import (
     in_arrival_order,
     invalid_lines,
     lines_where,
+    number_lines,
     valid_reports,
 )
 from milepost.sources.scratch import scratch_path
@@ -126,8 +127,13 @@ def _reports(
     """The reports that a job wants. A query of its own checks every line for the quarantine."""
     lines = job.read_lines(input_path, line_format)
     quarantine = job.output(quarantine_path, LINE_SCHEMA)
-    job.on_batch("quarantine", invalid_lines(lines), quarantine.append)
-    return in_arrival_order(valid_reports(lines_where(lines, wanted)), line_format)
+
+    def set_aside(arrived: DataFrame, batch: int) -> None:
+        quarantine.append(invalid_lines(number_lines(arrived, line_format)), batch)
+
+    job.on_batch("quarantine", lines, set_aside)
+    kept = number_lines(lines_where(lines, wanted), line_format)
+    return in_arrival_order(valid_reports(kept), line_format)
 
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.plans.archive.ingest import TYPED_SCHEMA, typed_rows, typed_table
-from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines
+from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, number_lines
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import table_path
@@ -27,7 +27,8 @@ def run_ingest_stream(
     reports = job.output(reports_path, TYPED_SCHEMA, partition_by=["hour_no"])
     quarantine = job.output(quarantine_path, LINE_SCHEMA)
 
-    def load(lines: DataFrame, batch: int) -> None:
+    def load(arrived: DataFrame, batch: int) -> None:
+        lines = number_lines(arrived, line_format)
         reports.append(typed_rows(lines), batch)
         quarantine.append(invalid_lines(lines), batch)
 

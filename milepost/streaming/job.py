@@ -68,7 +68,7 @@ class StreamJob:
         self._marker_folder.create()
 
     def read_lines(self, path: str, line_format: LineFormat) -> DataFrame:
-        """The lines that arrive under a path."""
+        """The lines that arrive under a path, before `number_lines`."""
         return load_lines(self._reader(), self._watchable(path), line_format)
 
     def read_reports(self, path: str) -> DataFrame:
