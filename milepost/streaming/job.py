@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from milepost.functions.predicates import is_complete
 from milepost.road import DAY
@@ -27,6 +28,11 @@ REPLAY_LATENESS = 100 * 365 * DAY
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
+# Starting a query changes the session's settings for a moment, so jobs in threads take turns.
+_STARTING = Lock()
+
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -61,7 +67,7 @@ class StreamJob:
         self._run = run
         self._checkpoint = Folder(spark, run.checkpoint_path)
         self._marker_folder = self._checkpoint / "end-of-input"
-        self._writers: list[DataStreamWriter] = []
+        self._queries: list[tuple[str, DataFrame, BatchHandler]] = []
         # Batch numbers restart with a new checkpoint, so they must not meet an older output.
         if not self._marker_folder.exists():
             require_new(spark, *output_paths)
@@ -100,21 +106,9 @@ class StreamJob:
         """A table in the checkpoint folder for rows that one micro-batch hands to the next."""
         return StateTable(self._spark, (self._checkpoint / "carried" / name).path, schema)
 
-    def on_batch(
-        self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]
-    ) -> None:
+    def on_batch(self, name: str, stream: DataFrame, handle: BatchHandler) -> None:
         """Add a query. After a failure, `handle` may be given its last batch a second time."""
-        # Spark turns adaptive execution off for a stateful stream. What `handle` does is batch
-        # work, which relies on it to split skewed joins and to avoid writing tiny files.
-        as_in_batch = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
-
-        def handle_adaptively(rows: DataFrame, batch: int) -> None:
-            with session_settings(rows.sparkSession, as_in_batch):
-                handle(rows, batch)
-
-        checkpoint = self._checkpoint / "queries" / name
-        writer = stream.writeStream.outputMode("append").foreachBatch(handle_adaptively)
-        self._writers.append(writer.option("checkpointLocation", checkpoint.path))
+        self._queries.append((name, stream, handle))
 
     def execute(self) -> None:
         """Run all queries as far as the run goes. If one fails, the others are stopped."""
@@ -126,21 +120,34 @@ class StreamJob:
         self._run_queries()
 
     def _run_queries(self) -> None:
-        if self._run.until == "stopped":
-            trigger = {"processingTime": f"{self._run.trigger_seconds} seconds"}
-        else:
-            trigger = {"availableNow": True}
         running: list[StreamingQuery] = []
         try:
-            with session_settings(self._spark, stream_settings(self._spark)):
-                for writer in self._writers:
-                    running.append(writer.trigger(**trigger).start())
+            for query in self._queries:
+                running.append(self._start(*query))
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
             for query in running:
                 query.stop()
 
+    def _start(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        # Spark turns adaptive execution off for a stateful stream. What `handle` does is batch
+        # work, which relies on it to split skewed joins and to avoid writing tiny files.
+        as_in_batch = {_ADAPTIVE: self._spark.conf.get(_ADAPTIVE)}
+
+        def handle_adaptively(rows: DataFrame, batch: int) -> None:
+            with session_settings(rows.sparkSession, as_in_batch):
+                handle(rows, batch)
+
+        checkpoint = (self._checkpoint / "queries" / name).path
+        writer = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+        if self._run.until == "stopped":
+            writer = writer.trigger(processingTime=f"{self._run.trigger_seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        with _STARTING, session_settings(self._spark, stream_settings(self._spark)):
+            return writer.outputMode("append").foreachBatch(handle_adaptively).start()
+
     def _reader(self) -> DataStreamReader:
         reader = self._spark.readStream
         if self._run.max_files_per_trigger is not None:

@@ -1,31 +1,37 @@
-"""Every named query that has a SQL definition returns exactly what that definition says."""
+"""Every named query returns exactly what its SQL definition says, and nothing from nothing."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from milepost.catalog import named_queries, sql_definition
 from tests.compare import assert_matches_sql, connect
 
-DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
+QUERIES = named_queries()
+DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_realistic_traffic(spark, sample_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, sample_dir), sql_definition(query), sample_dir)
-
+def test_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(QUERIES[name]), data_dir)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_matches_its_definition_on_awkward_rows(spark, awkward_dir, name):
-    query = DEFINED[name]
-    assert_matches_sql(query(spark, awkward_dir), sql_definition(query), awkward_dir)
+    # Jobs this small mostly wait, so the three inputs are run side by side.
+    with ThreadPoolExecutor() as pool:
+        on_realistic_traffic = pool.submit(check, sample_dir)
+        on_awkward_rows = pool.submit(check, awkward_dir)
+        on_empty_tables = pool.submit(check, empty_dir)
+    on_realistic_traffic.result()
+    on_awkward_rows.result()
+    on_empty_tables.result()
 
 
-@pytest.mark.parametrize("name", named_queries())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert named_queries()[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_a_query_without_a_definition_accepts_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
 
 
-def test_awkward_rows_give_every_query_something_to_find(awkward_dir):
+def test_awkward_rows_give_every_definition_something_to_find(awkward_dir):
     with connect(awkward_dir) as connection:
-        idle = [n for n, q in DEFINED.items() if not connection.sql(sql_definition(q)).fetchall()]
+        idle = [n for n in DEFINED if not connection.sql(sql_definition(QUERIES[n])).fetchall()]
     assert idle == []
