@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.arithmetic import hour_no
+from milepost.functions.line_format import field_value
 from milepost.road import REPORT_FIELDS
 from milepost.sources.feed_table import FeedTable
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
-from milepost.sources.scratch import scratch_path
+from milepost.sources.scratch import ScratchTable, scratch_path
 from milepost.sources.sinks import write_table
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import REPORT_COLUMNS, read_table, table_path
@@ -51,8 +53,11 @@ def run_merge(
         merged.append(archive.dropDuplicates(["seq"]).withColumn("origin", F.lit("archive")))
 
     lines = read_lines(spark, lines_path, line_format)
-    missing = _not_yet_held(valid_reports(lines), merged.read())
-    merged.append(missing.withColumn("origin", F.lit("lines")))
+    # A day's lines can only match that day's reports, so the rest of the table is not shuffled.
+    with ScratchTable(lines.select(hour_no(field_value("time"))).distinct(), "hours") as hours:
+        held = merged.read().withColumn("hour_no", hour_no()).join(hours, "hour_no", "left_semi")
+        missing = _not_yet_held(valid_reports(lines), held)
+        merged.append(missing.withColumn("origin", F.lit("lines")))
 
     quarantine = FeedTable(spark, quarantine_path, LINE_SCHEMA)
     quarantine.append(invalid_lines(quarantine.unseen(lines, line_format)))

@@ -9,6 +9,7 @@ from milepost.functions.aggregates import first_time, report_count
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.predicates import in_exit_lane, is_complete
 from milepost.road import REPORT_FIELDS
+from milepost.session import cached
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.stored import VersionedTable
 from milepost.sources.tables import SCHEMAS, read_table
@@ -85,13 +86,13 @@ def run_restatement(archive: DataFrame, corrections: DataFrame, published_path:
     changes and leaves the table alone.
     """
     published = VersionedTable(archive.sparkSession, published_path, PUBLISHED_SCHEMA)
-    exits = unaudited(archive.where(is_complete() & in_exit_lane()))
-    if not published.numbers():
-        published.publish(_hourly_exits(exits))
+    with cached(unaudited(archive.where(is_complete() & in_exit_lane()))) as exits:
+        if not published.numbers():
+            published.publish(_hourly_exits(exits))
+        old = published.read()
+        new = _hourly_exits(in_force(with_corrections(exits, corrections)))
+        changes = materialize(_differences(old, new), "restatement")
 
-    old = published.read()
-    new = _hourly_exits(in_force(with_corrections(exits, corrections)))
-    changes = materialize(_differences(old, new), "restatement")
     if not changes.isEmpty():
         untouched = old.join(changes, _COUNT_KEYS, "left_anti")
         restated = changes.where(F.col("new_reports") > 0)

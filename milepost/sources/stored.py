@@ -73,8 +73,8 @@ class AppendTable(_NumberedParts):
 
     label = "batch"
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish rows under a batch number, by default the next one.
+    def append(self, rows: DataFrame, batch: int | None = None) -> Folder | None:
+        """Publish rows under a batch number, by default the next one. Return the new part, if any.
 
         An empty batch, or one whose number is taken, leaves no trace. The rows are computed
         even then, since a stateful stream saves its state only when its output is consumed.
@@ -85,6 +85,8 @@ class AppendTable(_NumberedParts):
             self._write(rows.observe(written, F.count("*").alias("n_rows")), draft)
             if written.get["n_rows"] and not target.exists():
                 draft.move_to(target)
+                return target
+        return None
 
     def read(self) -> DataFrame:
         """All rows appended so far."""

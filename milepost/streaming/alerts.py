@@ -93,7 +93,7 @@ def run_speeder_exit_stream(
             matches.append(_match_exits(exits, hits, within_seconds), batch)
             recent_hits.save(_most_recent(hits, within_seconds), batch)
 
-    # One row per exit report, and one for all other hits of a vehicle in the same second.
+    # The state has a row per exit report, and one for all hits of a vehicle in the same second.
     events = job.read_reports(input_path).where(in_exit_lane() | radar.catches())
     roles = F.array(
         F.struct(in_exit_lane().alias("applies"), F.col("seq").alias("exit_seq")),

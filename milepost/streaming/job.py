@@ -31,7 +31,7 @@ _ADAPTIVE = "spark.sql.adaptive.enabled"
 # Starting a query changes the session's settings for a moment, so jobs in threads take turns.
 _STARTING = Lock()
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.aggregates import average_speed, report_count
 from milepost.functions.predicates import in_travel_lane
 from milepost.road import MINUTE, PLACE
+from milepost.sources.folders import Folder
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored import AppendTable, VersionedTable
 from milepost.sources.tables import table_path
@@ -27,27 +28,37 @@ class PositionTable:
     """Each vehicle's newest report, by time and then arrival, and when it was first seen.
 
     An upsert stores only the vehicles of its own batch, and readers merge those into the last
-    snapshot. Every `compact_every` batches the merge is stored as a new snapshot instead.
+    snapshot. Every `compact_every` batches the merge is stored as a new snapshot instead. A run
+    keeps the parts that this supersedes until its next snapshot, for readers still using them.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_every: int = 20) -> None:
         self._snapshots = VersionedTable(spark, f"{path}/snapshots", POSITION_SCHEMA)
         self._changes = AppendTable(spark, f"{path}/changes", POSITION_SCHEMA)
         self._compact_every = compact_every
+        self._written: list[Folder] = []
+        self._superseded: list[Folder] = []
 
     def upsert(self, reports: DataFrame, batch: int) -> None:
         """Merge in a batch of reports. A late or repeated one never displaces a newer one."""
         arrived = reports.withColumn("first_time", F.col("time"))
-        if batch % self._compact_every:
-            self._changes.append(_newest(arrived), batch)
-        else:
-            stored = self._stored()
-            self._snapshots.publish(_newest(stored.union(arrived.select(*stored.columns))), batch)
+        if batch % self._compact_every == 0:
+            self._compact(arrived, batch)
+        elif part := self._changes.append(_newest(arrived), batch):
+            self._written.append(part)
 
     def read(self) -> DataFrame:
         """One row per vehicle."""
         return _newest(self._stored()) if self._unmerged_batches() else self._snapshots.read()
 
+    def _compact(self, arrived: DataFrame, batch: int) -> None:
+        stored = self._stored()
+        merged = _newest(stored.union(arrived.select(*stored.columns)))
+        if snapshot := self._snapshots.publish(merged, batch):
+            for part in self._superseded:
+                part.discard()
+            self._superseded, self._written = self._written, [snapshot]
+
     def _stored(self) -> DataFrame:
         return self._changes.read_parts(self._unmerged_batches()).union(self._snapshots.read())
 

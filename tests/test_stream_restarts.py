@@ -85,9 +85,11 @@ def test_latest_positions(spark, awkward_dir, tmp_path):
 def test_compacting_the_position_table_keeps_the_newest_and_the_first(spark, tmp_path):
     table = live_map.PositionTable(spark, str(tmp_path), compact_every=2)
     batches = [report(1, 50), report(2, 90), report(3, 10), report(4, 70, vid=2)]
-    for batch in (0, 1, 2, 2, 3, 3):
-        table.upsert(frame(spark, [batches[batch]], "position_reports"), batch)
+    for batch in (0, 1, 2, 2, 2, 3, 3, 4, 5):
+        table.upsert(frame(spark, [batches[batch % 4]], "position_reports"), batch)
     assert rows_of(table.read().select("vid", "time", "first_time")) == [(1, 90, 10), (2, 70, 70)]
+    kept = {part.name for part in tmp_path.glob("*/*")}
+    assert kept == {"version=2", "batch=3", "version=4", "batch=5"}
 
 
 def test_ingest(spark, awkward_dir, tmp_path):
