@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.labels import tidy_label
 from milepost.functions.predicates import all_of
 from milepost.models.fitting import fit_classifier
 from milepost.models.forecasts import TRAINING_ENDS
 from milepost.models.surroundings import speed_contrast
 from milepost.plans.cells import CELL, SLOT_SECONDS, traffic_cells
+from milepost.plans.safety.incidents import is_ongoing, is_real_incident
 from milepost.road import PLACE
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_complete_reports, read_table
@@ -21,9 +21,8 @@ def label_cells(cells: DataFrame, incidents: DataFrame) -> DataFrame:
     middle = F.col("cell.slot").outer() * SLOT_SECONDS + SLOT_SECONDS // 2
     ongoing = incidents.alias("log").where(
         all_of(F.col(f"log.{name}") == F.col(f"cell.{name}").outer() for name in PLACE)
-        & (F.col("start_time") <= middle)
-        & (F.col("end_time").isNull() | (F.col("end_time") > middle))
-        & ~tidy_label("kind").eqNullSafe("false_alarm")
+        & is_ongoing(middle)
+        & is_real_incident()
     )
     return cells.alias("cell").withColumn("has_incident", ongoing.exists())
 

@@ -42,9 +42,10 @@ class Timeline:
     `keys` and `order` must hold no nulls. Rows that are equal in both are copies and count once:
     the one that is lowest in `first_by` or, without that, any, since they must then be identical.
 
-    Large keys are spread over many tasks (see `Slicing`, which scans `rows` right away). The row
-    at a cut also heads the next slice, so every two successive rows meet in exactly one task.
-    The rows are shuffled once, unless a flood of copies has to be merged beforehand.
+    Large keys are spread over many tasks (see `Slicing`). The row at a cut also heads the next
+    slice, so every two successive rows meet in exactly one task. `rows` is scanned once right
+    away, for the cuts, and must give the same rows when it is scanned again. It is shuffled once,
+    unless a flood of copies has to be merged beforehand.
     """
 
     def __init__(

@@ -1,4 +1,4 @@
-"""Reports above the limit of their segment, and the vehicles and fleets behind them.
+"""Reports above the posted limit of their segment, and the vehicles and fleets behind them.
 
 Joins with the road's tables carry no broadcast hint. The planner broadcasts such a table while
 its files are below the session's threshold, and shuffles it beyond.
@@ -13,7 +13,6 @@ from milepost.functions.aggregates import report_count
 from milepost.functions.arithmetic import difference, floor_div
 from milepost.functions.labels import tidy_label
 from milepost.functions.predicates import faster_than
-from milepost.operators.asof import as_of_join
 from milepost.road import PLACE
 from milepost.sources.tables import read_complete_reports, read_table
 
@@ -28,28 +27,6 @@ def above_posted_limit(reports: DataFrame, segments: DataFrame) -> DataFrame:
     return with_posted_limit(reports, segments).where(faster_than(F.col("speed_limit")))
 
 
-def above_limit_in_force(reports: DataFrame, changes: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each report, once, that is faster than the limit at its place and second.
-
-    That limit is the one shown by the place's variable sign, named by `change_id`, or else the
-    posted one. Of several orders to a sign in one second, the last one logged counts.
-    """
-    signs = changes.groupBy(*PLACE, "time").agg(
-        F.max("change_id").alias("change_id"), F.max_by("speed_limit", "change_id").alias("shown")
-    )
-    located = with_posted_limit(as_of_join(reports, signs, PLACE, "sign"), segments)
-    limited = located.select(
-        "seq",
-        "time",
-        "vid",
-        *PLACE,
-        "speed",
-        F.coalesce("sign.shown", "speed_limit").alias("speed_limit"),
-        F.when(F.col("sign.shown").isNotNull(), F.col("sign.change_id")).alias("change_id"),
-    )
-    return limited.where(faster_than(F.col("speed_limit"))).distinct()
-
-
 def repeat_offenders(
     offences: DataFrame, vehicles: DataFrame, *, window_seconds: int = 1800, min_windows: int = 3
 ) -> DataFrame:
@@ -103,15 +80,6 @@ def score_fleets(reports: DataFrame, segments: DataFrame, vehicles: DataFrame) -
     )
 
 
-def speeding_against_limit_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report above the limit that applied to it, variable signs overriding posted limits."""
-    return above_limit_in_force(
-        read_complete_reports(spark, data_dir),
-        read_table(spark, data_dir, "limit_changes"),
-        read_table(spark, data_dir, "road_segments"),
-    )
-
-
 def repeat_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that broke posted limits in three or more half hours."""
     segments = read_table(spark, data_dir, "road_segments")

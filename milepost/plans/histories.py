@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.timeline import Timeline, unchanged, within
-from milepost.road import EASTBOUND, REPORT_INTERVAL, WESTBOUND
+from milepost.operators.timeline import Timeline, change_of, unchanged, within
+from milepost.road import EASTBOUND, MAX_FEET_PER_SECOND, REPORT_INTERVAL, WESTBOUND
 
 
 def history_by_second(reports: DataFrame, *columns: str) -> Timeline:
@@ -29,6 +29,12 @@ def on_same_track() -> Column:
     return unchanged("xway", "dir") & within(2 * REPORT_INTERVAL)
 
 
+def is_drivable(slack_feet: int = 0) -> Column:
+    """Some vehicle could cover the step's distance, less the slack, in the step's time."""
+    reach = F.try_multiply(change_of("time"), F.lit(MAX_FEET_PER_SECOND))
+    return F.abs(change_of("pos")) - slack_feet <= reach
+
+
 def heading() -> Column:
     """1 where positions should rise, -1 where they should fall, null for any other `dir`."""
     return F.when(F.col("dir") == EASTBOUND, 1).when(F.col("dir") == WESTBOUND, -1)

@@ -9,8 +9,13 @@ from milepost.functions.aggregates import report_count
 from milepost.functions.arithmetic import exact
 from milepost.functions.predicates import in_travel_lane
 from milepost.operators.timeline import change_of
-from milepost.plans.histories import history_by_arrival, history_by_second, on_same_track
-from milepost.road import FEET_PER_MILE, HOUR, MAX_FEET_PER_SECOND
+from milepost.plans.histories import (
+    history_by_arrival,
+    history_by_second,
+    is_drivable,
+    on_same_track,
+)
+from milepost.road import FEET_PER_MILE, HOUR
 from milepost.sources.tables import read_complete_reports
 
 
@@ -20,8 +25,7 @@ def find_shared_ids(reports: DataFrame, min_jumps: int = 3) -> DataFrame:
     A jump is a step that is over a mile longer than any vehicle could have driven.
     """
     feet = F.abs(change_of("pos"))
-    reach = F.try_multiply(change_of("time"), F.lit(MAX_FEET_PER_SECOND))
-    is_jump = feet - FEET_PER_MILE > reach
+    is_jump = ~is_drivable(slack_feet=FEET_PER_MILE)
     return (
         history_by_arrival(reports, "pos")
         .steps()
@@ -47,7 +51,7 @@ def sensor_bias(
     feet, seconds = F.abs(change_of("pos")), change_of("time")
     steps = history_by_second(reports, "xway", "dir", "lane", "pos", "speed").steps()
     vehicles = (
-        steps.where(on_same_track() & in_travel_lane() & (feet <= MAX_FEET_PER_SECOND * seconds))
+        steps.where(on_same_track() & in_travel_lane() & is_drivable())
         .groupBy("vid")
         .agg(
             F.count("*").alias("n_steps"),

@@ -1,16 +1,27 @@
-"""What logged incidents did to the speed of traffic."""
+"""Logged incidents: what they did to the speed of traffic, and who was driving into them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.predicates import in_travel_lane, is_eastbound
+from milepost.functions.labels import tidy_label
+from milepost.functions.predicates import in_exit_lane, in_travel_lane, is_eastbound
 from milepost.operators.asof import as_of_join
 from milepost.road import PLACE
 from milepost.sources.tables import read_complete_reports, read_table
 
 
+def is_real_incident() -> Column:
+    """The log entry is not known to be a false alarm."""
+    return ~tidy_label("kind").eqNullSafe("false_alarm")
+
+
+def is_ongoing(time: Column) -> Column:
+    """The incident has started by that time and has not been closed."""
+    return (F.col("start_time") <= time) & (F.col("end_time").isNull() | (time < F.col("end_time")))
+
+
 def speed_impact(
     reports: DataFrame, incidents: DataFrame, *, lead_seconds: int = 900, upstream: int = 2
 ) -> DataFrame:
@@ -62,16 +73,43 @@ def _boundaries(incidents: DataFrame, lead_seconds: int, upstream: int) -> DataF
         moment(start, before=-1, during=1),
         moment(F.when(end < start, start).otherwise(end), before=0, during=-1),
     )
-    towards_upstream = F.when(is_eastbound(), -1).otherwise(1).cast("long")
-    scene = F.array(*(F.col("seg") + towards_upstream * n for n in range(upstream + 1)))
     return (
-        incidents.withColumn("seg", F.explode(scene))
+        _scenes(incidents, upstream)
         .select("incident_id", *PLACE, F.inline(moments))
         .where(F.col("time").isNotNull())
     )
 
 
+def first_approaches(reports: DataFrame, incidents: DataFrame, upstream: int = 4) -> DataFrame:
+    """Per real incident and vehicle, its first report from the scene while the incident lasts.
+
+    The scene is the incident's segment and `upstream` more. Vehicles in an exit lane are leaving.
+    """
+    scenes = _scenes(incidents.where(is_real_incident()), upstream)
+    return (
+        reports.where(~in_exit_lane())
+        .join(scenes, list(PLACE))
+        .where(is_ongoing(F.col("time")))
+        .groupBy("vid", "incident_id")
+        .agg(F.min(F.struct("time", "seq", "miles_to_go", "speed")).alias("first"))
+        .select("incident_id", "vid", "first.time", "first.miles_to_go", "first.speed")
+    )
+
+
+def _scenes(incidents: DataFrame, upstream: int) -> DataFrame:
+    """Each incident once for every `seg` of its scene, with the `miles_to_go` from there."""
+    towards_upstream = F.when(is_eastbound(), -1).otherwise(1).cast("long")
+    miles = incidents.withColumn("miles_to_go", F.explode(F.lit(list(range(upstream + 1)))))
+    return miles.withColumn("seg", F.col("seg") + towards_upstream * F.col("miles_to_go"))
+
+
 def incident_speed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds at and upstream of every logged incident, in the quarter hour before and during it."""
     incidents = read_table(spark, data_dir, "incidents")
     return speed_impact(read_complete_reports(spark, data_dir), incidents)
+
+
+def incident_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle heading into an incident could first have been warned, and how far out."""
+    incidents = read_table(spark, data_dir, "incidents")
+    return first_approaches(read_complete_reports(spark, data_dir), incidents)

@@ -11,8 +11,8 @@ from milepost.plans.core.averages import fastest_per_expressway, segment_average
 from milepost.plans.core.exit_lanes import count_exits
 from milepost.plans.core.radar import STANDARD_RADAR, list_speeders
 from milepost.plans.enforcement.fast_driving import leading_vehicles
-from milepost.plans.enforcement.offences import speeding_against_limit_in_force
 from milepost.plans.enforcement.radars import radar_all_zones
+from milepost.plans.enforcement.signs import speeding_against_limit_in_force
 from milepost.plans.quality.delivery import late_report_audit
 from milepost.plans.quality.tags import find_shared_ids, sensor_bias
 from milepost.plans.safety.incidents import incident_speed_impact
