@@ -70,17 +70,17 @@ class Folder:
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
-        """A new hidden folder beside this one, in which to prepare its contents.
+        """A new folder, hidden beside this one, in which to prepare its contents.
 
         Move the draft here to publish it in one step. A draft that is still lying there when
         the block ends is discarded.
         """
         parent = Folder(self.spark, self._files.makeQualified(self._path).getParent().toString())
-        draft = parent._new_child("_draft")
+        hidden = parent._new_child("_draft")
         try:
-            yield draft
+            yield hidden._new_child("contents")
         finally:
-            draft.discard()
+            hidden.discard()
 
     def new_temporary(self, label: str) -> Folder:
         """Make a subfolder under a new name. It is removed when the application ends."""

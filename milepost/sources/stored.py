@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,12 +53,12 @@ class _NumberedParts:
         """The rows of the given parts."""
         return self._read([self.part(number) for number in numbers])
 
-    def _read(self, folders: Sequence[Folder]) -> DataFrame:
+    def _read(self, folders: Sequence[Folder], root: Folder | None = None) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(self.schema).format(self.file_format)
-        reader = reader.options(basePath=self.folder.path, **self.options)
+        reader = reader.options(basePath=(root or self.folder).path, **self.options)
         return reader.load([folder.path for folder in folders]).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, target: Folder) -> None:
@@ -80,10 +80,9 @@ class AppendTable(_NumberedParts):
         even then, since a stateful stream saves its state only when its output is consumed.
         """
         target = self.part(self.next_number() if batch is None else batch)
-        written = Observation()
         with target.draft() as draft:
-            self._write(rows.observe(written, F.count("*").alias("n_rows")), draft)
-            if written.get["n_rows"] and not target.exists():
+            self._write(rows, draft)
+            if not target.exists() and not self._read([draft], root=draft).isEmpty():
                 draft.move_to(target)
                 return target
         return None

@@ -17,10 +17,11 @@ def only(spark, number):
     return spark.range(number, number + 1, numPartitions=1)
 
 
-def test_a_batch_is_appended_once_and_an_empty_one_leaves_no_trace(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_batch_is_appended_once_and_an_empty_one_leaves_no_trace(spark, tmp_path, file_format):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, file_format=file_format)
     assert rows_of(table.read()) == []
-    table.append(only(spark, 1), batch=0)
+    table.append(spark.range(-7, 2, numPartitions=9).where("id = 1"), batch=0)
     table.append(only(spark, 2), batch=0)
     table.append(spark.range(0), batch=1)
     assert rows_of(table.read()) == [(1,)]
