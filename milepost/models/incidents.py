@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.arithmetic import exact
 from milepost.functions.predicates import all_of
 from milepost.models.fitting import fit_classifier
 from milepost.models.forecasts import TRAINING_ENDS
@@ -18,7 +19,7 @@ from milepost.sources.tables import read_complete_reports, read_table
 
 def label_cells(cells: DataFrame, incidents: DataFrame) -> DataFrame:
     """Add `has_incident`: a real incident was going on there in the middle of the slot."""
-    middle = F.col("cell.slot").outer() * SLOT_SECONDS + SLOT_SECONDS // 2
+    middle = exact(F.col("cell.slot").outer()) * SLOT_SECONDS + SLOT_SECONDS // 2
     ongoing = incidents.alias("log").where(
         all_of(F.col(f"log.{name}") == F.col(f"cell.{name}").outer() for name in PLACE)
         & is_ongoing(middle)

@@ -32,6 +32,9 @@ from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import read_csv, write_csv
 from milepost.sources.tables import REPORT_COLUMNS, read_complete_reports
 
+# The first second of the year 1 and the last of the year 9999.
+_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+
 
 def exit_lane_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports from exit lanes."""
@@ -60,9 +63,10 @@ def segment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each report's time as a timestamp, taking time 0 as the start of 1970."""
+    """Each report's time as a timestamp, counted from 1970; null outside the years 1 to 9999."""
     stamp = F.timestamp_add("SECOND", "time", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return read_complete_reports(spark, data_dir).select("seq", "time", stamp.alias("event_time"))
+    event_time = F.when(F.col("time").between(*_CALENDAR_SECONDS), stamp).alias("event_time")
+    return read_complete_reports(spark, data_dir).select("seq", "time", event_time)
 
 
 def hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +80,8 @@ def radar_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _window_sizes(reports: DataFrame, seconds: int) -> DataFrame:
-    start = F.col("window_no") * seconds
-    bounds = start.alias("window_start"), (start + seconds).alias("window_end")
+    start = F.try_multiply("window_no", F.lit(seconds))
+    bounds = start.alias("window_start"), F.try_add(start, F.lit(seconds)).alias("window_end")
     sizes = tumbling(reports, seconds, "xway").agg(report_count())
     return sizes.select(*bounds, "xway", "n_reports")
 
