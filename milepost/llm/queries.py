@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.corpus import read_corpus
 from milepost.llm.decontamination import find_contamination
+from milepost.llm.extraction.layouts import composed_pages
+from milepost.llm.extraction.main_text import extract_main_text, fit_extractor
+from milepost.llm.languages import fit_languages, identify_languages
+from milepost.llm.licenses import scan_licenses
 from milepost.llm.minhash import Similarity
 from milepost.llm.near_duplicates import near_duplicate_groups
+from milepost.llm.packing.pieces import token_pieces
+from milepost.llm.packing.sequences import pack
+from milepost.llm.quality import select_by_quality
+from milepost.llm.secret_rules import BASE_RULES
+from milepost.llm.secret_scan import SecretLedger
 from milepost.llm.warc import read_warc, resolve_revisits, write_warc
 from milepost.sources.scratch import materialize, scratch_path
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the menus, adverts and comments around it."""
+    model = fit_extractor(composed_pages(spark))
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"), model)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pages as WARC archives and list what reading those back finds for each."""
     path = f"{scratch_path(spark, 'warc')}/archives"
@@ -27,6 +43,46 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight toward the well-rated ones, and whether it is drawn."""
+    docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
+    return select_by_quality(docs, labels).drop("key")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages. A quarter is held out from learning, to judge the result by."""
+    docs = read_corpus(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    mixture = F.to_json(F.map_from_entries("languages")).alias("mixture")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has a base license phrase, and all licenses that it mentions."""
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    base = F.filter("matches", lambda match: match["phrase"])
+    return scan_licenses(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 4,096 tokens, with a checksum."""
+    pieces = token_pieces(read_corpus(spark, data_dir, "documents"))
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word passages of the benchmark, and of which."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -40,6 +96,26 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of the secrets in each document, found with a new ledger."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        each = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    ledger = SecretLedger(spark, scratch_path(spark, "ledger"))
+    return ledger.scan(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where sharing 85% of three-word shingles makes a link."""
     similarity = Similarity(shingle_words=3, percent=85)
