@@ -83,8 +83,9 @@ def _mark_tokens(docs: DataFrame, tokens: list[tuple[str, str]]) -> DataFrame:
         at = np.flatnonzero((known[:-1] >= 0) & (known[1:] >= 0) & (np.diff(words.rows) == 0))
         pairs = known[at] * len(known_words) + known[at + 1]
         is_token = np.isin(pairs, codes)
-        marks = structs(at=at[is_token], token=np.searchsorted(codes, pairs[is_token]))
-        return words.counts, lists_by_row(words.rows[at[is_token]], len(texts), marks)
+        rows, found = words.rows[at[is_token]], np.searchsorted(codes, pairs[is_token])
+        marks = structs(at=at[is_token] - words.offsets[rows], token=found)
+        return words.counts, lists_by_row(rows, len(texts), marks)
 
     return map_texts(docs, mark, "n_words BIGINT, marks ARRAY<STRUCT<at: BIGINT, token: INT>>")
 
