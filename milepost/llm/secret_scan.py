@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from milepost.llm.batches import chunks
 from milepost.llm.corpus import or_empty
 from milepost.llm.secret_rules import BASE_RULES, FORMAT_RULES, Rule
+from milepost.llm.skew import totals_by
 from milepost.sources.scratch import ScratchTable, materialize
 from milepost.sources.stored import AppendTable
 
@@ -60,15 +61,16 @@ class SecretLedger:
         Secrets that overlap share a placeholder. `n_chars`, if there is such a column, follows
         a changed text. Everything else stays as it is, null texts included.
         """
-        self._update(docs, path)
+        manifest = self._update(docs, path)
         # Texts meet their findings by path, as a join by blob would heap up the copies of one.
-        origin = F.struct(F.xxhash64(*path).alias("path"), _blob().alias("blob")).alias("origin")
-        tainted = docs.select(origin, _blob().alias("blob")).distinct().join(self._secrets(), "blob")
-        tainted = materialize(tainted.select("origin", "secrets"), "tainted")
-        joined = docs.select(origin, F.struct("*").alias("document")).join(tainted, "origin", "left")
+        origin = ("blob", _holder())
+        found = manifest.join(self._secrets(), "blob").select(*origin, "secrets")
+        tainted = materialize(found.dropDuplicates(["blob", "holder"]), "tainted")
+        rows = _addressed(docs, path, F.struct("*").alias("document")).select(*origin, "document")
+        joined = rows.join(tainted, ["blob", "holder"], "left")
 
         is_tainted, document = F.isnotnull("secrets"), F.col("document")
-        blank_out = F.arrow_udf(_blank_out, "string", F.ArrowUDFType.SCALAR)
+        blank_out = F.arrow_udf(_blank_out, "string")
         text = blank_out(F.when(is_tainted, document["text"]), "secrets")
         cleaned = document.withField("text", F.col("cleaned"))
         if "n_chars" in docs.columns:
@@ -79,13 +81,13 @@ class SecretLedger:
 
     def _update(self, versions: DataFrame, path: Sequence[str]) -> DataFrame:
         """Append what is missing, all or nothing. Return each row's `path` and `blob`."""
-        texts = versions.select(F.struct(*path).alias("path"), _blob().alias("blob"), "text")
+        texts = _addressed(versions, path, F.col("text"))
         manifest = materialize(texts.drop("text"), "manifest")
         scanned = F.flatten(F.collect_list("rules")).alias("scanned")
         missing = F.array_except(F.lit(list(self._rules)), F.coalesce("scanned", F.array()))
         unseen = (
             manifest.groupBy("blob")
-            .agg(F.min(F.xxhash64("path")).alias("holder"))
+            .agg(F.min(_holder()).alias("holder"))
             .join(self.entries.read().groupBy("blob").agg(scanned), "blob", "left")
             .select("blob", "holder", missing.alias("rules"))
             .where(F.size("rules") > 0)
@@ -93,7 +95,7 @@ class SecretLedger:
         # The planner sees how little is unseen on a later run, and then moves no text at all.
         with ScratchTable(unseen, "unseen") as work:
             if not work.isEmpty():
-                held = texts.select("blob", F.xxhash64("path").alias("holder"), "text")
+                held = texts.select("blob", _holder(), "text")
                 due = held.join(work, ["blob", "holder"]).select("blob", "rules", "text")
                 self.entries.append(_apply_rules(due, self._rules).dropDuplicates(["blob"]))
         return manifest
@@ -110,11 +112,17 @@ class SecretLedger:
         in_order = F.sort_array(F.collect_list(F.struct("start", "number", "end")))
         findings = self.entries.read().select("blob", F.inline("findings"))
         current = findings.withColumn("number", number).where("number > 0")
-        return current.groupBy("blob").agg(F.transform(in_order, named).alias("secrets"))
+        return totals_by(current, "blob", F.transform(in_order, named).alias("secrets"))
 
 
-def _blob() -> Column:
-    return F.unhex(F.sha2(or_empty("text"), 256))
+def _addressed(versions: DataFrame, path: Sequence[str], content: Column) -> DataFrame:
+    blob = F.unhex(F.sha2(or_empty("text"), 256))
+    return versions.select(F.struct(*path).alias("path"), blob.alias("blob"), content)
+
+
+def _holder() -> Column:
+    """Tells apart the paths that hold one blob."""
+    return F.xxhash64("path").alias("holder")
 
 
 def _apply_rules(due: DataFrame, rules: dict[str, Rule]) -> DataFrame:
