@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from milepost.arguments import require_integer
 from milepost.llm.batches import chunks
+from milepost.llm.skew import totals_by
 from milepost.llm.warc_format import EMPTY_MEMBER, encode_record, records_in_range
 from milepost.sources.folders import Folder
 
@@ -84,7 +85,7 @@ def _records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
     visits = captures.where(~is_small).groupBy("share", "page", F.sha1("payload").alias("sha1"))
     visits = visits.agg(F.count("*").alias("n"))
-    originals = visits.groupBy("share").agg(F.min("page").alias("original"))
+    originals = totals_by(visits, "share", F.min("page").alias("original"))
     revisits = (
         visits.join(originals, "share")
         .select("share", "page", "sha1", "original", copies)
@@ -121,7 +122,7 @@ def read_warc(
     types = to_arrow_schema(schema)
 
     def read_range(file: str, start: int) -> Iterator[pa.RecordBatch]:
-        system, location = FileSystem.from_uri(file)
+        system, location = FileSystem.from_uri(quote(file, safe="/:@"))
         held, size = [], 0
         with system.open_input_file(location) as source:
             for record in records_in_range(source, start, start + split_bytes):
@@ -156,9 +157,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     taken = [name for name in records.columns if name.startswith("payload")]
     is_revisit = F.col("record_type") == "revisit"
     others = records.where(~is_revisit)
-    originals = others.select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"), *taken
-    ).dropDuplicates(["refers_to"])
+    originals = totals_by(
+        others.withColumn("refers_to", F.col("record_id")),
+        "refers_to",
+        F.first("page_id").alias("original_page_id"),
+        *(F.first(name).alias(name) for name in taken),
+    )
     revisits = records.where(is_revisit).drop(*taken).join(originals, "refers_to", "left")
     return others.unionByName(revisits, allowMissingColumns=True)
 
