@@ -106,8 +106,10 @@ def _shards(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Iterat
     lowered = F.translate(or_empty("text"), string.ascii_uppercase, string.ascii_lowercase)
     words = F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC), 0)
     length = F.least(F.size("words"), F.lit(window_words))
-    firsts = F.sequence(F.lit(1), F.size("words") - length + 1)
-    each = F.transform(firsts, lambda first: F.array_join(F.slice("words", first, length), " "))
+    each = F.transform(
+        F.sequence(F.lit(0), F.size("words") - length),
+        lambda at: F.concat_ws(" ", *(F.get("words", at + step) for step in range(window_words))),
+    )
     windows = materialize(
         benchmark.select(F.col("item_id").cast("string"), words.alias("words"))
         .where(F.size("words") > 0)
