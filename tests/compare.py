@@ -9,18 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from milepost.sources.tables import SCHEMAS, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each table that the folder has."""
     connection = duckdb.connect()
     connection.execute("SET enable_progress_bar = false")
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{source}'")
     return connection
 
 
