@@ -29,7 +29,8 @@ def as_of_join(
     The history is packed into sorted pages of bounded length. A row joins the one page that
     covers its time and searches it, so rows are never multiplied by entries. The planner
     broadcasts a small history, which leaves `rows` unshuffled; otherwise this is an equi-join
-    whose skew adaptive execution can split.
+    whose skew adaptive execution can split. A row is tested against each page of its key, so
+    divide a long history by a further key, such as a period of time.
     """
     entry = F.struct("time", *(c for c in history.columns if c not in {*keys, "time"}))
     position = F.row_number().over(Window.partitionBy(*keys).orderBy("time")) - 1

@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from milepost.functions.arithmetic import floor_div
 
 
 def keep_spaced(events: DataFrame, key: str, seconds: int) -> DataFrame:
     """Keep each key's first event, then each one at least `seconds` after the last one kept.
 
-    Each choice depends on the one before, which no window function expresses. A task therefore
-    streams through its sorted rows and remembers a single time. Reduce the events to one per key
-    and `time` first: a key then has no more rows than the input has seconds, however busy it is.
+    `events` must have one row per key and `time`, and is read twice.
+
+    Each choice depends on the one before, which no window function expresses. But a period of
+    `seconds` holds at most one choice. So the times are sorted by period all over the cluster,
+    and what remains for a key's own task is one binary search in each of its periods.
     """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def step_through(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, free_from = None, 0
         for batch in batches:
-            kept = []
-            rows = zip(batch[key].to_numpy().tolist(), batch["time"].to_numpy().tolist())
-            for index, (owner, time) in enumerate(rows):
-                if owner != current or time >= free_from:
-                    current, free_from = owner, time + seconds
-                    kept.append(index)
-            yield batch.take(pa.array(kept, pa.int64()))
-
-    in_order = events.repartition(key).sortWithinPartitions(key, "time")
-    return in_order.mapInArrow(scan, events.schema)
+            times, periods, places = batch["times"].values.to_numpy(), [], []
+            bounds = pairwise(batch["times"].offsets.to_pylist())
+            for period, (owner, (start, end)) in enumerate(zip(batch[key].to_pylist(), bounds)):
+                place = bisect_left(times, free_from, start, end) if owner == current else start
+                if place < end:
+                    current, free_from = owner, int(times[place]) + seconds
+                    periods.append(period)
+                    places.append(place)
+            owners = batch[key].take(pa.array(periods, pa.int64()))
+            yield pa.record_batch([owners, times[places]], names=[key, "time"])
+
+    chosen = (
+        events.groupBy(key, floor_div("time", max(seconds, 1)).alias("period"))
+        .agg(F.sort_array(F.collect_list("time")).alias("times"))
+        .repartition(key)
+        .sortWithinPartitions(key, "period")
+        .mapInArrow(step_through, events.select(key, "time").schema)
+    )
+    return events.join(chosen, [key, "time"], "left_semi").select(*events.columns)

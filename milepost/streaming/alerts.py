@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import difference
+from milepost.functions.arithmetic import difference, floor_div
 from milepost.functions.predicates import in_exit_lane
 from milepost.operators.asof import as_of_join
 from milepost.operators.spacing import keep_spaced
@@ -19,7 +19,8 @@ from milepost.plans.enforcement.offences import above_posted_limit
 from milepost.road import MINUTE, PLACE
 from milepost.session import cached
 from milepost.sources.tables import read_table
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun
+from milepost.streaming.clock import REPLAY_LATENESS
+from milepost.streaming.job import StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
 
 ALERT_SCHEMA = (
@@ -52,7 +53,8 @@ def run_alert_stream(
     def raise_alerts(released: DataFrame, batch: int) -> None:
         # A vehicle's last alert goes first, without a `seq`, and so starts its quiet period again.
         events = released.unionByName(quiet_vehicles.load(batch), allowMissingColumns=True)
-        with cached(keep_spaced(events, "vid", quiet_seconds)) as raised:
+        with cached(events), cached(keep_spaced(events, "vid", quiet_seconds)) as raised:
+            events.count()  # Fill the cache, or reading the events twice would update the state.
             alerts.append(raised.where(F.col("seq").isNotNull()), batch)
             quiet_vehicles.save(_most_recent(raised, quiet_seconds), batch)
 
@@ -111,9 +113,14 @@ def run_speeder_exit_stream(
 
 
 def _match_exits(exits: DataFrame, hits: DataFrame, within_seconds: int) -> DataFrame:
-    second_before = exits.withColumns({"exit_time": F.col("time"), "time": difference("time", 1)})
+    """A hit in reach lies in the exit's period or the one before, so periods split a pooled id."""
+    period = floor_div("time", max(within_seconds, MINUTE))
+    hits = hits.withColumn("period", F.explode(F.array(period, period + 1)))
+    second_before = exits.withColumns(
+        {"period": period, "exit_time": F.col("time"), "time": difference("time", 1)}
+    )
     return (
-        as_of_join(second_before, hits, ["vid", "xway"], "hit")
+        as_of_join(second_before, hits, ["vid", "xway", "period"], "hit")
         .where(difference("exit_time", "hit.time") <= within_seconds)
         .select(
             F.col("exit_seq").alias("seq"),

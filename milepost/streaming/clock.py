@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.arguments import require_integer
-from milepost.functions.arithmetic import floor_div
+from milepost.functions.arithmetic import difference, floor_div
 
 # A report's time is any 64-bit number of seconds. Spark's timestamps are narrower, and its
 # watermark starts at zero, which would drop negative times as late. Times are therefore put on a
-# dial that has time 0 in its middle and wraps around about 127,000 years to either side.
-_HALF_DIAL = 4 * 10**12
-# Far beyond the dial: a watermark moved here closes every window.
+# dial that has time 0 in its middle and stops about 63,000 years to either side. The dial decides
+# only when a window closes, never which reports it holds.
+_HALF_DIAL = 2 * 10**12
+# So far beyond the dial that it closes every window under any lateness.
 _END_OF_TIME = 9 * 10**12
 
+# The whole dial. With this lateness or more, no report closes a window and so none is ever late.
+REPLAY_LATENESS = 2 * _HALF_DIAL
+
 
 class EventClock:
     """Groups a stream into windows that close as event time passes, or when the input ends.
 
     Filter first and group afterwards: only the reports that a job keeps move its watermark.
-    A window closes once a report is `lateness_seconds` or more past its end. It is emitted once,
-    and reports that arrive for it in later micro-batches are dropped.
+    Once a report is `lateness_seconds` or more past a window's end, the next micro-batch emits
+    the window. Reports in that batch still count, and those in any later one are dropped. Windows
+    beyond the dial wait for the end of the input, so a feed in time order never loses a report.
 
     Spark leaves the last windows open when a source runs dry. So each row of `end_markers` enters
     the stream at the end of time and closes them all. Its own window is never emitted.
@@ -30,7 +35,7 @@ class EventClock:
     def __init__(self, end_markers: DataFrame, lateness_seconds: int) -> None:
         require_integer("lateness_seconds", lateness_seconds, minimum=0)
         self._end_markers = end_markers
-        self._lateness_seconds = lateness_seconds
+        self._lateness_seconds = min(lateness_seconds, REPLAY_LATENESS)
 
     def tumbling(self, reports: DataFrame, seconds: int, *keys: str) -> GroupedData:
         """Group by key and `window_no`, as the batch `tumbling` does."""
@@ -43,26 +48,45 @@ class EventClock:
     def sliding(self, reports: DataFrame, seconds: int, slide: int, *keys: str) -> GroupedData:
         """Group by key and `window_start`, for windows that start at each multiple of `slide`.
 
-        Aggregates can use `elapsed`, the seconds from the window's start to a report.
+        Aggregates can use `elapsed`, the seconds from the window's start to a report. A start
+        that 64 bits cannot hold is null.
         """
-        window = F.window("event_time", f"{seconds} seconds", f"{slide} seconds")
+        watermarked = self._watermarked(reports, 1)
+        slides_back = F.explode(F.lit(list(range(-(-seconds // slide)))))
+        elapsed = F.pmod("time", F.lit(slide)) + F.col("back") * slide
+        end = _clamped("time", -2 * _HALF_DIAL, 2 * _HALF_DIAL) - F.col("elapsed") + seconds
+        # Like the result of `F.window`, this key takes the watermark over from the event time.
+        closing = F.timestamp_seconds(_clamped(end + _HALF_DIAL, 1, 2 * _HALF_DIAL + 1)).alias(
+            "closing", metadata=watermarked.schema["event_time"].metadata
+        )
         return (
-            self._watermarked(reports, slide)
-            .select(window, "dial", *reports.columns)
-            .withColumn("elapsed", F.col("dial") - F.unix_seconds("window.start"))
-            .groupBy(*keys, (F.col("time") - F.col("elapsed")).alias("window_start"), "window")
+            watermarked.select(*reports.columns, slides_back.alias("back"))
+            .withColumn("elapsed", elapsed)
+            # Markers have no time, and must not be filtered out before they move the watermark.
+            .where(F.coalesce("elapsed", F.lit(seconds)) < seconds)
+            .select("*", closing)
+            .groupBy(
+                *keys,
+                (floor_div("time", slide) - F.col("back")).alias("window_no"),
+                difference("time", "elapsed").alias("window_start"),
+                "closing",
+            )
         )
 
     def sessions(self, reports: DataFrame, max_gap: int, *keys: str) -> GroupedData:
-        """Group by key and session. A gap of exactly `max_gap` seconds continues a session."""
-        turn_of_dial = floor_div(floor_div("time", _HALF_DIAL) + 1, 2).alias("turn_of_dial")
+        """Group by key and session. A gap of exactly `max_gap` seconds continues a session.
+
+        Beyond the dial Spark cannot see gaps. A session there comes in parts, each too short to
+        hold a gap, which close together and are for the caller to join.
+        """
+        is_far = ~F.col("time").between(-_HALF_DIAL, _HALF_DIAL)
+        part = F.when(is_far, floor_div("time", max_gap + 1)).otherwise(0).alias("part")
         session = F.session_window("event_time", f"{max_gap}.5 seconds")
-        return self._watermarked(reports, 1).groupBy(*keys, turn_of_dial, session)
+        return self._watermarked(reports, 1).groupBy(*keys, part, session)
 
     def _watermarked(self, reports: DataFrame, step: int) -> DataFrame:
         half = _HALF_DIAL // step * step  # Whole steps, so that windows stay aligned to time 0.
-        full = F.lit(2 * half)
-        on_dial = _nullable(reports).withColumn("dial", (F.pmod("time", full) + half) % full)
+        on_dial = _nullable(reports).withColumn("dial", _clamped("time", -half, half) + half)
         markers = self._end_markers.select(F.lit(_END_OF_TIME).alias("dial"))
         return (
             on_dial.unionByName(markers, allowMissingColumns=True)
@@ -71,6 +95,10 @@ class EventClock:
         )
 
 
+def _clamped(value: Column | str, lowest: int, highest: int) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def _nullable(reports: DataFrame) -> DataFrame:
     """Declare all columns nullable, as a marker's are, so that it leaves the state's schema be."""
     strict = [field.name for field in reports.schema if not field.nullable]

@@ -38,7 +38,8 @@ from milepost.sources.lines import (
 from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import read_csv
 from milepost.sources.tables import table_path
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun, replay_in
+from milepost.streaming.clock import REPLAY_LATENESS
+from milepost.streaming.job import StreamJob, StreamRun, replay_in
 
 
 def run_exit_lane_stream(

@@ -12,7 +12,8 @@ from milepost.operators.lateness import closing_arrivals
 from milepost.road import EXIT_LANE, HOUR, REPORT_FIELDS
 from milepost.session import cached
 from milepost.sources.scratch import ScratchTable
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun
+from milepost.streaming.clock import REPLAY_LATENESS
+from milepost.streaming.job import StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
 
 ON_TIME_SCHEMA = "first_time BIGINT, xway BIGINT, lane INT, n_reports BIGINT"
@@ -20,7 +21,7 @@ DISTINCT_SCHEMA = "hour_no BIGINT, xway BIGINT, first_time BIGINT, n_reports BIG
 
 # A tally is one report, or the reports of one expressway and hour that have been counted so far.
 _TALLY_SCHEMA = f"window_no BIGINT, seq BIGINT, {ON_TIME_SCHEMA}"
-_LAST = 2**63 - 1
+_FIRST, _LAST = -(2**63), 2**63 - 1
 
 
 def run_on_time_exit_stream(
@@ -30,7 +31,8 @@ def run_on_time_exit_stream(
 
     Reports for a closed hour are dropped, and its rows are never revised. Spark's watermark moves
     only between micro-batches, so what it drops depends on where the stream is cut. This job
-    decides report by report, from `seq`. Files must arrive in `seq` order.
+    decides report by report, from `seq`, so cuts change nothing if files arrive in that order.
+    `run_disorder_stream` lists the reports that it drops.
     """
     job = StreamJob(spark, run, output_path)
     closed_hours = job.output(output_path, ON_TIME_SCHEMA)
@@ -45,7 +47,8 @@ def run_on_time_exit_stream(
             ):
                 is_open = F.col("closed_at").isNull()
                 closed_hours.append(counts.where(~is_open), batch)
-                open_hour.save(counts.where(is_open), batch)
+                # What is carried comes before all of the next batch, whatever numbers that has.
+                open_hour.save(counts.where(is_open).withColumn("seq", F.lit(_FIRST)), batch)
 
     exits = job.read_reports(input_path).where(in_exit_lane())
     singles = exits.select(

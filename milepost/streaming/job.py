@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
+from time import monotonic
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from milepost.functions.predicates import is_complete
-from milepost.road import DAY
 from milepost.session import session_settings
 from milepost.sources.folders import Folder
 from milepost.sources.lines import LineFormat, load_lines
@@ -23,8 +24,9 @@ from milepost.streaming.settings import stream_settings
 
 Until = Literal["stopped", "caught_up", "end_of_input"]
 
-# A lateness under which a replayed archive loses nothing, in whatever order its files are read.
-REPLAY_LATENESS = 100 * 365 * DAY
+_LOG = logging.getLogger(__name__)
+# Spark remembers the progress of a hundred micro-batches, so this is often enough to miss none.
+_REPORT_SECONDS = 10
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -41,7 +43,7 @@ class StreamRun:
     * `stopped`: follow the input, polling every `trigger_seconds`, until interrupted.
     * `caught_up`: process what has arrived and return. Open windows wait for the next run.
     * `end_of_input`: process what has arrived and emit every open window. This is final: the
-      run can be repeated, but a windowed job takes no further reports.
+      run can be repeated, but a windowed job fails if it then finds new files.
     """
 
     checkpoint_path: str
@@ -68,6 +70,9 @@ class StreamJob:
         self._checkpoint = Folder(spark, run.checkpoint_path)
         self._marker_folder = self._checkpoint / "end-of-input"
         self._queries: list[tuple[str, DataFrame, BatchHandler]] = []
+        self._inputs: list[str] = []
+        self._has_windows = False
+        self._reported: dict[str, int] = {}
         # Batch numbers restart with a new checkpoint, so they must not meet an older output.
         if not self._marker_folder.exists():
             require_new(spark, *output_paths)
@@ -86,6 +91,7 @@ class StreamJob:
         """A stream that stays empty until the input has ended."""
         if self._run.until != "end_of_input" and not self._marker_folder.is_empty():
             raise ValueError("this checkpoint's input has ended, so all new reports would be late")
+        self._has_windows = True
         return self._spark.readStream.text(self._marker_folder.path)
 
     def clock(self, lateness_seconds: int) -> EventClock:
@@ -111,24 +117,53 @@ class StreamJob:
         self._queries.append((name, stream, handle))
 
     def execute(self) -> None:
-        """Run all queries as far as the run goes. If one fails, the others are stopped."""
-        if self._run.until == "end_of_input":
+        """Run all queries as far as the run goes. If one fails, the others are stopped.
+
+        Every micro-batch that drops late reports is logged as a warning.
+        """
+        if self._run.until == "end_of_input" and self._has_windows:
+            self._settle_input()
             # The marker must not overtake data. Without a rate limit both share one batch.
             if self._run.max_files_per_trigger is not None:
                 self._run_queries()
             self._marker_folder.add_file("end\n")
         self._run_queries()
 
+    def _settle_input(self) -> None:
+        """Record the files with which the input ends or, if it has ended, refuse any others."""
+        record = self._checkpoint / "final-files"
+        reader = self._spark.read.option("recursiveFileLookup", True)
+        present = set(reader.text(self._inputs).inputFiles())
+        if self._marker_folder.is_empty():
+            record.add_file("\n".join(present))
+        elif new := present - {row.value for row in reader.text(record.path).collect()}:
+            raise ValueError(f"this checkpoint's input has ended, but {min(new)} has arrived since")
+
     def _run_queries(self) -> None:
-        running: list[StreamingQuery] = []
+        started: list[StreamingQuery] = []
         try:
             for query in self._queries:
-                running.append(self._start(*query))
+                started.append(self._start(*query))
+            running, reported_at = started, monotonic()
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
+                if monotonic() - reported_at > _REPORT_SECONDS:
+                    self._report_drops(started)
+                    reported_at = monotonic()
         finally:
-            for query in running:
-                query.stop()
+            for query in started:
+                if query.isActive:
+                    query.stop()
+            self._report_drops(started)
+
+    def _report_drops(self, queries: Sequence[StreamingQuery]) -> None:
+        """Spark counts what it drops after merging rows by key, so its figure is a lower bound."""
+        for progress in (progress for query in queries for progress in query.recentProgress):
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > self._reported.get(progress.name, -1):
+                self._reported[progress.name] = progress.batchId
+                message = "%s, batch %d: dropped late reports for %d closed window(s)"
+                _LOG.warning(message, progress.name, progress.batchId, dropped)
 
     def _start(self, name: str, stream: DataFrame, handle: BatchHandler) -> StreamingQuery:
         # Spark turns adaptive execution off for a stateful stream. What `handle` does is batch
@@ -156,5 +191,6 @@ class StreamJob:
 
     def _watchable(self, path: str) -> str:
         """Spark watches folders and patterns, so a single file is named by a pattern."""
+        self._inputs.append(path)
         source = Folder(self._spark, path)
         return f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path

@@ -12,7 +12,8 @@ from milepost.sources.folders import Folder
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored import AppendTable, VersionedTable
 from milepost.sources.tables import table_path
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun, replay_in
+from milepost.streaming.clock import REPLAY_LATENESS
+from milepost.streaming.job import StreamJob, StreamRun, replay_in
 from milepost.streaming.replay import replay_archive
 
 POSITION_SCHEMA = (

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.aggregates import average_speed, report_count
+from milepost.functions.aggregates import report_count, whole_speed
+from milepost.functions.arithmetic import difference
 from milepost.functions.predicates import in_exit_lane
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun
+from milepost.streaming.clock import REPLAY_LATENESS
+from milepost.streaming.job import StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
 
 SESSION_SCHEMA = (
@@ -31,18 +33,40 @@ def run_session_stream(
     """
     job = StreamJob(spark, run, output_path)
     spells = job.clock(lateness_seconds).sessions(job.read_reports(input_path), max_gap, "vid")
-    sessions = spells.agg(
+    parts = spells.agg(
         F.min("time").alias("start_time"),
         F.max("time").alias("end_time"),
         report_count(),
-        average_speed(),
+        F.sum("speed").alias("speed_sum"),
         F.max("speed").alias("max_speed"),
         F.bool_or(in_exit_lane()).alias("used_exit"),
     )
-    job.on_batch("sessions", sessions, job.output(output_path, SESSION_SCHEMA).append)
+    sessions = job.output(output_path, SESSION_SCHEMA)
+
+    def write_sessions(closed: DataFrame, batch: int) -> None:
+        sessions.append(_join_parts(closed, max_gap), batch)
+
+    job.on_batch("sessions", parts, write_sessions)
     job.execute()
 
 
+def _join_parts(parts: DataFrame, max_gap: int) -> DataFrame:
+    """Whole sessions. All but those at extreme times are whole already."""
+    in_order = Window.partitionBy("vid").orderBy("start_time")
+    continues = difference("start_time", F.lag("end_time").over(in_order)) <= max_gap
+    return (
+        parts.withColumn("opens", ~continues.eqNullSafe(True))
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .groupBy("vid", "session")
+        .agg(
+            F.min("start_time").alias("start_time"),
+            *(F.max(name).alias(name) for name in ("end_time", "max_speed", "used_exit")),
+            F.sum("n_reports").alias("n_reports"),
+            whole_speed(F.sum("speed_sum"), F.sum("n_reports")),
+        )
+    )
+
+
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's unbroken spells on the road, from a replay of the archive."""
     return replay_archive(

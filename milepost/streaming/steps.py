@@ -10,10 +10,12 @@ from milepost.plans.core.exit_lanes import count_exits
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import table_path
+from milepost.streaming.clock import REPLAY_LATENESS
 from milepost.streaming.exits import ON_TIME_SCHEMA
-from milepost.streaming.job import StreamJob, StreamRun, Until, replay_in
+from milepost.streaming.job import StreamJob, StreamRun, Until
+from milepost.streaming.replay import replay_archive
 
-_WINNER_SCHEMA = "window_no BIGINT, xway BIGINT, vid BIGINT, avg_speed INT"
+WINNER_SCHEMA = "window_no BIGINT, xway BIGINT, vid BIGINT, avg_speed INT"
 
 
 def _count_exits_until(spark: SparkSession, data_dir: str, out: str, until: Until) -> AppendTable:
@@ -43,16 +45,28 @@ def stream_flushed_exit_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return released.union(flushed)
 
 
-def stream_hourly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fastest vehicles from two windows in a row, for when the averages are not wanted.
+def run_winner_stream(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    run: StreamRun,
+    *,
+    lateness_seconds: int = 0,
+) -> None:
+    """Append the standard segment's fastest vehicle for each expressway as its hour closes.
 
     Closed averages enter a second stateful window, keyed by expressway, in their own hour.
     """
-    out = scratch_path(spark, "chained")
-    job = StreamJob(spark, replay_in(out))
-    reports = job.read_reports(table_path(data_dir, "position_reports"))
-    averages = segment_averages(reports, STANDARD_SEGMENT, job.clock(0).tumbling)
-    winners = job.output(f"{out}/fastest", _WINNER_SCHEMA)
+    job = StreamJob(spark, run, output_path)
+    reports, clock = job.read_reports(input_path), job.clock(lateness_seconds)
+    averages = segment_averages(reports, STANDARD_SEGMENT, clock.tumbling)
+    winners = job.output(output_path, WINNER_SCHEMA)
     job.on_batch("fastest", fastest_per_expressway(averages, "window"), winners.append)
     job.execute()
-    return winners.read()
+
+
+def stream_hourly_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest vehicles from two windows in a row, for when the averages are not wanted."""
+    return replay_archive(
+        spark, data_dir, run_winner_stream, WINNER_SCHEMA, lateness_seconds=REPLAY_LATENESS
+    )

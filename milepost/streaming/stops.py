@@ -1,10 +1,10 @@
 """Detecting vehicles that stand still in a travel lane.
 
 A session window per vehicle and spot would say this directly, but a moving vehicle opens a new
-session with every report. Here one state row holds an id's distinct sightings in a stretch of one
-lane during a period. Even for a pooled id, that is no more than the vehicles that fit there send.
-When the period closes, only the few sightings that repeat a spot are released, and those of stays
-that are not over yet are handed to the next micro-batch.
+session with every report. Here one state row holds an id's distinct sightings, during a period, at
+a share of the positions in a stretch of one lane. When the period closes, only the few sightings
+that repeat a spot are released, and those of stays that are not over yet are handed to the next
+micro-batch.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_div
+from milepost.arguments import require_integer
+from milepost.functions.arithmetic import exact, floor_div
 from milepost.functions.predicates import in_travel_lane
 from milepost.plans.safety.stops import SPOT, STOP_MAX_GAP, STOP_MIN_TIMES
 from milepost.road import FEET_PER_MILE, MINUTE
 from milepost.session import cached
-from milepost.streaming.clock import EventClock
-from milepost.streaming.job import REPLAY_LATENESS, StreamJob, StreamRun
+from milepost.streaming.clock import REPLAY_LATENESS, EventClock
+from milepost.streaming.job import StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
 
 _STAY = "vid BIGINT, xway BIGINT, dir INT, lane INT, pos INT"
@@ -35,11 +36,16 @@ def run_stop_stream(
     run: StreamRun,
     *,
     lateness_seconds: int = 0,
+    shares: int = 4,
 ) -> None:
     """Append a row for each stop once it is over.
 
     Its `alert_time` is when it had lasted long enough to count. Copies of a report make no stop.
+
+    The positions of a stretch are hashed into `shares`. More of them keep the state rows of a busy
+    pooled id small, at the price of more rows for all others. It must not change between runs.
     """
+    require_integer("shares", shares, minimum=1)
     job = StreamJob(spark, run, output_path)
     stops = job.output(output_path, STOP_SCHEMA)
     standing = job.state("standing", f"{_STAY}, time BIGINT, is_last BOOLEAN")
@@ -50,11 +56,12 @@ def run_stop_stream(
             standing.save(sightings.where(~F.col("is_over")), batch)
 
     traffic = job.read_reports(input_path).where(in_travel_lane())
-    job.on_batch("stops", _repeated_sightings(traffic, job.clock(lateness_seconds)), write_stops)
+    repeated = _repeated_sightings(traffic, job.clock(lateness_seconds), shares)
+    job.on_batch("stops", repeated, write_stops)
     job.execute()
 
 
-def _repeated_sightings(traffic: DataFrame, clock: EventClock) -> DataFrame:
+def _repeated_sightings(traffic: DataFrame, clock: EventClock, shares: int) -> DataFrame:
     """The distinct sightings that have another at their spot in reach, and which end a stay.
 
     Each window extends a gap beyond its period on either side, so it can judge all its own.
@@ -65,8 +72,8 @@ def _repeated_sightings(traffic: DataFrame, clock: EventClock) -> DataFrame:
     radix = 2 * length
     packed = F.col("pos").cast("long") * radix + F.col("elapsed")
     lane = ("vid", "xway", "dir", "lane")
-    on_stretch = traffic.withColumn("stretch", floor_div("pos", _STRETCH))
-    windows = clock.sliding(on_stretch, length, _PERIOD, *lane, "stretch")
+    parts = {"stretch": floor_div("pos", _STRETCH), "share": F.pmod(F.hash("pos"), F.lit(shares))}
+    windows = clock.sliding(traffic.withColumns(parts), length, _PERIOD, *lane, *parts)
     seen = windows.agg(F.sort_array(F.collect_set(packed)).alias("seen"))
 
     def repeats(offset: int) -> Column:
@@ -81,7 +88,7 @@ def _repeated_sightings(traffic: DataFrame, clock: EventClock) -> DataFrame:
         .select(
             *lane,
             floor_div("packed", radix).alias("pos"),
-            (F.col("window_start") + elapsed).alias("time"),
+            (exact("window_no") * _PERIOD + elapsed).cast("long").alias("time"),
             (~repeats(1)).alias("is_last"),
         )
     )

@@ -51,11 +51,12 @@ def test_an_hour_closes_with_the_first_exit_of_the_next(feed, count_exits):
     assert count_exits("caught_up") == ["100,0,4,2"]
 
 
-def test_disorder_counts_while_the_hour_is_open_and_not_afterwards(feed, count_exits):
+def test_disorder_counts_while_the_hour_is_open_and_not_afterwards(feed, count_exits, caplog):
     deliver_exits(feed, 100, 50, 3700)
     assert count_exits("caught_up", files_per_batch=1) == ["50,0,4,2"]
     deliver_exits(feed, 200)
     assert count_exits("end_of_input") == ["3700,0,4,1", "50,0,4,2"]
+    assert caplog.text.count("dropped late reports for 1 closed window") == 1
 
 
 def test_allowed_lateness_keeps_an_hour_open(feed, count_exits):
@@ -73,10 +74,19 @@ def test_the_end_of_input_emits_each_window_once_however_often_it_is_declared(fe
         count_exits("caught_up")
 
 
-def test_windows_are_exact_for_every_64_bit_time(feed, count_exits):
+def test_new_input_after_the_end_is_refused(feed, count_exits):
+    deliver_exits(feed, 100)
+    count_exits("end_of_input")
+    deliver_exits(feed, 7200)
+    with pytest.raises(ValueError, match="0001.csv has arrived since"):
+        count_exits("end_of_input")
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_windows_are_exact_for_every_64_bit_time(feed, count_exits, files_per_batch):
     times = [-(2**63), -4 * 10**12, -3601, -1, 0, 3600 * 2**50 - 1, 3600 * 2**50, 2**63 - 1]
     deliver_exits(feed, *times)
-    assert count_exits("end_of_input") == sorted(f"{time},0,4,1" for time in times)
+    assert count_exits("end_of_input", files_per_batch) == sorted(f"{time},0,4,1" for time in times)
 
 
 def test_a_following_stream_picks_up_new_files_until_stopped(spark, tmp_path, feed, count_exits):
