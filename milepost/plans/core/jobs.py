@@ -2,7 +2,7 @@
 
 Every job validates all eight fields of every line. It is strict by default and fails on the
 first invalid line. Given a `quarantine_path` it is lenient, and writes such lines there instead.
-No job overwrites existing output.
+No job overwrites existing output, and all outputs of a job appear together.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from milepost.sources.lines import (
     valid_reports,
 )
 from milepost.sources.scratch import scratch_path
-from milepost.sources.sinks import read_csv, require_new, write_csv, write_table
+from milepost.sources.sinks import new_outputs, read_csv, write_csv, write_table
 from milepost.sources.tables import table_path
 
 
@@ -48,9 +48,11 @@ def run_exit_lane_job(
     line_format: LineFormat = "text",
 ) -> None:
     """Write `first_time,xway,lane,n_reports` per expressway and hour."""
-    require_new(spark, output_path, quarantine_path)
-    with _reports(spark, input_path, line_format, in_exit_lane(), quarantine_path) as reports:
-        write_csv(count_exits(reports), output_path)
+    with (
+        new_outputs(spark, output_path, quarantine_path) as (output, quarantine),
+        _reports(spark, input_path, line_format, in_exit_lane(), quarantine) as reports,
+    ):
+        write_csv(count_exits(reports), output)
 
 
 def run_radar_job(
@@ -63,9 +65,11 @@ def run_radar_job(
     line_format: LineFormat = "text",
 ) -> None:
     """Write `first_time,xway,n_reports,[vid - vid - ...]` per expressway and radar window."""
-    require_new(spark, output_path, quarantine_path)
-    with _reports(spark, input_path, line_format, radar.catches(), quarantine_path) as reports:
-        write_csv(list_speeders(reports, radar), output_path)
+    with (
+        new_outputs(spark, output_path, quarantine_path) as (output, quarantine),
+        _reports(spark, input_path, line_format, radar.catches(), quarantine) as reports,
+    ):
+        write_csv(list_speeders(reports, radar), output)
 
 
 def run_average_speed_job(
@@ -84,9 +88,11 @@ def run_average_speed_job(
     hour. The averages are computed once for both outputs.
     """
     require_integer("segment", segment)
-    require_new(spark, averages_path, fastest_path, quarantine_path)
-    with _reports(spark, input_path, line_format, in_segment(segment), quarantine_path) as reports:
-        write_averages(segment_averages(reports, segment), averages_path, fastest_path)
+    with (
+        new_outputs(spark, averages_path, fastest_path, quarantine_path) as (*outputs, quarantine),
+        _reports(spark, input_path, line_format, in_segment(segment), quarantine) as reports,
+    ):
+        write_averages(segment_averages(reports, segment), *outputs)
 
 
 def write_averages(averages: DataFrame, averages_path: str, fastest_path: str | None) -> None:

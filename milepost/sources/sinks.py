@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from milepost.sources.folders import Folder
@@ -20,13 +23,28 @@ def require_new(spark: SparkSession, *paths: str | None) -> None:
             raise FileExistsError(f"{folder.path} already exists")
 
 
+@contextmanager
+def new_outputs(spark: SparkSession, *paths: str | None) -> Iterator[list[str | None]]:
+    """Hidden paths to write to in place of the given ones. All are published as the block ends.
+
+    If the block or the publishing fails, no output remains to block the next run.
+    """
+    require_new(spark, *paths)
+    with ExitStack() as cleanup:
+        targets = {path: Folder(spark, path) for path in paths if path is not None}
+        drafts = {path: cleanup.enter_context(target.draft()) for path, target in targets.items()}
+        yield [None if path is None else drafts[path].path for path in paths]
+        with ExitStack() as withdrawal:
+            for path, draft in drafts.items():
+                draft.move_to(targets[path])
+                withdrawal.callback(targets[path].discard)
+            withdrawal.pop_all()
+
+
 def save_new(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     """Run a configured writer. A failed run leaves nothing that would block the next one."""
-    require_new(spark, path)
-    target = Folder(spark, path)
-    with target.draft() as draft:
-        writer.save(draft.path)
-        draft.move_to(target)
+    with new_outputs(spark, path) as (draft,):
+        writer.save(draft)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

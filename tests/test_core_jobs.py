@@ -10,6 +10,7 @@ from milepost.plans.core.radar import STANDARD_RADAR, Radar
 from milepost.session import session_settings
 from tests import worked_example
 from tests.awkward import BAD_LINES
+from tests.faults import crash_before_publishing
 from tests.files import deliver_lines, written_lines
 
 
@@ -122,3 +123,17 @@ def test_bad_radar_settings_are_rejected(values):
 def test_a_missing_segment_is_rejected_before_reading(spark, tmp_path, out):
     with pytest.raises(ValueError, match="segment"):
         run_average_speed_job(spark, f"{tmp_path}/absent", str(out), None)
+
+
+@pytest.mark.parametrize("failing", ["averages", "fastest", "bad"])
+def test_a_crash_before_any_output_leaves_none_and_a_rerun_succeeds(spark, tmp_path, failing):
+    feed = str(deliver_lines(tmp_path / "feed", worked_example.LINES))
+    out = tmp_path / "out"
+    paths = {"fastest_path": f"{out}/fastest", "quarantine_path": f"{out}/bad"}
+    with crash_before_publishing(f"/{failing}$"):
+        run_average_speed_job(spark, feed, f"{out}/averages", 10, **paths)
+    assert list(out.iterdir()) == []
+    run_average_speed_job(spark, feed, f"{out}/averages", 10, **paths)
+    assert written_lines(out / "fastest") == worked_example.FASTEST
+    with pytest.raises(FileExistsError):
+        run_average_speed_job(spark, feed, f"{out}/averages", 10, **paths)
