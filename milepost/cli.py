@@ -71,10 +71,10 @@ def _add_feed_options(parser: ArgumentParser, windowed: bool = True) -> Argument
     parser.add_argument("--line-format", choices=get_args(LineFormat), default="text")
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--checkpoint", help="run as a stream that keeps its progress here")
-    stream.add_argument("--until", choices=get_args(Until), default="stopped")
+    stream.add_argument("--until", choices=get_args(Until), help="default: stopped")
     stream.add_argument("--max-files-per-trigger", type=int)
     if windowed:
-        stream.add_argument("--lateness-seconds", type=int, default=0)
+        stream.add_argument("--lateness-seconds", type=int, help="default: 0")
     return parser
 
 
@@ -119,13 +119,16 @@ def _list(_args: Namespace) -> None:
 def _run_feed_job(args: Namespace, batch: Callable, stream: Callable, **settings: object) -> None:
     settings |= {"quarantine_path": args.quarantine, "line_format": args.line_format}
     if args.checkpoint is None:
+        for option in ("until", "max_files_per_trigger", "lateness_seconds"):
+            if getattr(args, option, None) is not None:
+                raise ValueError(f"--{option.replace('_', '-')} needs --checkpoint")
         batch(_session(), args.input, args.output, **settings)
         return
     if args.quarantine is None:
         raise ValueError("a stream needs --quarantine, or one bad line would block it for good")
     if "lateness_seconds" in args:
-        settings["lateness_seconds"] = args.lateness_seconds
-    run = StreamRun(args.checkpoint, args.until, args.max_files_per_trigger)
+        settings["lateness_seconds"] = args.lateness_seconds or 0
+    run = StreamRun(args.checkpoint, args.until or "stopped", args.max_files_per_trigger)
     stream(_session(), args.input, args.output, run=run, **settings)
 
 

@@ -42,7 +42,15 @@ def test_ingest(spark, run, tmp_path, mode):
 
 
 @pytest.mark.parametrize(
-    "command", [RADAR, f"{RADAR} --window-seconds 0", "exit-lanes --checkpoint {}/checkpoint"]
+    "command",
+    [
+        RADAR,
+        f"{RADAR} --window-seconds 0",
+        "exit-lanes --checkpoint {}/checkpoint",
+        "exit-lanes --lateness-seconds 0",
+        "exit-lanes --until caught_up",
+        "exit-lanes --max-files-per-trigger 1",
+    ],
 )
 def test_missing_or_bad_arguments_are_usage_errors(run, tmp_path, command):
     with pytest.raises(SystemExit, match="2"):
