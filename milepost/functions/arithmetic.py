@@ -46,5 +46,8 @@ def hour_no(time: Operand = "time") -> Column:
 
 
 def window_start(seconds: Operand, time: Operand = "time") -> Column:
-    """The start of the tumbling window, aligned to time 0, that holds a time."""
-    return (as_column(time) - F.pmod(as_column(time), as_column(seconds))).alias("window_start")
+    """The start of the tumbling window, aligned to time 0, that holds a time.
+
+    It is null for the one window that starts before the lowest 64-bit number.
+    """
+    return difference(time, F.pmod(as_column(time), as_column(seconds))).alias("window_start")
