@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import hour_no
-from milepost.functions.line_format import field_value
 from milepost.road import REPORT_FIELDS
 from milepost.sources.feed_table import FeedTable
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
@@ -15,7 +14,10 @@ from milepost.sources.sinks import write_table
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import REPORT_COLUMNS, read_table, table_path
 
-MERGED_SCHEMA = f"origin STRING, seq BIGINT, {REPORT_COLUMNS}"
+MERGED_SCHEMA = f"origin STRING, seq BIGINT, {REPORT_COLUMNS}, hour_no BIGINT"
+
+# Hours are told apart modulo some seven years, which bounds their list however garbled times are.
+_HOUR_SLOTS = 2**16
 
 
 def compact(archive: DataFrame) -> DataFrame:
@@ -44,24 +46,28 @@ def run_merge(
 ) -> DataFrame:
     """Add to a copy of the archive the lines whose reports it lacks. Return the merged table.
 
-    The first run makes the copy. Lines are compared by value with all that the table holds by
-    then, so merging them again, also after a failure, adds nothing.
+    The first run makes the copy, divided by hour. Lines are compared by value with what the table
+    holds by then, so merging them again, also after a failure, adds nothing. A line can only match
+    a report of its own hour, so no other hours are opened.
     """
     spark = archive.sparkSession
-    merged = AppendTable(spark, merged_path, MERGED_SCHEMA)
+    merged = AppendTable(spark, merged_path, MERGED_SCHEMA, partition_by=["hour_no"])
+
+    def add(reports: DataFrame, origin: str) -> None:
+        labelled = reports.select("*", hour_no(), F.lit(origin).alias("origin"))
+        merged.append(labelled.hint("rebalance", "hour_no"))
+
     if not merged.numbers():
-        merged.append(archive.dropDuplicates(["seq"]).withColumn("origin", F.lit("archive")))
+        add(archive.dropDuplicates(["seq"]), "archive")
 
     lines = read_lines(spark, lines_path, line_format)
-    # A day's lines can only match that day's reports, so the rest of the table is not shuffled.
-    with ScratchTable(lines.select(hour_no(field_value("time"))).distinct(), "hours") as hours:
-        held = merged.read().withColumn("hour_no", hour_no()).join(hours, "hour_no", "left_semi")
-        missing = _not_yet_held(valid_reports(lines), held)
-        merged.append(missing.withColumn("origin", F.lit("lines")))
-
-    quarantine = FeedTable(spark, quarantine_path, LINE_SCHEMA)
-    quarantine.append(invalid_lines(quarantine.unseen(lines, line_format)))
-    return merged.read()
+    with ScratchTable(valid_reports(lines).drop("source_file"), "offered") as offered:
+        slots = offered.select(hour_no() % _HOUR_SLOTS).distinct().collect()
+        held = merged.read().where((F.col("hour_no") % _HOUR_SLOTS).isin([n for (n,) in slots]))
+        add(_not_yet_held(offered, held), "lines")
+
+    FeedTable(spark, quarantine_path, LINE_SCHEMA).append_unseen(invalid_lines(lines), line_format)
+    return merged.read().drop("hour_no")
 
 
 def _not_yet_held(offered: DataFrame, held: DataFrame) -> DataFrame:

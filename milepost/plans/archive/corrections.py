@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import json
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.arguments import require_integer
 from milepost.functions.aggregates import first_time, report_count
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.predicates import in_exit_lane, is_complete
+from milepost.operators.search import count_leading
 from milepost.road import REPORT_FIELDS
 from milepost.session import cached
 from milepost.sources.scratch import materialize, scratch_path
-from milepost.sources.stored import VersionedTable
+from milepost.sources.stored import DividedTable, VersionedTable
 from milepost.sources.tables import SCHEMAS, read_table
 
 # A corrected row remembers the decision that shaped it, and a deleted one stays as a tombstone.
 # An older decision that turns up in a later run can then be recognised and ignored.
 AUDITED_SCHEMA = (
-    f"{SCHEMAS['position_reports']}, correction_id BIGINT, issued BIGINT, deleted BOOLEAN"
+    f"{SCHEMAS['position_reports']}, correction_id BIGINT, issued BIGINT, deleted BOOLEAN, "
+    "range_no INT"
 )
 PUBLISHED_SCHEMA = "hour_no BIGINT, xway BIGINT, first_time BIGINT, n_reports BIGINT"
 
 _DECISION = ("issued", "correction_id", "deleted", *REPORT_FIELDS)
 _COUNT_KEYS = ["hour_no", "xway"]
+# Beyond this many, ranges grow longer instead.
+_MAX_RANGES = 2**16
 
 
 def unaudited(archive: DataFrame) -> DataFrame:
@@ -52,11 +60,11 @@ def _latest_decisions(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _has_news(audited: DataFrame, corrections: DataFrame) -> bool:
-    """Whether any decision is later than the one held. This reads three columns of the table."""
+def _news(audited: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The `seq` of each decision later than the one held. This reads three columns of the table."""
     compared = _latest_decisions(corrections).join(audited, "seq", "left")
     offered = F.struct("offered.issued", "offered.correction_id")
-    return not compared.where(offered > F.struct("issued", "correction_id")).isEmpty()
+    return compared.where(offered > F.struct("issued", "correction_id")).select("seq")
 
 
 def in_force(audited: DataFrame) -> DataFrame:
@@ -64,19 +72,55 @@ def in_force(audited: DataFrame) -> DataFrame:
     return audited.where(~F.col("deleted")).drop("issued", "deleted")
 
 
-def run_corrections(archive: DataFrame, corrections: DataFrame, audited_path: str) -> DataFrame:
-    """Publish a corrected version of the archive's copy and return its reports.
+def run_corrections(
+    archive: DataFrame,
+    corrections: DataFrame,
+    audited_path: str,
+    *,
+    rows_per_range: int = 10_000_000,
+) -> DataFrame:
+    """Apply corrections to the archive's copy and return its reports.
 
-    The first run makes the copy, in the same pass, and a run that brings nothing new writes
-    nothing. The result depends only on which corrections were ever given, not on their order,
+    The first run makes the copy, in the same pass, and divides it into ranges of `seq`. A later
+    run opens only the ranges that its corrections name, and rewrites only those with a new
+    decision. The result depends only on which corrections were ever given, not on their order,
     their repetition or how they were spread over runs.
     """
-    table = VersionedTable(archive.sparkSession, audited_path, AUDITED_SCHEMA)
-    if not table.numbers():
-        table.publish(with_corrections(unaudited(archive), corrections))
-    elif _has_news(table.read(), corrections):
-        table.publish(with_corrections(table.read(), corrections))
-    return in_force(table.read())
+    require_integer("rows_per_range", rows_per_range, minimum=1)
+    table = DividedTable(archive.sparkSession, audited_path, AUDITED_SCHEMA, "range_no")
+    cuts = _range_cuts(archive, (table.folder / "_cuts").path, rows_per_range)
+
+    def with_range(rows: DataFrame) -> DataFrame:
+        listed = rows.withColumn("cuts", F.from_json(F.lit(json.dumps(cuts)), "ARRAY<BIGINT>"))
+        found = count_leading(listed, "cuts", lambda cut: cut < F.col("seq"), len(cuts), "range_no")
+        return found.drop("cuts")
+
+    def ranges_of(rows: DataFrame) -> list[int]:
+        return [number for (number,) in with_range(rows).select("range_no").distinct().collect()]
+
+    def publish(audited: DataFrame, decisions: DataFrame, version: int) -> None:
+        corrected = with_range(with_corrections(audited, decisions))
+        table.publish(corrected.hint("rebalance", "range_no") if cuts else corrected, version)
+
+    if table.last_version is None:
+        publish(unaudited(archive), corrections, 0)
+    elif changed := ranges_of(_news(table.read(ranges_of(corrections)), corrections)):
+        relevant = with_range(corrections).where(F.col("range_no").isin(changed))
+        publish(table.read(changed), relevant, table.last_version + 1)
+    return in_force(table.read()).drop("range_no")
+
+
+def _range_cuts(archive: DataFrame, path: str, rows_per_range: int) -> list[int]:
+    """The last `seq` of each range but the last. The first run settles them, from quantiles."""
+    stored = VersionedTable(archive.sparkSession, path, "cut BIGINT")
+    if not stored.numbers():
+        n_ranges = min(math.ceil(archive.count() / rows_per_range), _MAX_RANGES)
+        cuts = stored.read()
+        if shares := [number / n_ranges for number in range(1, n_ranges)]:
+            quantiles = F.percentile_approx("seq", shares, accuracy=10 * n_ranges).alias("cuts")
+            cuts = archive.agg(quantiles).select(F.explode("cuts").alias("cut"))
+        stored.publish(cuts)
+    return sorted(cut for (cut,) in stored.read().collect())
 
 
 def run_restatement(archive: DataFrame, corrections: DataFrame, published_path: str) -> DataFrame:

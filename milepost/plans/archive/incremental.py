@@ -9,7 +9,7 @@ from milepost.functions.aggregates import whole_speed
 from milepost.functions.arithmetic import floor_div, hour_no
 from milepost.road import HOUR
 from milepost.sources.scratch import ScratchTable, scratch_path
-from milepost.sources.stored import HourlyTable
+from milepost.sources.stored import AppendTable, DividedTable
 from milepost.sources.tables import read_complete_reports
 
 # `speed_sum` and `first_report` let a later load revise a row without the earlier reports.
@@ -17,6 +17,9 @@ STORED_SCHEMA = (
     "hour_no BIGINT, seg INT, vid BIGINT, n_reports BIGINT, avg_speed INT, last_load BIGINT, "
     "speed_sum BIGINT, first_report STRUCT<time: BIGINT, seq: BIGINT, xway: BIGINT>"
 )
+_WAITING_SCHEMA = (
+    "seq BIGINT, time BIGINT, vid BIGINT, speed INT, xway BIGINT, seg INT, received BIGINT"
+)
 
 
 def run_average_loads(
@@ -24,31 +27,68 @@ def run_average_loads(
 ) -> DataFrame:
     """Upsert the loads that the stored averages lack, in rising order, and return the table.
 
-    A load is the reports received in one hour. It becomes the table version of the same number
-    and rewrites only the hours that it touches, late reports included. Finished loads are never
-    read again, so a run resumes with the first unfinished one. While the feed is live, set
-    `through_load` to the last hour that has been received in full.
+    A load is the reports received in one hour, and is finished once a later one has begun. It
+    then becomes the table version of the same number and rewrites only the hours that it touches,
+    late reports included. Finished loads are never read again.
+
+    The newest load stays open: its reports are set aside and count for readers, and later runs
+    may add to them or repeat them. `through_load` ignores later loads and finishes all others.
     """
-    table = HourlyTable(reports.sparkSession, averages_path, STORED_SCHEMA)
-    if table.numbers():
-        reports = reports.where(F.col("received") >= table.next_number() * HOUR)
+    spark = reports.sparkSession
+    table = DividedTable(spark, averages_path, STORED_SCHEMA, "hour_no")
+    waiting = _waiting_reports(table)
+    reports = reports.select(*waiting.columns)
+    if table.last_version is not None:
+        reports = reports.where(F.col("received") >= (table.last_version + 1) * HOUR)
+    reports = reports.union(waiting.join(reports, "seq", "left_anti"))
     if through_load is not None:
         reports = reports.where(F.col("received") < (through_load + 1) * HOUR)
 
     # One pass sums up all pending loads, so catching up does not scan the input once per load.
     with ScratchTable(_load_totals(reports), "loads", partition_by="load") as totals:
-        pending = totals.groupBy("load").agg(F.collect_set("hour_no")).collect()
-        for load, hours in sorted(pending):
-            arrived = totals.where(F.col("load") == load).drop("load")
-            held = table.read(hours=hours).select(*arrived.columns)
-            revised = _combine(arrived.union(held))
-            table.publish(revised.select("*", whole_speed("speed_sum", "n_reports")), load)
-
-    return table.read().select(
+        still_open = totals.agg(F.max("load")).first()[0] if through_load is None else None
+        pending = totals.groupBy("load").agg(F.collect_set("hour_no")).orderBy("load")
+        for load, hours in pending.toLocalIterator():
+            if load == still_open:
+                newest = reports.where(F.col("received") >= load * HOUR)
+                _set_aside(table, load).append(newest.exceptAll(waiting))
+            else:
+                arrived = totals.where(F.col("load") == load).drop("load")
+                table.publish(_revised(table.read(hours), arrived), load)
+    return _current(table)
+
+
+def read_averages(spark: SparkSession, averages_path: str) -> DataFrame:
+    """The table as the last run of `run_average_loads` left it."""
+    return _current(DividedTable(spark, averages_path, STORED_SCHEMA, "hour_no"))
+
+
+def _current(table: DividedTable) -> DataFrame:
+    """The finished loads, with the open one merged into the hours that it touches."""
+    waiting = _waiting_reports(table)
+    hours = waiting.select(hour_no()).distinct()
+    touched, untouched = (table.read().join(hours, "hour_no", how) for how in ("semi", "anti"))
+    return untouched.unionByName(_revised(touched, _load_totals(waiting).drop("load"))).select(
         "hour_no", "seg", "vid", "first_report.xway", "n_reports", "avg_speed", "last_load"
     )
 
 
+def _set_aside(table: DividedTable, load: int) -> AppendTable:
+    return AppendTable(table.spark, (table.folder / f"_open/load={load}").path, _WAITING_SCHEMA)
+
+
+def _waiting_reports(table: DividedTable) -> DataFrame:
+    """The reports that earlier runs have set aside for a load that is not finished yet."""
+    load = max((table.folder / "_open").numbered("load"), default=0)
+    is_open = table.last_version is None or load > table.last_version
+    return _set_aside(table, load).read().where(F.lit(is_open))
+
+
+def _revised(held: DataFrame, arrived: DataFrame) -> DataFrame:
+    combined = _combine(arrived.union(held.select(*arrived.columns)))
+    return combined.select("*", whole_speed("speed_sum", "n_reports"))
+
+
 def _load_totals(reports: DataFrame) -> DataFrame:
     load = floor_div("received", HOUR)
     singles = reports.withColumns(

@@ -49,9 +49,9 @@ def run_ingest(
     """
     lines = read_lines(spark, input_path, line_format)
     reports = typed_table(spark, reports_path)
-    reports.append(typed_rows(reports.unseen(lines, line_format)))
+    reports.append_unseen(typed_rows(lines), line_format)
     quarantine = FeedTable(spark, quarantine_path, LINE_SCHEMA)
-    quarantine.append(invalid_lines(quarantine.unseen(lines, line_format)))
+    quarantine.append_unseen(invalid_lines(lines), line_format)
     return reports.read()
 
 
@@ -67,14 +67,17 @@ def run_strict_load(
 
     The manifest has a row for every file ever offered, with the number of its first bad line
     and how many of its rows the table holds. A rerun loads no file twice, and picks up a rejected
-    file that has since been repaired.
+    file that has since been repaired. Loaded rows are never withdrawn, so a loaded file that has
+    gained an invalid line raises `ValueError` before anything is written.
     """
     lines = read_lines(spark, input_path, line_format)
     reports = typed_table(spark, reports_path)
     manifest = VersionedTable(spark, manifest_path, MANIFEST_SCHEMA)
     with ScratchTable(_check_files(lines), "file-checks") as checks:
+        if spoiled := checks.where("NOT accepted").join(reports.files(), "source_file").first():
+            raise ValueError(f"{spoiled.source_file} has gained an invalid line since it was loaded")
         accepted = lines.join(checks.where("accepted"), "source_file", "left_semi")
-        reports.append(typed_rows(reports.unseen(accepted, line_format)))
+        reports.append_unseen(typed_rows(accepted), line_format)
         offered = (
             checks.join(_first_bad_lines(lines, checks), "source_file", "left")
             .join(reports.files(), "source_file", "left")

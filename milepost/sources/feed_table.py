@@ -5,39 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.arithmetic import exact
+from milepost.operators.slices import with_row_number
 from milepost.sources.lines import LineFormat
+from milepost.sources.scratch import materialize
 from milepost.sources.stored import AppendTable
 
-_LEDGER_SCHEMA = "source_file STRING, last_seq BIGINT, n_loaded BIGINT"
+_SUMS = ("n_loaded", "value_checksum", "seq_checksum")
+_LEDGER_SCHEMA = (
+    "source_file STRING, last_seq BIGINT, n_loaded BIGINT, value_checksum DECIMAL(38), "
+    "seq_checksum DECIMAL(38)"
+)
 
 
 class FeedTable(AppendTable):
-    """An append-only table of rows from the text feed that knows which files it holds."""
+    """An append-only table of rows from the text feed that knows what it holds of each file."""
 
     def files(self) -> DataFrame:
-        """`last_seq` and `n_loaded` per source file.
+        """`last_seq`, `n_loaded` and checksums per source file.
 
         Each batch is summed up once, into a hidden ledger, so a run never scans the whole table.
         """
-        ledger = AppendTable(self.spark, (self.folder / "_files").path, _LEDGER_SCHEMA)
+        ledger = AppendTable(self.spark, (self.folder / "_ledger").path, _LEDGER_SCHEMA)
         for batch in sorted(set(self.numbers()) - set(ledger.numbers())):
-            by_file = self.read_parts([batch]).groupBy("source_file")
-            held = by_file.agg(F.max("seq").alias("last_seq"), F.count("*").alias("n_loaded"))
-            ledger.append(held, batch)
+            ledger.append(self._summary(self.read_parts([batch])), batch)
         return (
             ledger.read_parts(ledger.numbers())
             .groupBy("source_file")
-            .agg(F.max("last_seq").alias("last_seq"), F.sum("n_loaded").alias("n_loaded"))
+            .agg(F.max("last_seq").alias("last_seq"), *(F.sum(name).alias(name) for name in _SUMS))
         )
 
-    def unseen(self, lines: DataFrame, line_format: LineFormat) -> DataFrame:
-        """The lines that earlier runs have not covered.
+    def append_unseen(self, rows: DataFrame, line_format: LineFormat) -> None:
+        """Append those of the rows that the table lacks.
 
-        A text file is final once delivered. In a table of lines, a file may still grow.
+        The ledger settles the files that are new or unchanged. Only if one has changed are rows
+        compared: parts of a table of lines may come in any order, and a text file may grow. A text
+        file whose loaded lines have changed raises `ValueError`, and nothing is appended.
         """
-        if not self.numbers():
-            return lines
-        is_new = F.col("last_seq").isNull()
-        if line_format == "parquet":
-            is_new |= F.col("seq") > F.col("last_seq")
-        return lines.join(self.files(), "source_file", "left").where(is_new).select(*lines.columns)
+        if self.numbers():
+            held = self.files().select("source_file", F.struct("last_seq", *_SUMS).alias("held"))
+            files = materialize(self._summary(rows).join(held, "source_file"), "files")
+            changed = files.where(" OR ".join(f"{name} != held.{name}" for name in _SUMS))
+            offered, rows = rows, rows.join(files, "source_file", "left_anti")
+            if not changed.isEmpty():
+                compared = offered.join(changed.select("source_file", "held"), "source_file")
+                lacking = self._added_lines if line_format == "text" else self._unknown_numbers
+                rows = rows.unionByName(lacking(compared).select(*rows.columns))
+        self.append(rows)
+
+    def _unknown_numbers(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.read(), ["source_file", "seq"], "left_anti")
+
+    def _added_lines(self, rows: DataFrame) -> DataFrame:
+        """The rows after those held. Text is numbered anew by every run, so position decides."""
+        rows = with_row_number(materialize(rows, "grown"), ["source_file"], ["seq"], "position")
+        beyond = F.col("position") - F.col("held.n_loaded")
+        before = self._summary(rows.where(beyond <= 0), "held")
+        if altered := before.where("value_checksum != held.value_checksum").first():
+            raise ValueError(f"lines of {altered.source_file} have changed since they were loaded")
+        return rows.where(beyond > 0).withColumn("seq", F.col("held.last_seq") + beyond)
+
+    def _summary(self, rows: DataFrame, *further_keys: str) -> DataFrame:
+        values = [name for name in self.schema.names if name not in ("seq", "source_file")]
+        return rows.groupBy("source_file", *further_keys).agg(
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("n_loaded"),
+            F.sum(exact(F.xxhash64(*values))).alias("value_checksum"),
+            F.sum(exact(F.xxhash64("seq"))).alias("seq_checksum"),
+        )

@@ -136,25 +136,34 @@ class StateTable:
             self._saved_here.popleft().discard()
 
 
-class HourlyTable(VersionedTable):
-    """A table divided by `hour_no`, where a version replaces only the hours that it holds."""
+class DividedTable(_NumberedParts):
+    """A table divided by an integer column, where a version replaces only the divisions it holds.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        super().__init__(spark, path, schema, partition_by=["hour_no"])
-        self._hours_of_version: dict[int, list[int]] = {}
-
-    def read(self, before: int | None = None, *, hours: Iterable[int] | None = None) -> DataFrame:
-        """The newest rows of the given hours, by default of all. Other hours are not opened."""
-        newest = {
-            hour: version
-            for version in self.numbers()
-            if before is None or version < before
-            for hour in self._hours(version)
-        }
-        wanted = newest.keys() if hours is None else newest.keys() & set(hours)
-        return self._read([self.part(newest[hour]) / f"hour_no={hour}" for hour in wanted])
-
-    def _hours(self, version: int) -> list[int]:
-        if version not in self._hours_of_version:
-            self._hours_of_version[version] = self.part(version).numbered("hour_no")
-        return self._hours_of_version[version]
+    The stored versions are listed once, when the table is opened.
+    """
+
+    label = "version"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, divided_by: str) -> None:
+        super().__init__(spark, path, schema, partition_by=[divided_by])
+        self._divided_by = divided_by
+        self._newest: dict[int, int] = {}
+        self.last_version: int | None = None
+        for version in self.numbers():
+            self._take_in(version)
+
+    def publish(self, rows: DataFrame, version: int) -> None:
+        """Replace the divisions in which the rows lie. Versions must rise."""
+        with self.part(version).draft() as draft:
+            self._write(rows, draft)
+            draft.move_to(self.part(version))
+        self._take_in(version)
+
+    def read(self, divisions: Iterable[int] | None = None) -> DataFrame:
+        """The newest rows of the given divisions, by default of all. Others are not opened."""
+        wanted = self._newest.keys() if divisions is None else self._newest.keys() & set(divisions)
+        return self._read([self.part(self._newest[n]) / f"{self._divided_by}={n}" for n in wanted])
+
+    def _take_in(self, version: int) -> None:
+        self._newest |= dict.fromkeys(self.part(version).numbered(self._divided_by), version)
+        self.last_version = version

@@ -11,11 +11,12 @@ from milepost.plans.archive.export import export_lines
 from milepost.plans.archive.ingest import run_ingest, run_strict_load, typed_table
 from milepost.plans.archive.rejects import write_rejects
 from milepost.session import session_settings
+from milepost.sources.folders import Folder
 from milepost.sources.lines import read_lines
 from milepost.sources.stored import VersionedTable
 from milepost.sources.tables import read_complete_reports, read_table, table_path
 from tests.compare import assert_matches_sql
-from tests.faults import crash_before_publishing
+from tests.faults import crash_before_publishing, unreadable
 from tests.files import deliver_lines, deliver_rows, frame, report, rows_of
 
 # Deliberately corrupted, made up for the tests.
@@ -50,6 +51,38 @@ def test_ingest_follows_a_file_that_grows_in_a_table_of_lines(spark, tmp_path):
     assert rows_of(table.select("seq")) == [(1,), (2,)]
 
 
+def test_ingest_takes_the_parts_of_a_table_of_lines_in_any_order(spark, tmp_path):
+    feed, bad = tmp_path / "feed", f"{tmp_path}/bad"
+    for seq in (5, 1):
+        deliver_rows(feed, "report_lines", [(seq, "a.csv", line_at(5)), (seq + 1, "a.csv", "")])
+        table = run_ingest(spark, str(feed), f"{tmp_path}/reports", bad, line_format="parquet")
+    assert rows_of(table.select("seq")) == [(1,), (5,)]
+    assert rows_of(spark.read.parquet(bad).select("seq")) == [(2,), (6,)]
+
+
+def test_ingest_follows_a_text_file_that_grows_but_not_one_that_is_altered(spark, tmp_path):
+    feed = tmp_path / "feed"
+    ingest = partial(run_ingest, spark, str(feed), f"{tmp_path}/reports", f"{tmp_path}/bad")
+    file = deliver_lines(feed, [line_at(7)])
+    ingest()
+    file.write_text("\n".join([line_at(7), BAD_LINE, line_at(7), line_at(3)]))
+    assert [row.time for row in ingest().sort("seq").collect()] == [7, 7, 3]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/bad").select("line")) == [(BAD_LINE,)]
+    file.write_text("\n".join([line_at(7), line_at(8), line_at(3)]))
+    with pytest.raises(ValueError, match="have changed"):
+        ingest()
+
+
+def test_strict_load_refuses_a_loaded_file_that_gains_a_bad_line(spark, tmp_path):
+    feed = tmp_path / "feed"
+    load = partial(run_strict_load, spark, str(feed), f"{tmp_path}/reports", f"{tmp_path}/manifest")
+    file = deliver_lines(feed, [line_at(1)])
+    load()
+    file.write_text(f"{line_at(1)}\n{BAD_LINE}")
+    with pytest.raises(ValueError, match="gained an invalid line"):
+        load()
+
+
 def test_strict_load_takes_each_file_once_and_a_repaired_one_later(spark, tmp_path):
     def load():
         manifest = run_strict_load(spark, str(feed), f"{tmp_path}/reports", f"{tmp_path}/manifest")
@@ -109,6 +142,34 @@ def test_merging_again_after_a_crash_adds_nothing_twice(spark, awkward_dir, tmp_
     assert [batch.name for batch in tmp_path.glob("bad/batch=*")] == ["batch=0"]
 
 
+def test_a_merge_opens_only_the_hours_of_its_lines(spark, tmp_path):
+    archive = frame(spark, [report(1, 5), report(2, 3605)], "position_reports")
+    feed, merged = tmp_path / "feed", tmp_path / "merged"
+    merge = partial(compaction.run_merge, archive, str(feed), str(merged), f"{tmp_path}/bad")
+    deliver_lines(feed, [line_at(3605)])
+    merge()
+    deliver_lines(feed, [line_at(3606)])
+    with unreadable(merged.glob("*/hour_no=0/*.parquet")):
+        table = merge()
+    assert rows_of(table.select("time")) == [(5,), (3605,), (3606,)]
+
+
+def test_one_correction_opens_and_rewrites_one_range(spark, tmp_path):
+    def correct(*seqs):
+        log = [report(seq, 9, correction_id=seq, issued=0, kind="upsert") for seq in seqs]
+        given = frame(spark, log, "report_corrections")
+        return corrections.run_corrections(archive, given, str(tmp_path), rows_per_range=25)
+
+    archive = frame(spark, [report(seq**3, 0) for seq in range(100)], "position_reports")
+    correct()
+    assert len(list(tmp_path.glob("version=0/range_no=*"))) == 4
+    with unreadable(tmp_path.glob("version=0/range_no=[023]/*.parquet")):
+        table = correct(40**3)
+    assert [part.name for part in tmp_path.glob("version=1/range_no=*")] == ["range_no=1"]
+    assert spark.read.parquet(f"{tmp_path}/version=1").count() <= 30
+    assert rows_of(table.groupBy("time").count()) == [(0, 99), (9, 1)]
+
+
 def test_corrections_may_come_in_any_order_and_more_than_once(spark, awkward_dir, tmp_path):
     archive = read_table(spark, awkward_dir, "position_reports")
     log = read_table(spark, awkward_dir, "report_corrections")
@@ -160,4 +221,24 @@ def test_a_late_load_revises_only_its_hours_without_the_earlier_reports(spark, t
     for offered in (reports.where(F.col("seq") == 3), reports):
         revised = incremental.run_average_loads(offered, str(tmp_path))
         assert rows_of(revised) == [(0, 10, 1, 2, 2, 72, 2), (1, 10, 1, 0, 1, 50, 1)]
+    finished = incremental.run_average_loads(reports.limit(0), str(tmp_path), through_load=2)
+    assert rows_of(finished) == rows_of(revised)
     assert [hour.name for hour in tmp_path.glob("version=2/hour_no=*")] == ["hour_no=0"]
+
+
+@pytest.mark.parametrize("repeats_earlier_reports", [True, False])
+def test_runs_in_mid_hour_lose_nothing(spark, tmp_path, repeats_earlier_reports):
+    rows = [report(1, 10, speed=40), report(2, 40, speed=80), report(3, 70, received=3600, speed=90)]
+    for n, avg_speed in [(1, 40), (2, 60), (2, 60), (3, 70)]:
+        given = frame(spark, rows[0 if repeats_earlier_reports else n - 1 : n], "position_reports")
+        incremental.run_average_loads(given, str(tmp_path))
+        table = incremental.read_averages(spark, str(tmp_path))
+        assert rows_of(table.select("n_reports", "avg_speed")) == [(n, avg_speed)]
+
+
+def test_the_versions_of_the_averages_are_listed_once_per_run(spark, tmp_path, monkeypatch):
+    listings, numbered = [], Folder.numbered
+    monkeypatch.setattr(Folder, "numbered", lambda *call: listings.append(call[1]) or numbered(*call))
+    reports = frame(spark, [report(n, 3600 * n) for n in range(4)], "position_reports")
+    incremental.run_average_loads(reports, str(tmp_path))
+    assert (listings.count("version"), listings.count("hour_no")) == (1, 3)
