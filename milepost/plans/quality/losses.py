@@ -2,35 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import floor_div, hour_no
-from milepost.operators.timeline import change_of, previous, unchanged
+from milepost.operators.timeline import Timeline, change_of, previous, unchanged
 from milepost.plans.histories import history_by_second, is_drivable
-from milepost.road import EXIT_LANE, MINUTE, REPORT_INTERVAL
+from milepost.road import ENTRY_LANE, EXIT_LANE, HOUR, MINUTE, REPORT_INTERVAL
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_complete_reports
 
+# However long it is silent, a vehicle on one drive stands for this long and otherwise creeps on.
+_LONGEST_STAND = 10 * MINUTE
+_CREEPING_FEET_PER_SECOND = 4
 
-def estimate_losses(reports: DataFrame, max_gap: int = 10 * MINUTE) -> DataFrame:
-    """Per hour and expressway, the reports that continue a drive and those missing before them.
 
-    A drive continues while the vehicle stays on its carriageway, moves plausibly and is not
-    silent for more than `max_gap` seconds. A step of three intervals has lost two reports.
+def estimate_losses(reports: DataFrame) -> DataFrame:
+    """Per hour and expressway, the reports that resume a drive and those that were due in vain.
+
+    A drive continues while the vehicle stays on its carriageway, uses no ramp and covers a
+    plausible distance. A step of three intervals has lost two reports.
+
+    An outage is a silence of a whole expressway across which some drive continues. Vehicles that
+    turn up in mid-road right after it entered during it, and about as many left during it, so
+    each of them stands for one vehicle's reports over the whole outage.
     """
-    seconds, half_interval = change_of("time"), REPORT_INTERVAL // 2
-    stays_on_road = unchanged("xway", "dir") & (previous("lane") != EXIT_LANE)
-    intervals = floor_div(seconds + half_interval, REPORT_INTERVAL)
+    steps = materialize(_steps(reports), "steps")
+    drives = steps.where(F.isnotnull("silent_for"))
+    strays = steps.where(F.isnull("silent_for") & (F.col("lane") != ENTRY_LANE)).drop("silent_for")
+    after_outages = strays.join(_outage_ends(reports, drives), ["xway", "time"])
     return (
-        history_by_second(reports, "xway", "dir", "lane", "pos")
-        .steps()
-        .where(stays_on_road & seconds.between(half_interval, max_gap) & is_drivable())
-        .groupBy(hour_no(), "xway")
-        .agg(F.count("*").alias("n_received"), F.sum(intervals - 1).alias("n_lost"))
+        _due_by_hour(drives.unionByName(after_outages))
+        .groupBy("hour_no", "xway")
+        .agg(F.count_if("is_own_hour").alias("n_received"), F.sum("n_lost").alias("n_lost"))
         .withColumn("loss_share", F.col("n_lost") / (F.col("n_lost") + F.col("n_received")))
     )
 
 
+def _steps(reports: DataFrame) -> DataFrame:
+    """Each report with `silent_for`, the seconds since the last, if it continues a drive."""
+    seconds = change_of("time")
+    continues = (
+        unchanged("xway", "dir")
+        & (previous("lane") != EXIT_LANE)
+        & (F.col("lane") != ENTRY_LANE)
+        & (seconds >= REPORT_INTERVAL // 2)
+        & (seconds <= _LONGEST_STAND + F.abs(change_of("pos")) / _CREEPING_FEET_PER_SECOND)
+        & is_drivable()
+    )
+    steps = history_by_second(reports, "xway", "dir", "lane", "pos").steps()
+    return steps.select("xway", "time", "lane", F.when(continues, seconds).alias("silent_for"))
+
+
+def _outage_ends(reports: DataFrame, drives: DataFrame) -> DataFrame:
+    """Each second of the first interval after an outage, with the outage's length."""
+    silences = (
+        Timeline(materialize(reports.select("xway", "time").distinct(), "heard"), ["xway"], ["time"])
+        .steps()
+        .select("xway", F.col("time").alias("end"), change_of("time").alias("length"))
+        .where(F.col("length") > 2 * REPORT_INTERVAL)
+    )
+    delay = F.explode(F.lit(list(range(REPORT_INTERVAL))))
+    ends = silences.withColumn("delay", delay).withColumn("time", F.try_add("end", "delay"))
+    crossed = ends.join(drives, ["xway", "time"]).select("xway", "end")
+    outages = ends.join(crossed, ["xway", "end"], "left_semi")
+    return outages.select("xway", "time", F.col("length").alias("silent_for"))
+
+
+def _due_by_hour(holes: DataFrame) -> DataFrame:
+    """Share out the reports missing before each `time` among the hours in which they were due."""
+    missing = floor_div(F.col("silent_for") + REPORT_INTERVAL // 2, REPORT_INTERVAL) - 1
+    into_hour, back = F.pmod("time", F.lit(HOUR)), F.col("hours_back")
+
+    def due_since(hours_back: Column) -> Column:
+        fitting = floor_div(into_hour + hours_back * HOUR, REPORT_INTERVAL)
+        return F.greatest(F.least(missing, fitting), F.lit(0))
+
+    furthest = -floor_div(into_hour - missing * REPORT_INTERVAL, HOUR)
+    return holes.withColumn("hours_back", F.explode(F.sequence(F.lit(0), furthest))).select(
+        (hour_no() - back).alias("hour_no"),
+        "xway",
+        (back == 0).alias("is_own_hour"),
+        (due_since(back) - due_since(back - 1)).alias("n_lost"),
+    )
+
+
 def lost_report_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of reports that are lost or incomplete, by which published counts fall short."""
     return estimate_losses(read_complete_reports(spark, data_dir))
