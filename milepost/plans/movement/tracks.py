@@ -54,7 +54,7 @@ _SECOND_GUESSES = [
 def split_into_tracks(reports: DataFrame, shared_ids: DataFrame) -> DataFrame:
     """Each report of the shared ids once, with a `track_id`: the lowest `seq` of its track."""
     ids = materialize(shared_ids.select("vid"), "shared-ids")
-    pooled = reports.join(ids, "vid", "left_semi").select("seq", *REPORT_FIELDS)
+    pooled = materialize(reports.join(ids, "vid", "semi").select("seq", *REPORT_FIELDS), "pooled")
     sightings = pooled.groupBy(*_SIGHTING).agg(
         F.min("seq").alias("node"), F.min_by("speed", "seq").alias("speed")
     )
