@@ -101,3 +101,29 @@ def with_row_number(
         .join(F.broadcast(offsets), slice_keys, "left")
         .select(*rows.columns, (F.coalesce("offset", F.lit(0)) + F.col(name)).alias(name))
     )
+
+
+def with_earlier_maximum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Add the greatest `value` among the key's earlier rows, or null, without a task per key.
+
+    `order` must be unique within a key. `rows` is scanned more than once.
+    """
+    slice_keys = [*keys, "slice"]
+    sliced = Slicing(rows, keys, order).assign(rows)
+    # One row per cut: the maximum over all that precedes the slice after it.
+    inherited = (
+        sliced.where("closed")
+        .groupBy(*slice_keys)
+        .agg(F.max(value).alias("own"))
+        .withColumn("inherited", F.max("own").over(Window.partitionBy(*keys).orderBy("slice")))
+        .select(*keys, (F.col("slice") + 1).alias("slice"), "inherited")
+    )
+    in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
+    before = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.withColumn(name, F.max(value).over(before))
+        .join(F.broadcast(inherited), slice_keys, "left")
+        .select(*rows.columns, F.greatest("inherited", name).alias(name))
+    )

@@ -42,14 +42,8 @@ def standard_live_jobs() -> list[LiveJob]:
     ]
 
 
-def count_late_reports(
-    reports: DataFrame, jobs: Sequence[LiveJob], allowances: Sequence[int] = ALLOWANCES
-) -> DataFrame:
-    """Per job, allowed lateness and window, how many of its reports would be dropped as late.
-
-    A report is late if the job has earlier received one that is at least the allowance past the
-    end of its window.
-    """
+def kept_by(reports: DataFrame, jobs: Sequence[LiveJob]) -> DataFrame:
+    """Each report once for every `job` that keeps it, with the `length` of that job's windows."""
     roles = [
         F.struct(
             F.lit(job.name).alias("job"),
@@ -58,10 +52,20 @@ def count_late_reports(
         )
         for job in jobs
     ]
+    wanted = reports.where(any_of(job.keeps for job in jobs))
+    return wanted.select("*", F.inline(F.array(*roles))).where("keeps").drop("keeps")
+
+
+def count_late_reports(
+    reports: DataFrame, jobs: Sequence[LiveJob], allowances: Sequence[int] = ALLOWANCES
+) -> DataFrame:
+    """Per job, allowed lateness and window, how many of its reports would be dropped as late.
+
+    A report is late if the job has earlier received one that is at least the allowance past the
+    end of its window. For a job that closes windows between micro-batches, that is an upper bound.
+    """
     trials = (
-        reports.where(any_of(job.keeps for job in jobs))
-        .select("seq", "time", F.inline(F.array(*roles)))
-        .where("keeps")
+        kept_by(reports, jobs)
         .withColumn("allowance", F.explode(F.lit(list(allowances))))
         .withColumn("window_no", floor_div("time", "length"))
         .withColumn("oldest_open", floor_div(difference("time", "allowance"), "length"))

@@ -10,11 +10,12 @@ from milepost.plans.archive.ingest import typed_table
 from milepost.sources.lines import LINE_SCHEMA
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import read_table, table_path
-from milepost.streaming import alerts, exits, ingest, live_map, sessions, stops
+from milepost.streaming import alerts, disorder, exits, ingest, live_map, sessions, steps, stops
+from milepost.streaming.clock import REPLAY_LATENESS
 from milepost.streaming.job import StreamRun
 from tests.compare import assert_matches_sql
 from tests.faults import crash_before_publishing
-from tests.files import deliver_rows, frame, report, rows_of
+from tests.files import deliver_rows, frame, report, rows_of, write_tables
 
 # Reports are delivered up to this late, and the streams wait just as long.
 LATENESS = 200
@@ -29,6 +30,7 @@ WINDOWED = {
     stops.stream_stopped_vehicles: (stops.run_stop_stream, stops.STOP_SCHEMA),
     alerts.stream_posted_limit_alerts: (alerts.run_alert_stream, alerts.ALERT_SCHEMA),
     alerts.stream_speeder_exits: (alerts.run_speeder_exit_stream, alerts.SPEEDER_EXIT_SCHEMA),
+    steps.stream_hourly_winners: (steps.run_winner_stream, steps.WINNER_SCHEMA),
 }
 
 
@@ -65,13 +67,63 @@ def test_windowed_streams(spark, awkward_dir, tmp_path, query):
     assert_matches_sql(written, sql_definition(query), awkward_dir)
 
 
-def test_dropping_late_reports(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    "query, run_stream, schema",
+    [
+        (exits.stream_exit_lane_drop_late, exits.run_on_time_exit_stream, exits.ON_TIME_SCHEMA),
+        (disorder.stream_out_of_order_log, disorder.run_disorder_stream, disorder.DISORDER_SCHEMA),
+    ],
+    ids=["dropping", "logging"],
+)
+def test_late_reports(spark, awkward_dir, tmp_path, query, run_stream, schema):
     cuts = [0, 3600, 3700]
     feed = tmp_path / "feed"
     deliver_in_pieces(awkward_dir, "position_reports", feed, lambda row: row["received"], cuts)
-    crash_and_resume(spark, tmp_path, exits.run_on_time_exit_stream, "/version=1")
-    written = AppendTable(spark, f"{tmp_path}/out", exits.ON_TIME_SCHEMA).read()
-    assert_matches_sql(written, sql_definition(exits.stream_exit_lane_drop_late), awkward_dir)
+    crash_and_resume(spark, tmp_path, run_stream, "/version=1")
+    written = AppendTable(spark, f"{tmp_path}/out", schema).read()
+    assert_matches_sql(written, sql_definition(query), awkward_dir)
+
+
+def file_by_file(spark, tmp_path, run_stream, schema, files, **settings):
+    for reports in files:
+        deliver_rows(tmp_path / "feed", "position_reports", reports)
+    run = StreamRun(f"{tmp_path}/checkpoint", "end_of_input", max_files_per_trigger=1)
+    run_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/out", run, **settings)
+    return AppendTable(spark, f"{tmp_path}/out", schema).read()
+
+
+def test_a_redelivered_report_does_not_reopen_its_hour(spark, tmp_path):
+    first, second = report(1, 100, lane=4), report(2, 3700, lane=4)
+    stream = (exits.run_on_time_exit_stream, exits.ON_TIME_SCHEMA)
+    written = file_by_file(spark, tmp_path, *stream, [[first, second], [first]])
+    assert rows_of(written) == [(100, 0, 4, 1), (3700, 0, 4, 1)]
+
+
+@pytest.mark.parametrize(
+    "query, lane",
+    [
+        (exits.stream_exit_lane_deduplicated, 4),
+        (live_map.stream_rolling_segment_speed, 2),
+        (sessions.stream_vehicle_sessions, 2),
+    ],
+)
+def test_a_time_from_the_far_future_costs_a_replay_nothing(spark, tmp_path, query, lane):
+    times = [[100, 1_700_000_000_000, 5 * 10**12], [200], [300, 5 * 10**12 + 100, 500]]
+    files = [[report(time, time, lane=lane) for time in file] for file in times]
+    written = file_by_file(spark, tmp_path, *WINDOWED[query], files, lateness_seconds=REPLAY_LATENESS)
+    uncut = write_tables(tmp_path / "uncut", position_reports=sum(files, []))
+    assert_matches_sql(written, sql_definition(query), uncut)
+
+
+@pytest.mark.parametrize("query", [sessions.stream_vehicle_sessions, stops.stream_stopped_vehicles])
+def test_reports_in_time_order_are_never_late_however_extreme(spark, tmp_path, query):
+    starts = (-5 * 10**12, 0, 2 * 10**12 - 250, 5 * 10**12)
+    times = [start + offset for start in starts for offset in (0, 100, 200, 300, 400, 521)]
+    reports = [report(seq, time) for seq, time in enumerate(times)]
+    files = [reports[:3], reports[3:15], reports[15:20], reports[20:22], reports[22:]]
+    written = file_by_file(spark, tmp_path, *WINDOWED[query], files)
+    uncut = write_tables(tmp_path / "uncut", position_reports=reports)
+    assert_matches_sql(written, sql_definition(query), uncut)
 
 
 def test_latest_positions(spark, awkward_dir, tmp_path):
