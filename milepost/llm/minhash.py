@@ -91,18 +91,18 @@ class Similarity:
         matches = np.zeros(len(pairs), np.int64)
         for number, fewest in enumerate(self._fewest_matches):
             batch = signatures[:, number * _BATCH : (number + 1) * _BATCH]
-            matches += (batch[pairs[:, 0]] == batch[pairs[:, 1]]).sum(axis=1)
+            matches += np.einsum("ij->i", (batch[pairs[:, 0]] == batch[pairs[:, 1]]).view(np.uint8))
             plausible = matches >= fewest
             pairs, matches = pairs[plausible], matches[plausible]
             if not len(pairs):
                 break
         return pairs
 
-    def meet_before(self, signatures: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarray:
-        """Whether each pair agrees in one of the bands below `band`."""
-        earlier = signatures[:, : band * self.band_width]
-        equal = earlier[pairs[:, 0]] == earlier[pairs[:, 1]]
-        return equal.reshape(len(pairs), band, self.band_width).all(axis=2).any(axis=1)
+    def band_numbers(self, signatures: np.ndarray) -> np.ndarray:
+        """By band and signature, numbers that are equal exactly where the bands are."""
+        banded = np.ascontiguousarray(signatures[:, : self.n_bands * self.band_width])
+        values = banded.view(f"S{self.band_width}").T
+        return np.array([np.unique(band, return_inverse=True)[1] for band in values], np.int32)
 
     def holds(self, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
         """Whether sets of these sizes are similar, given how many shingles they share."""

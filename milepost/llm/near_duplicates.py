@@ -234,13 +234,16 @@ def _plausible_pairs(tiles: pa.ListArray, similarity: Similarity) -> Iterator[np
     )
     signatures = np.frombuffer(b"".join(seats.field("signature").to_pylist()), np.uint8)
     signatures = signatures.reshape(len(seats), similarity.n_hashes)
+    bands = similarity.band_numbers(signatures)
     for start, end in pairwise(offsets_of(tiles.value_lengths().to_numpy())):
-        tile = slice(start, end)
-        meet = left[tile, None] & right[tile] & (group[tile, None] != group[tile])
-        if (left[tile] & right[tile]).all():
+        ones, others = (start + np.flatnonzero(side[start:end]) for side in (left, right))
+        meet = group[ones, None] != group[others]
+        if np.array_equal(ones, others):
             meet = np.triu(meet)
-        pairs = similarity.survivors(signatures, start + np.argwhere(meet))
-        pairs = pairs[~similarity.meet_before(signatures, pairs, band[tile].min())]
+        for earlier in bands[: band[start:end].min()]:
+            meet &= earlier[ones, None] != earlier[others]
+        rows, columns = np.nonzero(meet)
+        pairs = similarity.survivors(signatures, np.column_stack([ones[rows], others[columns]]))
         if len(pairs):
             yield pairs
 
@@ -248,22 +251,31 @@ def _plausible_pairs(tiles: pa.ListArray, similarity: Similarity) -> Iterator[np
 def _confirmed(
     seats: pa.StructArray, pairs: np.ndarray, similarity: Similarity
 ) -> Iterator[tuple[int, int]]:
-    """The pairs that are similar on their full sets and that earlier ones have not yet joined."""
+    """The pairs that are similar on their full sets and that earlier ones have not yet joined.
+
+    Two sets differ exactly where their deviations from a third set do. Deviations from the tile's
+    majority are short for near copies, so those are what is compared.
+    """
     involved, local = np.unique(pairs, return_inverse=True)
     local = local.reshape(pairs.shape)
     stored = seats.field("shingles")
     sets = [np.frombuffer(stored[seat].as_buffer(), np.uint64) for seat in involved]
-    sizes = np.fromiter(map(len, sets), np.int64)
-    offsets = offsets_of(sizes)
-    distinct, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    seen, counts = np.unique(np.concatenate(sets), return_counts=True)
+    majority = seen[2 * counts > len(sets)]
+    deviations = [np.setxor1d(shingles, majority, assume_unique=True) for shingles in sets]
+    sizes, lengths = (np.fromiter(map(len, each), np.int64) for each in (sets, deviations))
+    offsets = offsets_of(lengths)
+    distinct, shingles = np.unique(np.concatenate(deviations), return_inverse=True)
     holder = np.full(len(distinct), -1)
     group = seats.field("group").to_numpy()[involved]
     for run in np.split(local, np.flatnonzero(np.diff(local[:, 0])) + 1):
         one = run[0, 0]
         others = run[group[run[:, 1]] != group[one], 1]
         holder[shingles[offsets[one] : offsets[one + 1]]] = one
-        is_shared = holder[shingles[runs(offsets[others], sizes[others])]] == one
-        shared = np.add.reduceat(is_shared, offsets_of(sizes[others])[:-1], dtype=np.int64)
+        is_alike = holder[shingles[runs(offsets[others], lengths[others])]] == one
+        n_alike = np.diff(offsets_of(is_alike)[offsets_of(lengths[others])])
+        n_different = lengths[one] + lengths[others] - 2 * n_alike
+        shared = (sizes[one] + sizes[others] - n_different) // 2
         for other in others[similarity.holds(shared, sizes[one], sizes[others])]:
             if group[other] != group[one]:
                 group[group == group[other]] = group[one]

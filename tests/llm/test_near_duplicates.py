@@ -91,4 +91,5 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(n_shared,
     assert agreement.var() == pytest.approx(jaccard * (1 - jaccard) / similarity.n_hashes, rel=0.25)
     assert len(similarity.survivors(signatures, pairs)) == share_surviving * len(pairs)
     if share_surviving:
-        assert similarity.meet_before(signatures, pairs, similarity.n_bands).all()
+        bands = similarity.band_numbers(signatures)
+        assert (bands[:, 0::2] == bands[:, 1::2]).any(axis=0).all()
