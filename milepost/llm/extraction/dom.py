@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 
@@ -32,15 +33,16 @@ HINTS = {
         "ad ads adsense advert advertisement advertising alert author banner breadcrumb "
         "breadcrumbs byline comment comments complementary consent contentinfo cookie cookies "
         "copyright cta dialog disclaimer discussion disqus foot footer gdpr legal login menu meta "
-        "modal nav navbar navigation newsletter notice overlay pager pagination popular popup promo "
-        "rail recommended related replies reply respond search share sharing side sidebar signup "
-        "skip social sponsor sponsored subscribe tags toolbar trending widget"
+        "modal nav navbar navigation newsletter notice overlay pager pagination popular popup "
+        "promo rail recommended related replies reply respond search share sharing side sidebar "
+        "signup skip social sponsor sponsored subscribe tags toolbar trending widget"
     ),
 }
 
 _ROLE_OF = {tag: n for n, tags in enumerate(ROLES.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << n for n, words in enumerate(HINTS.values()) for word in words.split()}
 _FURNITURE, _LINK, _HIDDEN = _HINT_OF["ad"], 1 << len(HINTS), 2 << len(HINTS)
+_FLAG_BITS = len(HINTS) + 2
 
 _IGNORED = {"html", "head"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -73,8 +75,9 @@ class Forest:
     """The nodes of some pages in document order, as parallel arrays.
 
     The subtree of node `i` is the nodes from `i` up to `end[i]`. Each page has a root, which is
-    its own parent. A run of text is a leaf with its parent's role and hints; `text` is empty for
-    all other nodes.
+    its own parent. A run of text is a leaf with its parent's role, hints and style; `text` is
+    empty for all other nodes. Nodes have the same `style` if their class tokens are the same, and
+    style 0 if they have none.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
@@ -83,6 +86,7 @@ class Forest:
             reader.read(page)
         table = np.array(reader.nodes, np.int64).reshape(-1, 8).T.copy()
         self.parent, self.depth, self.role, self.hints = table[:4]
+        self.style = self.hints >> _FLAG_BITS
         self.chars, self.link_chars, self.furniture_chars, self.stops = table[4:]
         self.end, self.text = np.array(reader.ends, np.int64), reader.texts
         self.controls = np.bincount(np.array(reader.controls, np.int64), minlength=len(self.end))
@@ -121,7 +125,7 @@ class _Reader:
 
     def read(self, page: str) -> None:
         root = self._add((len(self.nodes), 0, 0, 0, 0, 0, 0, 0))
-        # For each open element: its tag, the block that it is or lies in, that one's tag, and flags.
+        # For each open element: its tag, the block that it is or lies in, that one's tag, flags.
         self._open, self._n_open = [("", root, "", 0)], Counter()
         parts = _MARKUP.split(page)
         self._add_text(parts[0])
@@ -219,10 +223,12 @@ class _Reader:
 
 
 def _flags(attributes: str) -> int:
-    """The hints in a tag's attributes, and whether they hide it."""
+    """The hints in a tag's attributes, whether they hide it, and above those its style."""
     flags = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
+        if name == "class":
+            flags |= zlib.crc32(value.strip("\"'").encode()) << _FLAG_BITS
         if name in ("class", "id", "role", "itemprop"):
             for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value):
                 flags |= _HINT_OF.get(word.lower(), 0)

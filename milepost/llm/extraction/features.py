@@ -21,6 +21,7 @@ def node_features(forest: Forest) -> np.ndarray:
 def _markup(forest: Forest) -> Iterator[np.ndarray]:
     yield forest.chars > 0
     yield forest.depth
+    yield forest.style > 0
     yield from (forest.has_role(name) for name in ROLES)
     yield from (forest.has_hint(name) for name in HINTS)
 
@@ -57,6 +58,11 @@ def _siblings(forest: Forest) -> Iterator[np.ndarray]:
     yield (paragraphs / np.maximum(family, 1))[element]
     yield (chars / np.maximum(chars[forest.parent], 1))[element]
     yield previous_chars[element]
+    # An article's blocks are marked up alike, and what is slipped in between them is not.
+    styled = forest.nearest(forest.style > 0)[element]
+    _, kin = np.unique(forest.parent << 32 | forest.style, return_inverse=True)
+    yield np.bincount(kin)[kin][styled]
+    yield (np.bincount(kin, chars * is_child)[kin] / np.maximum(chars[forest.parent], 1))[styled]
     yield np.where(has_next, chars[following], -1)[element]
 
 
@@ -79,7 +85,8 @@ def _surroundings(forest: Forest) -> Iterator[np.ndarray]:
 
     prose = (forest.chars - forest.link_chars) * is_clear
     gathered = np.bincount(forest.parent[forest.parent], prose, len(forest))
-    is_richest = (gathered > 0) & (gathered == np.maximum.reduceat(gathered, forest.roots)[forest.page])
+    most = np.maximum.reduceat(gathered, forest.roots)[forest.page]
+    is_richest = (gathered > 0) & (gathered == most)
     is_title = forest.has_role("title") & (forest.total(prose) > 0)
     for landmark in (
         forest.has_role("article") & is_clear,

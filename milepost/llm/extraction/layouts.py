@@ -1,13 +1,14 @@
 """Training pages for when nobody has labelled any: filler text set into common page layouts.
 
 The features ignore what a text says, so layouts are all that the model has to learn. A page marks
-its parts by semantic tags, by class names, by both or not at all, which makes the model rely on
-structure where names are missing.
+its parts by semantic tags, by telling class names, by meaningless ones or not at all, which makes
+the model rely on structure where names are missing.
 """
 
 from __future__ import annotations
 
 import random
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ class _Composer:
     def __init__(self, seed: str) -> None:
         self._random = random.Random(seed)
         self._uses_tags, self._uses_names = self._maybe(0.55), self._maybe(0.75)
+        self._numbers_styles, self._styles_text = self._maybe(0.6), self._maybe(0.25)
         self._is_terse = self._maybe(0.25)
         self._stop = self._one(".", ".", ".", "")
         self.main_text = []
@@ -73,23 +75,24 @@ class _Composer:
 
     def _blocks(self) -> str:
         tag = self._one("p", "p", "p", "p", "p", "div")
-        blocks = [self._paragraph(tag)]
+        is_styled = self._uses_names or self._numbers_styles
+        blocks = [self._paragraph(tag, " class=lead" * self._maybe(0.1))]
         for _ in range(self._one(0, 0, 1, 2, 3, 5, 8, 14, 30)):
-            blocks.append(self._some(0.2, self._insert))
+            blocks.append(self._some(0.25, self._insert))
             blocks.append(self._some(0.03, self._related, self._form, self._sharing))
-            blocks.append(self._some(0.04 * self._uses_names, self._advert, self._notice))
+            blocks.append(self._some(0.04 * is_styled, self._advert, self._notice))
             blocks.append(self._some(0.03 * self._uses_tags, self._sidebar))
             blocks.append(self._paragraph(tag))
-        return "".join(blocks) + self._some(0.1, self._insert)
+        return "".join(blocks) + self._some(0.2, self._insert)
 
-    def _paragraph(self, tag: str) -> str:
+    def _paragraph(self, tag: str, style: str = "") -> str:
         text = self._words(1, 6) if self._is_terse or self._maybe(0.15) else self._prose()
         self.main_text.append(text)
         words = text.split()
         if len(words) > 2 and self._maybe(0.25):
             at, n = self._random.randrange(len(words)), self._random.randint(1, len(words) // 2)
             words[at : at + min(n, 6)] = [f"<a href=/>{' '.join(words[at : at + min(n, 6)])}</a>"]
-        return f"<{tag}>{' '.join(words)}</{tag}>"
+        return f"<{tag}{style or ' class=para' * self._styles_text}>{' '.join(words)}</{tag}>"
 
     def _insert(self) -> str:
         def items(tag: str, most_words: int) -> str:
@@ -103,12 +106,15 @@ class _Composer:
             lambda: f"<table><tr>{items('th', 2)}</tr><tr>{items('td', 6)}</tr></table>",
             lambda: f"<blockquote>{self._paragraph('p')}</blockquote>",
             lambda: f"<div>{self._paragraph('p')}</div>",
+            lambda: self._paragraph("div"),
+            lambda: self._paragraph(self._one("div", "blockquote", "pre")),
             lambda: f"<figure><img>{self._kept('figcaption', self._words(2, 14))}</figure>",
         )()
 
     def _masthead(self) -> str:
         name = self._one("<h1><a href=/>{}</a></h1>", "<div>{}</div>", "<a href=/>{}</a>")
-        inside = name.format(self._words(1, 3)) + self._some(0.4, self._line, self._menu, self._form)
+        inside = name.format(self._words(1, 3))
+        inside += self._some(0.4, self._line, self._menu, self._form)
         return self._part("header", "header site-header masthead top", inside)
 
     def _menu(self) -> str:
@@ -173,8 +179,10 @@ class _Composer:
 
     def _part(self, tag: str, names: str, inside: str) -> str:
         tag = tag if self._uses_tags else "div"
-        name = self._one(*names.split()) if self._uses_names else "c1"
-        return f"<{tag} class={name}>{inside}</{tag}>"
+        if self._uses_names and self._maybe(0.93):
+            return f"<{tag} class={self._one(*names.split())}>{inside}</{tag}>"
+        style = f" class=c{zlib.crc32(names.encode())}" * (self._uses_names or self._numbers_styles)
+        return f"<{tag}{style}>{inside}</{tag}>"
 
     def _wrapped(self, inside: str) -> str:
         for _ in range(self._one(0, 0, 0, 1, 1, 3)):
