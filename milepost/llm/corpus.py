@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.sources.tables import table_path
 
@@ -21,8 +22,10 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, which has at least the columns in `SCHEMAS`."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table of the data folder, with its declared columns cast to their types and no others."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in stored.columns]
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in fields))
 
 
 def or_empty(column: str) -> Column:
