@@ -29,9 +29,9 @@ LAYOUTS = {
         <div class="comment-list"><div class="comment"><p>{OTHER}</p></div></div>
         <div id="sidebar"><h3>About</h3><p>{OTHER}</p></div></div><div id="footer">Imprint</div>""",
     "anonymous": f"""<div><ul>{LINKS}</ul></div><div><div>{ARTICLE}</div>
-        <div><h3>More</h3><ul>{LINKS}</ul></div></div><div>Made in 2020. <a href=a>Terms</a></div>""",
-    "table": f"""<TABLE><TR><TD><UL>{LINKS}</UL><TD>{ARTICLE}<TR><TD><A HREF=a>Contact</A></TABLE>""",
-    "interrupted": f"""<article>{ARTICLE.replace("</p>", '</p><div class="advert">Buy now</div>', 1)}
+        <div><h3>More</h3><ul>{LINKS}</ul></div></div><div>2020. <a href=a>Terms</a></div>""",
+    "table": f"""<TABLE><TR><TD><UL>{LINKS}</UL><TD>{ARTICLE}<TR><TD><A HREF=a>Mail</A></TABLE>""",
+    "interrupted": f"""<article>{ARTICLE.replace("</p>", '</p><div class="advert">Buy</div>', 1)}
         <form><p>Subscribe to our letter</p><input></form><footer>Filed under news</footer>""",
     "bare": ARTICLE,
 }
@@ -92,7 +92,7 @@ def test_decoding_finds_the_best_consistent_choice(scores):
 
     def is_consistent(kept):
         has_child = np.bincount(forest.parent[1:], kept[1:], 9) > 0
-        return (kept <= kept[forest.parent]).all() and (kept <= has_child | (forest.chars > 0)).all()
+        return (kept <= kept[forest.parent] & (has_child | (forest.chars > 0))).all()
 
     choices = filter(is_consistent, map(np.array, product([False, True], repeat=9)))
     kept = decode(forest, np.array(scores, float))

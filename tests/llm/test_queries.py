@@ -68,7 +68,8 @@ def test_base_license_phrases(spark, sample_dir):
         runs = ((at, " ".join(words[at : at + n])) for at in range(len(words)) for n in (2, 3))
         places = {at: phrases[run] for at, run in runs if run in phrases}
         ends = min(places, default=None), max(places, default=None)
-        expected.append((doc_id, len(words), len(places), *ends, ",".join(sorted({*places.values()}))))
+        labels = ",".join(sorted(set(places.values())))
+        expected.append((doc_id, len(words), len(places), *ends, labels))
     found = queries.document_licenses(spark, sample_dir).collect()
     assert unordered(row[:6] for row in found) == unordered(expected)
     assert all({*row.base_labels.split(",")} <= {"", *row.labels.split(",")} for row in found)

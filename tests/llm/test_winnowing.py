@@ -41,8 +41,8 @@ def test_positions_are_the_rightmost_minima_of_rolling_hashes(spark, gram, windo
 
 def test_a_shared_passage_of_twelve_words_is_always_found_and_located(spark):
     rows = [
-        (f"{prose(n, 7)} {prose(-n, 12)} {prose(n, 9, 'de')}", f"{prose(n, 20, 'fr')} {prose(-n, 12)}")
-        for n in range(1, 100)
+        (f"{prose(n, 7)} {passage} {prose(n, 9, 'de')}", f"{prose(n, 20, 'fr')} {passage}")
+        for n, passage in enumerate(prose(seed, 12) for seed in range(100, 200))
     ]
     for row in compare_texts(table(spark, rows, "a STRING, b STRING"), "a", ["b"]).collect():
         in_a, in_b = dict(row.a_marks), dict(row.b_marks)

@@ -32,8 +32,9 @@ def prose(seed: object, n_words: int, lang: str = "en") -> str:
     words = []
     for _ in range(n_words):
         word = "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4)))
-        starts_sentence = not words or words[-1].endswith(".")
-        words.append((word.title() if starts_sentence else word) + chance.choice([*",.", *[""] * 9]))
+        if not words or words[-1].endswith("."):
+            word = word.title()
+        words.append(word + chance.choice([*",.", *[""] * 9]))
     return " ".join(words)
 
 
