@@ -1,3 +1,3 @@
 """Road-traffic analytics on Apache Spark, from raw position reports to finished tables."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
