@@ -75,7 +75,7 @@ def run_strict_load(
     manifest = VersionedTable(spark, manifest_path, MANIFEST_SCHEMA)
     with ScratchTable(_check_files(lines), "file-checks") as checks:
         if spoiled := checks.where("NOT accepted").join(reports.files(), "source_file").first():
-            raise ValueError(f"{spoiled.source_file} has gained an invalid line since it was loaded")
+            raise ValueError(f"{spoiled.source_file} is loaded but has gained an invalid line")
         accepted = lines.join(checks.where("accepted"), "source_file", "left_semi")
         reports.append_unseen(typed_rows(accepted), line_format)
         offered = (

@@ -38,7 +38,8 @@ def run_toll_job(
         derived = {"minute": floor_div("time", MINUTE), "enters": ~stays & ~in_exit_lane()}
         with ScratchTable(steps.withColumns(derived).drop("previous"), "sightings") as sightings:
             traffic, entries = sightings.where(in_travel_lane()), sightings.where("enters")
-            tolls = write_table(_tolls(traffic, congested_below, lookback_minutes), f"{draft}/tolls")
+            priced = _tolls(traffic, congested_below, lookback_minutes)
+            tolls = write_table(priced, f"{draft}/tolls")
             charged = entries.join(tolls, _PRICED).select("vid", "time", *PLACE, "toll_cents")
             charges = write_table(charged, f"{draft}/charges")
             write_table(_accounts(entries, charges), f"{draft}/accounts")

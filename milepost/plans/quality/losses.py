@@ -56,8 +56,9 @@ def _steps(reports: DataFrame) -> DataFrame:
 
 def _outage_ends(reports: DataFrame, drives: DataFrame) -> DataFrame:
     """Each second of the first interval after an outage, with the outage's length."""
+    heard = materialize(reports.select("xway", "time").distinct(), "heard")
     silences = (
-        Timeline(materialize(reports.select("xway", "time").distinct(), "heard"), ["xway"], ["time"])
+        Timeline(heard, ["xway"], ["time"])
         .steps()
         .select("xway", F.col("time").alias("end"), change_of("time").alias("length"))
         .where(F.col("length") > 2 * REPORT_INTERVAL)

@@ -41,7 +41,7 @@ def run_disorder_stream(
         with ScratchTable(once, "arrivals") as reports:
             is_repeat = F.coalesce(F.col("seq") <= F.col("last_seq"), F.lit(False))
             if n_repeats := reports.where(is_repeat).count():
-                _LOG.warning("batch %d: skipped %d rows whose seq had been passed", batch, n_repeats)
+                _LOG.warning("batch %d: skipped %d rows with an earlier seq", batch, n_repeats)
             log.append(_overtaken(reports.where(~is_repeat)), batch)
             seen = reached.union(reports.where(~is_repeat).select("job", "seq", "time"))
             maxima = (F.max(name).alias(name) for name in ("last_seq", "last_time"))

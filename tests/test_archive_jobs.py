@@ -228,7 +228,8 @@ def test_a_late_load_revises_only_its_hours_without_the_earlier_reports(spark, t
 
 @pytest.mark.parametrize("repeats_earlier_reports", [True, False])
 def test_runs_in_mid_hour_lose_nothing(spark, tmp_path, repeats_earlier_reports):
-    rows = [report(1, 10, speed=40), report(2, 40, speed=80), report(3, 70, received=3600, speed=90)]
+    rows = [report(1, 10, speed=40), report(2, 40, speed=80)]
+    rows.append(report(3, 70, speed=90, received=3600))
     for n, avg_speed in [(1, 40), (2, 60), (2, 60), (3, 70)]:
         given = frame(spark, rows[0 if repeats_earlier_reports else n - 1 : n], "position_reports")
         incremental.run_average_loads(given, str(tmp_path))
@@ -238,7 +239,7 @@ def test_runs_in_mid_hour_lose_nothing(spark, tmp_path, repeats_earlier_reports)
 
 def test_the_versions_of_the_averages_are_listed_once_per_run(spark, tmp_path, monkeypatch):
     listings, numbered = [], Folder.numbered
-    monkeypatch.setattr(Folder, "numbered", lambda *call: listings.append(call[1]) or numbered(*call))
+    monkeypatch.setattr(Folder, "numbered", lambda *a: listings.append(a[1]) or numbered(*a))
     reports = frame(spark, [report(n, 3600 * n) for n in range(4)], "position_reports")
     incremental.run_average_loads(reports, str(tmp_path))
     assert (listings.count("version"), listings.count("hour_no")) == (1, 3)

@@ -110,7 +110,8 @@ def test_a_redelivered_report_does_not_reopen_its_hour(spark, tmp_path):
 def test_a_time_from_the_far_future_costs_a_replay_nothing(spark, tmp_path, query, lane):
     times = [[100, 1_700_000_000_000, 5 * 10**12], [200], [300, 5 * 10**12 + 100, 500]]
     files = [[report(time, time, lane=lane) for time in file] for file in times]
-    written = file_by_file(spark, tmp_path, *WINDOWED[query], files, lateness_seconds=REPLAY_LATENESS)
+    patient = {"lateness_seconds": REPLAY_LATENESS}
+    written = file_by_file(spark, tmp_path, *WINDOWED[query], files, **patient)
     uncut = write_tables(tmp_path / "uncut", position_reports=sum(files, []))
     assert_matches_sql(written, sql_definition(query), uncut)
 
