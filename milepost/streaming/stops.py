@@ -1,23 +1,24 @@
 """Detecting vehicles that stand still in a travel lane.
 
 A session window per vehicle and spot would say this directly, but a moving vehicle opens a new
-session with every report. Here one state row holds an id's distinct sightings, during a period, at
-a share of the positions in a stretch of one lane. When the period closes, only the few sightings
-that repeat a spot are released, and those of stays that are not over yet are handed to the next
-micro-batch.
+session with every report. Here one state row holds an id's distinct sightings in a stretch of one
+lane during a period. When the period closes, only the few sightings that repeat a spot are
+released, and those of stays that are not over yet are handed to the next micro-batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.arguments import require_integer
 from milepost.functions.arithmetic import exact, floor_div
 from milepost.functions.predicates import in_travel_lane
 from milepost.plans.safety.stops import SPOT, STOP_MAX_GAP, STOP_MIN_TIMES
 from milepost.road import FEET_PER_MILE, MINUTE
 from milepost.session import cached
+from milepost.sources.tables import read_table
 from milepost.streaming.clock import REPLAY_LATENESS, EventClock
 from milepost.streaming.job import StreamJob, StreamRun
 from milepost.streaming.replay import replay_archive
@@ -27,6 +28,8 @@ STOP_SCHEMA = f"{_STAY}, start_time BIGINT, alert_time BIGINT, end_time BIGINT,
 
 _PERIOD = 10 * MINUTE
 _STRETCH = 5 * FEET_PER_MILE
+# A replay treats this many of the busiest ids as pooled, which does not affect its result.
+_BUSIEST = 100
 
 
 def run_stop_stream(
@@ -36,16 +39,15 @@ def run_stop_stream(
     run: StreamRun,
     *,
     lateness_seconds: int = 0,
-    shares: int = 4,
+    pooled_ids: Sequence[int] = (),
 ) -> None:
     """Append a row for each stop once it is over.
 
     Its `alert_time` is when it had lasted long enough to count. Copies of a report make no stop.
 
-    The positions of a stretch are hashed into `shares`. More of them keep the state rows of a busy
-    pooled id small, at the price of more rows for all others. It must not change between runs.
+    `pooled_ids`, which many tags send at once, get a state row for each position. Such a row holds
+    at most one sighting per second, however busy the id is. The list must not change between runs.
     """
-    require_integer("shares", shares, minimum=1)
     job = StreamJob(spark, run, output_path)
     stops = job.output(output_path, STOP_SCHEMA)
     standing = job.state("standing", f"{_STAY}, time BIGINT, is_last BOOLEAN")
@@ -56,12 +58,12 @@ def run_stop_stream(
             standing.save(sightings.where(~F.col("is_over")), batch)
 
     traffic = job.read_reports(input_path).where(in_travel_lane())
-    repeated = _repeated_sightings(traffic, job.clock(lateness_seconds), shares)
+    repeated = _repeated_sightings(traffic, job.clock(lateness_seconds), pooled_ids)
     job.on_batch("stops", repeated, write_stops)
     job.execute()
 
 
-def _repeated_sightings(traffic: DataFrame, clock: EventClock, shares: int) -> DataFrame:
+def _repeated_sightings(traffic: DataFrame, clock: EventClock, pooled: Sequence[int]) -> DataFrame:
     """The distinct sightings that have another at their spot in reach, and which end a stay.
 
     Each window extends a gap beyond its period on either side, so it can judge all its own.
@@ -72,8 +74,9 @@ def _repeated_sightings(traffic: DataFrame, clock: EventClock, shares: int) -> D
     radix = 2 * length
     packed = F.col("pos").cast("long") * radix + F.col("elapsed")
     lane = ("vid", "xway", "dir", "lane")
-    parts = {"stretch": floor_div("pos", _STRETCH), "share": F.pmod(F.hash("pos"), F.lit(shares))}
-    windows = clock.sliding(traffic.withColumns(parts), length, _PERIOD, *lane, *parts)
+    feet = F.when(F.col("vid").isin(list(pooled)), 1).otherwise(_STRETCH)
+    on_stretch = traffic.withColumn("stretch", floor_div("pos", feet))
+    windows = clock.sliding(on_stretch, length, _PERIOD, *lane, "stretch")
     seen = windows.agg(F.sort_array(F.collect_set(packed)).alias("seen"))
 
     def repeats(offset: int) -> Column:
@@ -119,6 +122,7 @@ def _summarise(sightings: DataFrame) -> DataFrame:
 
 def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles standing still in a travel lane, from a replay of the archive."""
-    return replay_archive(
-        spark, data_dir, run_stop_stream, STOP_SCHEMA, lateness_seconds=REPLAY_LATENESS
-    )
+    by_id = read_table(spark, data_dir, "position_reports").groupBy("vid").count().dropna()
+    busiest = [row.vid for row in by_id.orderBy(F.desc("count"), "vid").take(_BUSIEST)]
+    settings = {"lateness_seconds": REPLAY_LATENESS, "pooled_ids": busiest}
+    return replay_archive(spark, data_dir, run_stop_stream, STOP_SCHEMA, **settings)
