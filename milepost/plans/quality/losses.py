@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.arithmetic import floor_div, hour_no
+from milepost.functions.arithmetic import difference, floor_div, hour_no
 from milepost.operators.timeline import Timeline, change_of, previous, unchanged
 from milepost.plans.histories import history_by_second, is_drivable
 from milepost.road import ENTRY_LANE, EXIT_LANE, HOUR, MINUTE, REPORT_INTERVAL
@@ -15,6 +15,8 @@ from milepost.sources.tables import read_complete_reports
 # However long it is silent, a vehicle on one drive stands for this long and otherwise creeps on.
 _LONGEST_STAND = 10 * MINUTE
 _CREEPING_FEET_PER_SECOND = 4
+# Fewer vehicles that fall silent together may be chance, or reports with a garbled time.
+_FEWEST_CUT_OFF = 3
 
 
 def estimate_losses(reports: DataFrame) -> DataFrame:
@@ -23,14 +25,14 @@ def estimate_losses(reports: DataFrame) -> DataFrame:
     A drive continues while the vehicle stays on its carriageway, uses no ramp and covers a
     plausible distance. A step of three intervals has lost two reports.
 
-    An outage is a silence of a whole expressway across which some drive continues. Vehicles that
-    turn up in mid-road right after it entered during it, and about as many left during it, so
-    each of them stands for one vehicle's reports over the whole outage.
+    An outage is a silence of a whole expressway that cuts off several vehicles in mid-road. Those
+    that turn up in mid-road right after it entered during it, and about as many left, so each of
+    them stands for one vehicle's reports over the whole outage.
     """
     steps = materialize(_steps(reports), "steps")
     drives = steps.where(F.isnotnull("silent_for"))
     strays = steps.where(F.isnull("silent_for") & (F.col("lane") != ENTRY_LANE)).drop("silent_for")
-    after_outages = strays.join(_outage_ends(reports, drives), ["xway", "time"])
+    after_outages = strays.join(_outage_ends(reports), ["xway", "time"])
     return (
         _due_by_hour(drives.unionByName(after_outages))
         .groupBy("hour_no", "xway")
@@ -54,7 +56,7 @@ def _steps(reports: DataFrame) -> DataFrame:
     return steps.select("xway", "time", "lane", F.when(continues, seconds).alias("silent_for"))
 
 
-def _outage_ends(reports: DataFrame, drives: DataFrame) -> DataFrame:
+def _outage_ends(reports: DataFrame) -> DataFrame:
     """Each second of the first interval after an outage, with the outage's length."""
     heard = materialize(reports.select("xway", "time").distinct(), "heard")
     silences = (
@@ -64,10 +66,17 @@ def _outage_ends(reports: DataFrame, drives: DataFrame) -> DataFrame:
         .where(F.col("length") > 2 * REPORT_INTERVAL)
     )
     delay = F.explode(F.lit(list(range(REPORT_INTERVAL))))
-    ends = silences.withColumn("delay", delay).withColumn("time", F.try_add("end", "delay"))
-    crossed = ends.join(drives, ["xway", "time"]).select("xway", "end")
-    outages = ends.join(crossed, ["xway", "end"], "left_semi")
-    return outages.select("xway", "time", F.col("length").alias("silent_for"))
+    seconds = materialize(silences, "silences").withColumn("delay", delay)
+    outages = (
+        seconds.withColumn("time", difference(F.col("end") - F.col("length"), "delay"))
+        .join(reports.where(F.col("lane") != EXIT_LANE), ["xway", "time"])
+        .groupBy("xway", "end")
+        .agg(F.count_distinct("vid").alias("n_cut_off"))
+        .where(F.col("n_cut_off") >= _FEWEST_CUT_OFF)
+    )
+    return seconds.join(outages, ["xway", "end"], "left_semi").select(
+        "xway", F.try_add("end", "delay").alias("time"), F.col("length").alias("silent_for")
+    )
 
 
 def _due_by_hour(holes: DataFrame) -> DataFrame:

@@ -12,12 +12,16 @@ silences AS (
     SELECT xway, "time" AS ended, "time" - lag("time") OVER (PARTITION BY xway ORDER BY "time") AS n
     FROM (SELECT DISTINCT xway, "time" FROM reports) QUALIFY n > 60
 ),
+outages AS (
+    SELECT xway, ended, n FROM silences JOIN reports USING (xway)
+    WHERE "time" BETWEEN ended - n - 29 AND ended - n AND lane <> 4
+    GROUP BY xway, ended, n HAVING count(DISTINCT vid) >= 3
+),
 holes AS (
     SELECT xway, "time", duration FROM steps WHERE continues
     UNION ALL
-    SELECT xway, "time", n FROM steps JOIN silences USING (xway)
-    WHERE "time" BETWEEN ended AND ended + 29
-    QUALIFY bool_or(continues) OVER (PARTITION BY xway, ended) AND NOT continues AND lane <> 0
+    SELECT xway, "time", n FROM steps JOIN outages USING (xway)
+    WHERE "time" BETWEEN ended AND ended + 29 AND NOT continues AND lane <> 0
 )
 SELECT floor(("time" - 30 * back) / 3600)::BIGINT AS hour_no, xway,
        count(*) FILTER (back = 0) AS n_received, count(*) FILTER (back > 0) AS n_lost,

@@ -36,12 +36,15 @@ def test_a_long_hole_is_charged_to_the_hours_in_which_reports_were_due(ask):
     assert found == [(0, 0, 1, 9, 0.9), (1, 0, 2, 11, 11 / 13)]
 
 
-def test_losses_are_close_to_the_number_of_reports_deleted(ask):
+@pytest.mark.parametrize("trip_reports", [(30, 60), (10, 20)], ids=["long trips", "short trips"])
+def test_losses_are_close_to_the_number_of_reports_deleted(ask, trip_reports):
     chance, sent = random.Random(0), []
     for vid, start in enumerate(range(0, 9000, 7)):
-        lanes = [0, *[2] * chance.randint(30, 60), 4]
+        lanes = [0, *[2] * chance.randint(*trip_reports), 4]
         sent += [(start + 30 * step, vid, lane, 2000 * step) for step, lane in enumerate(lanes)]
-    deleted = {row for row in sent if 3300 <= row[0] < 4200 or chance.random() < 0.02}
+    # Outside an outage, a lost report on a ramp leaves no hole to be seen.
+    deleted = {row for row in sent if row[2] == 2 and chance.random() < 0.02}
+    deleted |= {row for row in sent if 3300 <= row[0] < 4200}
     found = ask("lost_report_rates", "time vid lane pos", set(sent) - deleted)
     truth = Counter(time // 3600 for time, *_ in deleted)
     assert {hour: n_lost for hour, _, _, n_lost, _ in found} == pytest.approx(truth, rel=0.1)
