@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +29,7 @@ from milepost.llm.batches import map_texts, offsets_of, runs
 from milepost.llm.corpus import document_key
 from milepost.llm.minhash import Similarity
 from milepost.operators.components import connected_components
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import ScratchTable, materialize
 
 # One side of a tile holds about this many nodes, or fewer if their sets are larger than usual.
 _BLOCK_NODES = 256
@@ -71,20 +72,26 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """`doc_id`, `key`, `n_shingles` and an arbitrary `group` number for each row."""
     texts = docs.select("doc_id", document_key().alias("key"), "text")
-    sketches = materialize(_sketches(texts, similarity), "sketches")
-    classes = sketches.groupBy("content").agg(F.min("row").alias("node"))
-    nodes = sketches.where("n_shingles > 0").withColumnRenamed("row", "node")
-    members = _bucket_members(nodes.join(classes, "node", "left_semi"), similarity)
-    candidates = materialize(_candidates(members, nodes, texts, similarity), "candidates")
-    members = _with_leaders(members, candidates, block_nodes)
-
-    links = _links(_leader_tiles(members), candidates, similarity)
-    groups = _components(links)
-    further = _links(_remaining_tiles(members, groups), candidates, similarity)
-    if not further.isEmpty():
-        groups = _components(links.union(further))
-    rows = sketches.join(classes, "content").select("doc_id", "key", "n_shingles", "node")
-    return materialize(_with_group(rows, groups).drop("node"), "groups")
+    with ExitStack() as cleanup:
+
+        def stored(rows: DataFrame, label: str) -> DataFrame:
+            return cleanup.enter_context(ScratchTable(rows, label))
+
+        sketches = stored(_sketches(texts, similarity), "sketches")
+        classes = sketches.groupBy("content").agg(F.min("row").alias("node"))
+        nodes = sketches.where("n_shingles > 0").withColumnRenamed("row", "node")
+        distinct = nodes.join(classes, "node", "left_semi")
+        members = stored(_bucket_members(distinct, similarity), "buckets")
+        candidates = stored(_candidates(members, nodes, texts, similarity), "candidates")
+        members = stored(_with_leaders(members, candidates, block_nodes), "followers")
+
+        links = stored(_links(_leader_tiles(members), candidates, similarity), "links")
+        groups = _components(links)
+        further = stored(_links(_remaining_tiles(members, groups), candidates, similarity), "links")
+        if not further.isEmpty():
+            groups = _components(links.union(further))
+        rows = sketches.join(classes, "content").select("doc_id", "key", "n_shingles", "node")
+        return materialize(_with_group(rows, groups).drop("node"), "groups")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -108,7 +115,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
     entries = nodes.select("node", "signature", bands).select(bucket, "band", "node")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    return materialize(entries.join(shared.where("bucket_size > 1"), "bucket"), "buckets")
+    return entries.join(shared.where("bucket_size > 1"), "bucket")
 
 
 def _candidates(
@@ -136,7 +143,7 @@ def _with_leaders(members: DataFrame, candidates: DataFrame, block_nodes: int) -
     rated = members.join(candidates.select("node", "centrality", load.alias("load")), "node")
     leader = F.max_by("node", F.struct("centrality", "node")).alias("leader")
     followers = rated.join(rated.groupBy("bucket").agg(leader), "bucket").where("node != leader")
-    return materialize(followers.select("bucket", "band", "node", "leader", "load"), "followers")
+    return followers.select("bucket", "band", "node", "leader", "load")
 
 
 def _block(n_blocks: str) -> Column:
@@ -219,7 +226,7 @@ def _links(tiles: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
     signed = tiles.join(candidates.select("node", "signature"), "node")
     surviving = gathered(signed).mapInArrow(prune, signed.schema.toNullable())
     with_sets = surviving.join(candidates.select("node", "shingles"), "node")
-    return materialize(gathered(with_sets).mapInArrow(verify, "a BIGINT, b BIGINT"), "links")
+    return gathered(with_sets).mapInArrow(verify, "a BIGINT, b BIGINT")
 
 
 def _plausible_pairs(tiles: pa.ListArray, similarity: Similarity) -> Iterator[np.ndarray]:
