@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.arguments import require_integer
 from milepost.functions.line_format import is_valid_line
@@ -28,11 +29,10 @@ from milepost.session import cached
 from milepost.sources.lines import (
     LineFormat,
     in_arrival_order,
-    invalid_lines,
     lines_where,
     read_lines,
+    reports_or_lines,
     strict_reports,
-    valid_reports,
 )
 from milepost.sources.scratch import scratch_path
 from milepost.sources.sinks import new_outputs, read_csv, write_csv, write_table
@@ -118,10 +118,10 @@ def _reports(
     if quarantine_path is None:
         yield in_arrival_order(strict_reports(lines, wanted), line_format)
         return
-    wanted_or_invalid = lines_where(lines, wanted | ~is_valid_line())
-    with cached(wanted_or_invalid):
-        write_table(invalid_lines(wanted_or_invalid).hint("rebalance"), quarantine_path)
-        yield in_arrival_order(valid_reports(wanted_or_invalid), line_format)
+    with cached(reports_or_lines(lines_where(lines, wanted | ~is_valid_line()))) as sifted:
+        invalid = sifted.where(F.isnotnull("line")).select(*lines.columns)
+        write_table(invalid.hint("rebalance"), quarantine_path)
+        yield in_arrival_order(sifted.where(F.isnull("line")).drop("line"), line_format)
 
 
 def exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

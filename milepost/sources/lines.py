@@ -97,6 +97,12 @@ def valid_reports(lines: DataFrame) -> DataFrame:
     return _typed(lines.where(is_valid_line()))
 
 
+def reports_or_lines(lines: DataFrame) -> DataFrame:
+    """Every line as a typed report. Only an invalid one keeps its `line`; its fields are void."""
+    marked = lines.withColumn("invalid", F.when(~is_valid_line(), F.col("line")))
+    return _typed(marked).withColumnRenamed("invalid", "line")
+
+
 def strict_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
     """The wanted typed reports. Any invalid line, wanted or not, fails the Spark job.
 
