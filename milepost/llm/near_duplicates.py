@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from milepost.llm.batches import map_texts, offsets_of, runs
 from milepost.llm.corpus import document_key
 from milepost.llm.minhash import Similarity
+from milepost.llm.skew import totals_by
 from milepost.operators.components import connected_components
 from milepost.sources.scratch import ScratchTable, materialize
 
 # One side of a tile holds about this many nodes, or fewer if their sets are larger than usual.
 _BLOCK_NODES = 256
 _USUAL_SHINGLES = 2048
+# Loads are whole numbers, so that their sums come out the same whenever they are recomputed.
+_FULL_LOAD = 2**20
 # So many links fit comfortably in the task that contracts them.
 _LINKS_PER_TASK = 1_000_000
 
@@ -49,7 +52,7 @@ def near_duplicate_groups(
     null id names a group only if it has no other. `block_nodes` does not affect the result.
     """
     grouped = _grouped(docs, similarity or Similarity(), block_nodes)
-    names = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    names = totals_by(grouped, "group", F.min("doc_id").alias("component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return grouped.join(names, "group").select("doc_id", "n_shingles", "component_id", kept)
 
@@ -78,7 +81,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_nodes: int) -> DataF
             return cleanup.enter_context(ScratchTable(rows, label))
 
         sketches = stored(_sketches(texts, similarity), "sketches")
-        classes = sketches.groupBy("content").agg(F.min("row").alias("node"))
+        classes = totals_by(sketches, "content", F.min("row").alias("node"))
         nodes = sketches.where("n_shingles > 0").withColumnRenamed("row", "node")
         distinct = nodes.join(classes, "node", "left_semi")
         members = stored(_bucket_members(distinct, similarity), "buckets")
@@ -114,7 +117,7 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     bands = F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))).alias("band")
     bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
     entries = nodes.select("node", "signature", bands).select(bucket, "band", "node")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
+    shared = totals_by(entries, "bucket", F.count("*").alias("bucket_size"))
     return entries.join(shared.where("bucket_size > 1"), "bucket")
 
 
@@ -139,13 +142,18 @@ def _candidates(
 
 def _with_leaders(members: DataFrame, candidates: DataFrame, block_nodes: int) -> DataFrame:
     """The members other than each bucket's `leader`, with the `load` that they put on a block."""
-    load = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1.0)) / block_nodes
+    share = F.greatest(F.col("n_shingles") / _USUAL_SHINGLES, F.lit(1.0)) / block_nodes
+    load = F.ceil(F.least(share, F.lit(1.0)) * _FULL_LOAD)
     rated = members.join(candidates.select("node", "centrality", load.alias("load")), "node")
     leader = F.max_by("node", F.struct("centrality", "node")).alias("leader")
-    followers = rated.join(rated.groupBy("bucket").agg(leader), "bucket").where("node != leader")
+    followers = rated.join(totals_by(rated, "bucket", leader), "bucket").where("node != leader")
     return followers.select("bucket", "band", "node", "leader", "load")
 
 
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / _FULL_LOAD)
+
+
 def _block(n_blocks: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(n_blocks))
 
@@ -153,7 +161,7 @@ def _block(n_blocks: str) -> Column:
 def _leader_tiles(members: DataFrame) -> DataFrame:
     """Tiles with a leader on the left and a block of its followers on the right."""
     followers = members.select("leader", "node", "load").distinct()
-    leaders = followers.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks"))
+    leaders = totals_by(followers, "leader", _blocks_for(F.sum("load")).alias("n_blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
     left = leaders.select("leader", F.col("leader").alias("node"), every_block.alias("block"))
     right = followers.join(leaders, "leader").select("leader", "node", _block("n_blocks"))
@@ -177,8 +185,8 @@ def _remaining_tiles(members: DataFrame, groups: DataFrame) -> DataFrame:
     buckets = shares.groupBy("bucket").agg(
         F.count("*").alias("n_groups"),
         F.max_by("group", "load").alias("largest"),
-        F.ceil(F.max("load")).alias("n_inside"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_outside"),
+        _blocks_for(F.max("load")).alias("n_inside"),
+        _blocks_for(F.sum("load") - F.max("load")).alias("n_outside"),
     )
     divided = materialize(buckets.where("n_groups > 1"), "divided")
     inside, n_outside = F.col("group") == F.col("largest"), F.col("n_outside")
