@@ -25,7 +25,7 @@ _MAX_SWEEPS = 100
 _RATE = 0.02
 # One knapsack table serves a whole sweep while prices fall and lengths run out. It is marked down
 # by so many sweeps' discounts, or room would be kept for pieces that are gone.
-_MARKDOWN = 6
+_MARKDOWN = 14
 _NEGLIGIBLE = 1e-12
 
 
