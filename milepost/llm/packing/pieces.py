@@ -6,6 +6,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,8 +20,8 @@ from milepost.llm.batches import chunks
 ID_BYTES = 4
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-# A worker remembers this many words of up to this many bytes, in some 150 MB.
-_MAX_WORDS = 2**20
+# A worker remembers this many words of up to this many bytes, in some 50 MB.
+_MAX_WORDS = 340_000
 _MAX_WORD_BYTES = 40
 _PROBE = "The Quick,  brown fox's DEN.\n\tIsn't it 12.5 km; Über-weit?! x: y"
 
@@ -103,7 +104,7 @@ class Encoder:
 
 
 class _WordIds(dict):
-    """The packed ids of recent words."""
+    """The packed ids of words. Common ones turn up early, so the newer half makes room."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._model = tokenizer, tokenizer.model
@@ -115,7 +116,9 @@ class _WordIds(dict):
             ids = _packed(self._tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(word) <= _MAX_WORD_BYTES:
             if len(self) >= _MAX_WORDS:
+                older = list(islice(self.items(), _MAX_WORDS // 2))
                 self.clear()
+                self.update(older)
             self[word] = ids
         return ids
 
