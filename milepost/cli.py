@@ -65,9 +65,10 @@ def _parser() -> ArgumentParser:
 def _add_feed_options(parser: ArgumentParser, windowed: bool = True) -> ArgumentParser:
     parser.add_argument("--input", required=True, help="file or folder of report lines")
     parser.add_argument("--output", required=True, help="folder for the result")
-    parser.add_argument(
-        "--quarantine", required=not windowed, help="put invalid lines here instead of failing"
-    )
+    invalid = parser.add_mutually_exclusive_group(required=not windowed)
+    invalid.add_argument("--quarantine", help="put invalid lines here instead of failing")
+    if windowed:
+        invalid.add_argument("--strict", action="store_true", help="fail on them, even as a stream")
     parser.add_argument("--line-format", choices=get_args(LineFormat), default="text")
     stream = parser.add_argument_group("streaming")
     stream.add_argument("--checkpoint", help="run as a stream that keeps its progress here")
@@ -124,8 +125,8 @@ def _run_feed_job(args: Namespace, batch: Callable, stream: Callable, **settings
                 raise ValueError(f"--{option.replace('_', '-')} needs --checkpoint")
         batch(_session(), args.input, args.output, **settings)
         return
-    if args.quarantine is None:
-        raise ValueError("a stream needs --quarantine, or one bad line would block it for good")
+    if args.quarantine is None and not args.strict:
+        raise ValueError("a stream needs --quarantine, or --strict to stop at an invalid line")
     if "lateness_seconds" in args:
         settings["lateness_seconds"] = args.lateness_seconds or 0
     run = StreamRun(args.checkpoint, args.until or "stopped", args.max_files_per_trigger)

@@ -104,14 +104,19 @@ def reports_or_lines(lines: DataFrame) -> DataFrame:
 
 
 def strict_reports(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The wanted typed reports. Any invalid line, wanted or not, fails the Spark job.
+    """The typed reports of the `checked_lines`."""
+    return _typed(checked_lines(lines, wanted))
+
+
+def checked_lines(lines: DataFrame, wanted: Column | None = None) -> DataFrame:
+    """The wanted lines. Any invalid line, wanted or not, fails the Spark job.
 
     The check and the filter are one expression, so the optimizer cannot discard a line before
     it has been checked.
     """
     complaint = F.format_string("invalid report line in %s: '%s'", "source_file", "line")
     checked = F.when(is_valid_line(), True if wanted is None else wanted)
-    return _typed(lines_where(lines, checked.otherwise(F.raise_error(complaint))))
+    return lines_where(lines, checked.otherwise(F.raise_error(complaint)))
 
 
 def _typed(lines: DataFrame) -> DataFrame:

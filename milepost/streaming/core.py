@@ -2,6 +2,10 @@
 
 They use the same plans as the batch jobs, and give the same rows as long as no report is later
 than `lateness_seconds` allows. Every line is validated, and invalid ones go to the quarantine.
+
+With a `quarantine_path` of None a stream is strict. It reads each line only once, and an invalid
+one fails its micro-batch before that writes anything. The stream can then be resumed from the same
+checkpoint with a quarantine.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from milepost.session import cached
 from milepost.sources.lines import (
     LINE_SCHEMA,
     LineFormat,
+    checked_lines,
     in_arrival_order,
     invalid_lines,
     lines_where,
@@ -48,7 +53,7 @@ def run_exit_lane_stream(
     output_path: str,
     run: StreamRun,
     *,
-    quarantine_path: str,
+    quarantine_path: str | None,
     lateness_seconds: int = 0,
     line_format: LineFormat = "text",
 ) -> None:
@@ -68,7 +73,7 @@ def run_radar_stream(
     radar: Radar,
     run: StreamRun,
     *,
-    quarantine_path: str,
+    quarantine_path: str | None,
     lateness_seconds: int = 0,
     line_format: LineFormat = "text",
 ) -> None:
@@ -93,7 +98,7 @@ def run_average_speed_stream(
     segment: int,
     run: StreamRun,
     *,
-    quarantine_path: str,
+    quarantine_path: str | None,
     fastest_path: str | None = None,
     lateness_seconds: int = 0,
     line_format: LineFormat = "text",
@@ -123,18 +128,26 @@ def run_average_speed_stream(
 
 
 def _reports(
-    job: StreamJob, input_path: str, line_format: LineFormat, wanted: Column, quarantine_path: str
+    job: StreamJob, path: str, line_format: LineFormat, wanted: Column, quarantine_path: str | None
 ) -> DataFrame:
-    """The reports that a job wants. A query of its own checks every line for the quarantine."""
-    lines = job.read_lines(input_path, line_format)
-    quarantine = job.output(quarantine_path, LINE_SCHEMA)
+    """The reports that a job wants, out of the lines that arrive under a path."""
+    lines = job.read_lines(path, line_format)
+    if quarantine_path is None:
+        kept = checked_lines(lines, wanted)
+    else:
+        _add_quarantine(job, lines, line_format, quarantine_path)
+        kept = lines_where(lines, wanted)
+    return in_arrival_order(valid_reports(number_lines(kept, line_format)), line_format)
+
+
+def _add_quarantine(job: StreamJob, lines: DataFrame, line_format: LineFormat, path: str) -> None:
+    """Give the job a query of its own that checks every line and sets the invalid ones aside."""
+    quarantine = job.output(path, LINE_SCHEMA)
 
     def set_aside(arrived: DataFrame, batch: int) -> None:
         quarantine.append(invalid_lines(number_lines(arrived, line_format)), batch)
 
     job.on_batch("quarantine", lines, set_aside)
-    kept = number_lines(lines_where(lines, wanted), line_format)
-    return in_arrival_order(valid_reports(kept), line_format)
 
 
 def stream_exit_lane_usage(spark: SparkSession, data_dir: str) -> DataFrame:

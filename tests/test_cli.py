@@ -30,8 +30,9 @@ def test_a_job_with_two_outputs(run, tmp_path):
     assert written_lines(tmp_path / "fastest") == worked_example.FASTEST
 
 
-def test_a_checkpoint_makes_a_job_a_stream(run, tmp_path):
-    run("exit-lanes --checkpoint {}/checkpoint --quarantine {}/bad --until caught_up")
+@pytest.mark.parametrize("mode", ["--quarantine {}/bad", "--strict"])
+def test_a_checkpoint_makes_a_job_a_stream(run, tmp_path, mode):
+    run("exit-lanes --checkpoint {}/checkpoint --until caught_up " + mode)
     assert written_lines(tmp_path / "out") == sorted({*worked_example.EXIT_USAGE} - {"10805,2,4,1"})
 
 
@@ -47,6 +48,8 @@ def test_ingest(spark, run, tmp_path, mode):
         RADAR,
         f"{RADAR} --window-seconds 0",
         "exit-lanes --checkpoint {}/checkpoint",
+        "exit-lanes --strict --quarantine {}/bad",
+        "ingest",
         "exit-lanes --lateness-seconds 0",
         "exit-lanes --until caught_up",
         "exit-lanes --max-files-per-trigger 1",

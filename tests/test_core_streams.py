@@ -23,13 +23,13 @@ def feed(tmp_path):
 def count_exits(spark, tmp_path, feed):
     """Runs the exit-lane stream from its checkpoint and returns all that it has written so far."""
 
-    def run(until, files_per_batch=None, **settings):
+    def run(until, files_per_batch=None, strict=False, **settings):
         run_exit_lane_stream(
             spark,
             str(feed),
             f"{tmp_path}/usage",
             StreamRun(f"{tmp_path}/checkpoint", until, files_per_batch, trigger_seconds=0),
-            quarantine_path=f"{tmp_path}/bad",
+            quarantine_path=None if strict else f"{tmp_path}/bad",
             **settings,
         )
         return written_lines(tmp_path / "usage")
@@ -125,6 +125,21 @@ def test_invalid_lines_are_quarantined_once_despite_a_crash(spark, tmp_path, fee
     assert [row.line for row in quarantine.collect()] == BAD_LINES
 
 
+# The corrupt lines are made up for the test. The job would keep neither of them.
+@pytest.mark.parametrize("line", ["", "200,1,50,0,2,0,10,x"])
+def test_a_strict_stream_stops_at_an_invalid_line_and_can_go_on_with_a_quarantine(
+    spark, tmp_path, feed, count_exits, line
+):
+    deliver_exits(feed, 100, 3600)
+    assert count_exits("caught_up", strict=True) == ["100,0,4,1"]
+    deliver_lines(feed, ["3700,1,50,0,4,0,10,52800", line, "7200,1,50,0,4,0,10,52800"])
+    with pytest.raises(Exception, match="invalid report line in .*0002.csv"):
+        count_exits("caught_up", strict=True)
+    assert written_lines(tmp_path / "usage") == ["100,0,4,1"]
+    assert count_exits("end_of_input") == ["100,0,4,1", "3600,0,4,2", "7200,0,4,1"]
+    assert [row.line for row in spark.read.parquet(f"{tmp_path}/bad").collect()] == [line]
+
+
 def run_radar(spark, tmp_path, radar, files_per_batch=None):
     run = StreamRun(f"{tmp_path}/checkpoint", "end_of_input", files_per_batch)
     hits = tmp_path / "hits"
