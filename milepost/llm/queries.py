@@ -44,7 +44,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's importance weight toward the well-rated ones, and whether it is drawn."""
+    """Each document's importance weight toward the well-rated ones, and whether it is kept."""
     docs, labels = (read_corpus(spark, data_dir, name) for name in ("documents", "labels"))
     return select_by_quality(docs, labels).drop("key")
 
