@@ -52,6 +52,16 @@ def test_quality_on_held_out_ratings(spark, sample_dir):
     assert queries.document_quality(spark, sample_dir).count() == len(selected)
 
 
+def test_toxicity_on_held_out_ratings(spark, large_sample_dir):
+    docs, labels = (read_corpus(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    judged = select_by_quality(docs, labels.where("doc_id % 2 = 0"))
+    found = {row.doc_id for row in judged.where("toxic").collect()}
+    ratings = column(large_sample_dir, "labels", "toxic")
+    harmless, toxic = ({n for n in ratings if n % 2 and ratings[n] == rating} for rating in (0, 1))
+    assert len(found & toxic) >= 0.85 * len(toxic)
+    assert len(found & harmless) <= 0.005 * len(harmless)
+
+
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = column(sample_dir, "documents", "lang")
     found = queries.document_languages(spark, sample_dir).collect()
