@@ -9,6 +9,7 @@ import pytest
 
 from milepost.llm.minhash import Similarity
 from milepost.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from milepost.sources.scratch import ScratchTable, materialize
 from tests.llm.texts import documents, folded, odd_rows, prose, unordered
 
 
@@ -75,6 +76,33 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert unordered(kept.select("doc_id", "text").collect()) == unordered(expected)
 
 
+@pytest.fixture
+def stored_plans(monkeypatch, capsys):
+    """Gives the physical plans of all scratch tables written so far."""
+    store = ScratchTable.__init__
+
+    def explain_and_store(table, rows, label):
+        rows.explain()
+        store(table, rows, label)
+
+    monkeypatch.setattr(ScratchTable, "__init__", explain_and_store)
+    return lambda: capsys.readouterr().out
+
+
+def near_pair(spark):
+    text = prose("original", 200)
+    return documents(spark, [(1, text), (2, edited(text, 1, 0))])
+
+
+def test_dropping_near_duplicates_broadcasts_nothing(spark, stored_plans):
+    settings = spark.conf.getAll
+    kept = materialize(drop_near_duplicates(near_pair(spark)), "kept")
+    assert [row.doc_id for row in kept.collect()] == [1]
+    plans = stored_plans()
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    assert spark.conf.getAll == settings
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
