@@ -103,6 +103,13 @@ def test_dropping_near_duplicates_broadcasts_nothing(spark, stored_plans):
     assert spark.conf.getAll == settings
 
 
+def test_naming_the_groups_broadcasts_nothing(spark, stored_plans):
+    groups = materialize(near_duplicate_groups(near_pair(spark)), "named")
+    assert [row.component_id for row in groups.collect()] == [1, 1]
+    plans = stored_plans()
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
