@@ -92,7 +92,7 @@ def test_base_secrets(spark, sample_dir):
     expected = []
     for doc_id, text in column(sample_dir, "documents", "text").items():
         by_kind = [
-            [(kind, *match.span(1)) for match in re.finditer(pattern, text) if len(match[1]) >= n]
+            [(kind, *match.span()) for match in re.finditer(pattern, text) if len(match[1]) >= n]
             for kind, pattern, n in kinds
         ]
         in_order = sorted(sum(by_kind, []), key=lambda span: span[1])

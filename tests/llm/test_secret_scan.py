@@ -11,9 +11,9 @@ from tests.llm.texts import documents, odd_rows, table, unordered
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "X" * 16
 SCENES = {
-    f'😀 token = "{HEX}"': [("assign", 11, 43), ("hex", 11, 43)],
+    f'😀 token = "{HEX}"': [("assign", 2, 43), ("hex", 11, 43)],
     f"{ACCESS} {ACCESS[:-1]} {HEX[:23]} {HEX[:24]}": [("access", 0, 20), ("hex", 65, 89)],
-    "PassWord':'hunter2' apikey=short": [("assign", 11, 18)],
+    "PassWord':'hunter2' apikey=short": [("assign", 0, 18)],
     "token=token: consumed": [],
     "toKen=abcdefgh ſecret=abcdefgh token\t=abcdefgh": [],
     "ghp_" + "Z" * 36: [("github", 0, 40)],
@@ -76,6 +76,14 @@ def test_redaction_changes_only_secrets_and_lengths(spark, tmp_path):
     assert unordered(row[:3] for row in redacted.collect()) == unordered(clean + cleaned)
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_redacted(spark, tmp_path):
+    ledger = SecretLedger(spark, str(tmp_path))
+    docs = documents(spark, [(1, f"é {HEX}api_key: 'madeup123'")])
+    found = (("hex", 2, 35), ("assign", 34, 53))
+    assert unordered(ledger.scan(docs).collect()) == [(1, found)]
+    assert ledger.redact(docs).first().text == "é [REDACTED]pi_key: '[REDACTED]'"
+
+
 def test_no_documents_and_no_rules(spark, tmp_path):
     assert SecretLedger(spark, str(tmp_path)).scan(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="at least one rule"):
