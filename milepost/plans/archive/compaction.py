@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import hour_no
+from milepost.operators.shuffles import merge_in_ranges
 from milepost.road import REPORT_FIELDS
 from milepost.sources.feed_table import FeedTable
 from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
@@ -54,11 +55,11 @@ def run_merge(
     merged = AppendTable(spark, merged_path, MERGED_SCHEMA, partition_by=["hour_no"])
 
     def add(reports: DataFrame, origin: str) -> None:
-        labelled = reports.select("*", hour_no(), F.lit(origin).alias("origin"))
-        merged.append(labelled.hint("rebalance", "hour_no"))
+        # Each partition is a range of arrivals or of times, and so writes to only a few hours.
+        merged.append(reports.select("*", hour_no(), F.lit(origin).alias("origin")))
 
     if not merged.numbers():
-        add(archive.dropDuplicates(["seq"]), "archive")
+        add(merge_in_ranges(archive, ["seq"], lambda rows: rows.dropDuplicates(["seq"])), "archive")
 
     lines = read_lines(spark, lines_path, line_format)
     with ScratchTable(valid_reports(lines).drop("source_file"), "offered") as offered:
@@ -73,16 +74,20 @@ def run_merge(
 def _not_yet_held(offered: DataFrame, held: DataFrame) -> DataFrame:
     """The first of each offered report that is not held.
 
-    One aggregate over both sides does the work of an anti-join, and merges the copies of either
-    side before the shuffle.
+    One aggregate over both sides does the work of an anti-join, and merges the copies of either.
     """
-    return (
+
+    def first_offers(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REPORT_FIELDS).agg(
+            F.min("seq").alias("seq"), F.bool_or("is_held").alias("is_held")
+        )
+
+    both = (
         offered.select(*REPORT_FIELDS, "seq")
         .unionByName(held.select(*REPORT_FIELDS), allowMissingColumns=True)
-        .groupBy(*REPORT_FIELDS)
-        .agg(F.min("seq").alias("seq"), F.bool_or(F.col("seq").isNull()).alias("is_held"))
-        .where(~F.col("is_held"))
+        .withColumn("is_held", F.col("seq").isNull())
     )
+    return merge_in_ranges(both, REPORT_FIELDS, first_offers).where(~F.col("is_held"))
 
 
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:

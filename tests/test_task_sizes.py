@@ -4,11 +4,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from milepost.operators import shuffles
+from milepost.plans.archive import compaction
 from milepost.session import session_settings
+from milepost.sources.stored import AppendTable
 from milepost.sources.tables import SCHEMAS, table_path
 from milepost.streaming import sessions, settings
 from milepost.streaming.job import StreamJob
-from tests.files import arrow_table, report, rows_of
+from tests.files import arrow_table, deliver_lines, frame, report, rows_of
+from tests.test_query_plans import count_nodes, plan_of
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
@@ -36,3 +40,40 @@ def test_sessions_read_a_backlog_in_small_splits(spark, backlog_dir):
 def test_streams_only_ever_lower_the_split_size(spark, size, is_lowered):
     with session_settings(spark, {SPLIT_SIZE: size}):
         assert bool(settings.reading_settings(spark)) == is_lowered
+
+
+@pytest.fixture
+def archive(spark, monkeypatch):
+    """4,000 reports in four hours, each delivered twice, for tasks of 500 rows."""
+    monkeypatch.setattr(shuffles, "_ROWS_PER_TASK", 500)
+    rows = [report(seq, 3 * seq, pos=9000 - seq) for seq in range(4000)]
+    return frame(spark, rows * 2, "position_reports")
+
+
+def largest_partition(rows):
+    return max(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def spy_on_writes(monkeypatch, table_class, method):
+    """A list that receives the rows of every call."""
+    written, write = [], getattr(table_class, method)
+    monkeypatch.setattr(table_class, method, lambda *a: written.append(a[1]) or write(*a))
+    return written
+
+
+def test_a_merge_shuffles_once_for_each_write(spark, archive, tmp_path, monkeypatch):
+    written = spy_on_writes(monkeypatch, AppendTable, "append")
+    feed = deliver_lines(tmp_path / "feed", ["0,1,50,0,2,0,10,9000", "1,1,50,0,2,0,10,9000"])
+    merged = compaction.run_merge(archive, str(feed), f"{tmp_path}/merged", f"{tmp_path}/bad")
+    assert rows_of(merged.groupBy("origin").count()) == [("archive", 4000), ("lines", 1)]
+    assert [count_nodes(plan_of(rows), "Exchange") for rows in written[:2]] == [1, 1]
+    assert largest_partition(written[0]) <= 500
+    assert len(list(tmp_path.glob("merged/batch=0/*/*.parquet"))) < 16 + 4
+
+
+def test_a_flood_of_one_key_is_merged_before_it_meets_in_one_task(spark, archive):
+    given = []
+    flooded = archive.union(frame(spark, [report(-1, 0)] * 5000, "position_reports"))
+    merged = shuffles.merge_in_ranges(flooded, ["seq"], lambda r: given.append(r) or r.distinct())
+    assert merged.count() == 4001
+    assert largest_partition(given[-1]) <= 500
