@@ -13,6 +13,7 @@ from milepost.functions.aggregates import first_time, report_count
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.predicates import in_exit_lane, is_complete
 from milepost.operators.search import count_leading
+from milepost.operators.shuffles import merge_in_ranges
 from milepost.road import REPORT_FIELDS
 from milepost.session import cached
 from milepost.sources.scratch import materialize, scratch_path
@@ -35,18 +36,32 @@ _MAX_RANGES = 2**16
 
 def unaudited(archive: DataFrame) -> DataFrame:
     """Each archived report once, in the audited form but with no decision yet."""
+    return _undecided(archive.dropDuplicates(["seq"]))
+
+
+def _undecided(archive: DataFrame) -> DataFrame:
     undecided = F.lit(None).cast("long")
-    return archive.dropDuplicates(["seq"]).withColumns(
+    return archive.withColumns(
         {"correction_id": undecided, "issued": undecided, "deleted": F.lit(False)}
     )
 
 
 def with_corrections(audited: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Apply upserts and deletes. Per report the latest wins, by `issued`, then `correction_id`."""
+    """Apply upserts and deletes. Per report the latest wins, by `issued`, then `correction_id`.
+
+    The same shuffle merges repeated rows and leaves each partition with one range of `seq`.
+    """
+
+    def both_sides(rows: DataFrame) -> DataFrame:
+        sides = (F.first(side, ignorenulls=True).alias(side) for side in ("held", "offered"))
+        return rows.groupBy("seq").agg(*sides)
+
+    held = audited.select("seq", F.struct("received", *_DECISION).alias("held"))
+    rows = held.unionByName(_latest_decisions(corrections), allowMissingColumns=True)
+    decided = F.when(F.isnotnull("held"), F.col("held").dropFields("received"))
     return (
-        audited.select("seq", "received", F.struct(*_DECISION).alias("held"))
-        .join(_latest_decisions(corrections), "seq", "full")
-        .select("seq", "received", F.greatest("held", "offered").alias("winner"))
+        merge_in_ranges(rows, ["seq"], both_sides)
+        .select("seq", "held.received", F.greatest(decided, "offered").alias("winner"))
         .select("seq", "received", "winner.*")
     )
 
@@ -99,11 +114,10 @@ def run_corrections(
         return [number for (number,) in with_range(rows).select("range_no").distinct().collect()]
 
     def publish(audited: DataFrame, decisions: DataFrame, version: int) -> None:
-        corrected = with_range(with_corrections(audited, decisions))
-        table.publish(corrected.hint("rebalance", "range_no") if cuts else corrected, version)
+        table.publish(with_range(with_corrections(audited, decisions)), version)
 
     if table.last_version is None:
-        publish(unaudited(archive), corrections, 0)
+        publish(_undecided(archive), corrections, 0)
     elif changed := ranges_of(_news(table.read(ranges_of(corrections)), corrections)):
         relevant = with_range(corrections).where(F.col("range_no").isin(changed))
         publish(table.read(changed), relevant, table.last_version + 1)

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators import shuffles
-from milepost.plans.archive import compaction
+from milepost.plans.archive import compaction, corrections
 from milepost.session import session_settings
-from milepost.sources.stored import AppendTable
+from milepost.sources.stored import AppendTable, DividedTable
 from milepost.sources.tables import SCHEMAS, table_path
 from milepost.streaming import sessions, settings
 from milepost.streaming.job import StreamJob
@@ -77,3 +77,15 @@ def test_a_flood_of_one_key_is_merged_before_it_meets_in_one_task(spark, archive
     merged = shuffles.merge_in_ranges(flooded, ["seq"], lambda r: given.append(r) or r.distinct())
     assert merged.count() == 4001
     assert largest_partition(given[-1]) <= 500
+
+
+def test_corrections_shuffle_the_archive_once(spark, archive, tmp_path, monkeypatch):
+    written = spy_on_writes(monkeypatch, DividedTable, "publish")
+    log = [report(7, 0, correction_id=1, issued=0, kind="delete")]
+    log = frame(spark, log, "report_corrections")
+    table = corrections.run_corrections(archive, log, str(tmp_path), rows_per_range=1000)
+    assert rows_of(table.select("seq")) == [(seq,) for seq in range(4000) if seq != 7]
+    # The other shuffle is that of the corrections alone.
+    assert count_nodes(plan_of(written[0]), "Exchange") == 2
+    assert largest_partition(written[0]) <= 500
+    assert len(list(tmp_path.glob("version=0/*/*.parquet"))) < 17 + 8
