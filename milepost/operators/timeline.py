@@ -43,7 +43,7 @@ class Timeline:
     the one that is lowest in `first_by` or, without that, any, since they must then be identical.
 
     Large keys are spread over many tasks (see `Slicing`). The row at a cut also heads the next
-    slice, so every two successive rows meet in exactly one task. `rows` is scanned once right
+    slice, so every two successive rows meet in exactly one task. `rows` is scanned right
     away, for the cuts, and must give the same rows when it is scanned again. It is shuffled once,
     unless a flood of copies has to be merged beforehand.
     """
@@ -66,7 +66,7 @@ class Timeline:
         if slicing.flooded:
             rows = first_of_copies(rows, [*keys, *order], first_by)
         further_slices = F.when(F.col("on_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
-        sliced = (
+        sliced = slicing.spread(
             slicing.assign(rows)
             .withColumn("further", F.explode(further_slices))
             .withColumn("slice", F.col("slice") + F.col("further"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators import shuffles
 from milepost.plans.archive import compaction, corrections
+from milepost.plans.histories import history_by_second
+from milepost.plans.safety.wrong_way import backward_runs
 from milepost.session import session_settings
 from milepost.sources.stored import AppendTable, DividedTable
 from milepost.sources.tables import SCHEMAS, table_path
@@ -89,3 +91,8 @@ def test_corrections_shuffle_the_archive_once(spark, archive, tmp_path, monkeypa
     assert count_nodes(plan_of(written[0]), "Exchange") == 2
     assert largest_partition(written[0]) <= 500
     assert len(list(tmp_path.glob("version=0/*/*.parquet"))) < 17 + 8
+
+
+def test_a_long_history_is_followed_in_small_tasks(archive):
+    assert largest_partition(history_by_second(archive, "pos").steps()) < 800
+    assert rows_of(backward_runs(archive)) == [(1, 0, 11_997, 0, 0, 3999, 3999)]
