@@ -26,15 +26,17 @@ def compact(archive: DataFrame) -> DataFrame:
 
     Rows are copies if their eight fields are equal, nulls included.
     """
-    return (
-        archive.groupBy(*REPORT_FIELDS)
-        .agg(
+
+    def first_deliveries(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*REPORT_FIELDS).agg(
             F.min("seq").alias("seq"),
             F.min_by("received", "seq").alias("received"),
-            F.count("*").alias("n_copies"),
+            F.sum("n_copies").alias("n_copies"),
         )
-        .select("seq", *REPORT_FIELDS, "received", "n_copies")
-    )
+
+    deliveries = archive.withColumn("n_copies", F.lit(1))
+    merged = merge_in_ranges(deliveries, REPORT_FIELDS, first_deliveries)
+    return merged.select("seq", *REPORT_FIELDS, "received", "n_copies")
 
 
 def run_merge(

@@ -96,3 +96,9 @@ def test_corrections_shuffle_the_archive_once(spark, archive, tmp_path, monkeypa
 def test_a_long_history_is_followed_in_small_tasks(archive):
     assert largest_partition(history_by_second(archive, "pos").steps()) < 800
     assert rows_of(backward_runs(archive)) == [(1, 0, 11_997, 0, 0, 3999, 3999)]
+
+
+def test_compaction_groups_reports_in_small_tasks(archive):
+    compacted = compaction.compact(archive)
+    assert largest_partition(compacted) <= 500
+    assert rows_of(compacted.select("seq", "n_copies")) == [(seq, 2) for seq in range(4000)]
