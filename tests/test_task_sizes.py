@@ -11,7 +11,7 @@ from milepost.plans.safety.wrong_way import backward_runs
 from milepost.session import session_settings
 from milepost.sources.stored import AppendTable, DividedTable
 from milepost.sources.tables import SCHEMAS, table_path
-from milepost.streaming import sessions, settings
+from milepost.streaming import live_map, sessions, settings
 from milepost.streaming.job import StreamJob
 from tests.files import arrow_table, deliver_lines, frame, report, rows_of
 from tests.test_query_plans import count_nodes, plan_of
@@ -38,6 +38,11 @@ def test_sessions_read_a_backlog_in_small_splits(spark, backlog_dir):
     assert spark.conf.get(SPLIT_SIZE) == before
 
 
+def test_latest_positions_read_a_backlog_in_small_splits(spark, backlog_dir):
+    found = live_map.stream_latest_positions(spark, backlog_dir)
+    assert rows_of(found) == [(1, 19_999, 19_999, 50, 0, 2, 0, 10, 52800, 0)]
+
+
 @pytest.mark.parametrize("size, is_lowered", [("4096", False), ("16m", False), ("1GB", True)])
 def test_streams_only_ever_lower_the_split_size(spark, size, is_lowered):
     with session_settings(spark, {SPLIT_SIZE: size}):
