@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import average_speed, report_count
 from milepost.functions.predicates import in_travel_lane
+from milepost.operators.shuffles import shuffles_sized_for, task_count
 from milepost.road import MINUTE, PLACE
 from milepost.sources.folders import Folder
 from milepost.sources.scratch import scratch_path
@@ -45,17 +46,30 @@ class PositionTable:
         arrived = reports.withColumn("first_time", F.col("time"))
         if batch % self._compact_every == 0:
             self._compact(arrived, batch)
-        elif part := self._changes.append(_newest(arrived), batch):
-            self._written.append(part)
+        else:
+            self._append(arrived, batch)
 
     def read(self) -> DataFrame:
         """One row per vehicle."""
-        return _newest(self._stored()) if self._unmerged_batches() else self._snapshots.read()
+        if not self._unmerged_batches():
+            return self._snapshots.read()
+        # A part holds a vehicle only once, so even a pooled id has few rows here.
+        stored = self._stored()
+        return _newest(stored.repartition(task_count(stored.sparkSession, stored.count()), "vid"))
+
+    def _append(self, arrived: DataFrame, batch: int) -> None:
+        with shuffles_sized_for(arrived):
+            part = self._changes.append(_newest(arrived), batch)
+        if part:
+            self._written.append(part)
 
     def _compact(self, arrived: DataFrame, batch: int) -> None:
         stored = self._stored()
-        merged = _newest(stored.union(arrived.select(*stored.columns)))
-        if snapshot := self._snapshots.publish(merged, batch):
+        # A union runs in the session of its left side, and a stream shares its own with no one.
+        positions = arrived.select(*stored.columns).union(stored)
+        with shuffles_sized_for(positions):
+            snapshot = self._snapshots.publish(_newest(positions), batch)
+        if snapshot:
             for part in self._superseded:
                 part.discard()
             self._superseded, self._written = self._written, [snapshot]

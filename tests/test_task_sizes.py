@@ -12,8 +12,8 @@ from milepost.session import session_settings
 from milepost.sources.stored import AppendTable, DividedTable
 from milepost.sources.tables import SCHEMAS, table_path
 from milepost.streaming import live_map, sessions, settings
-from milepost.streaming.job import StreamJob
-from tests.files import arrow_table, deliver_lines, frame, report, rows_of
+from milepost.streaming.job import StreamJob, StreamRun
+from tests.files import arrow_table, deliver_lines, deliver_rows, frame, report, rows_of
 from tests.test_query_plans import count_nodes, plan_of
 
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
@@ -107,3 +107,38 @@ def test_compaction_groups_reports_in_small_tasks(archive):
     compacted = compaction.compact(archive)
     assert largest_partition(compacted) <= 500
     assert rows_of(compacted.select("seq", "n_copies")) == [(seq, 2) for seq in range(4000)]
+
+
+@pytest.fixture
+def positions_dir(spark, tmp_path, monkeypatch):
+    """Two batches of 6,000 vehicles and a flood of the id 0, upserted in tasks of 500 rows."""
+    monkeypatch.setattr(shuffles, "_ROWS_PER_TASK", 500)
+    vids = [*range(6000), *[0] * 2000]
+    for first_seq, time in ((0, 90), (len(vids), 30)):
+        rows = (report(seq, time, vid=vid) for seq, vid in enumerate(vids, first_seq))
+        deliver_rows(tmp_path / "feed", "position_reports", rows)
+    run = StreamRun(f"{tmp_path}/checkpoint", "caught_up", max_files_per_trigger=1)
+    live_map.run_position_stream(spark, f"{tmp_path}/feed", f"{tmp_path}/positions", run)
+    return tmp_path / "positions"
+
+
+@pytest.mark.parametrize("part", ["snapshots/version=0", "changes/batch=1"])
+def test_many_vehicles_are_upserted_in_small_tasks(positions_dir, part):
+    sizes = [pq.read_metadata(file).num_rows for file in (positions_dir / part).glob("*.parquet")]
+    assert sum(sizes) == 6000
+    assert max(sizes) <= 500
+
+
+def test_changed_positions_are_read_in_small_tasks(spark, positions_dir):
+    positions = live_map.PositionTable(spark, str(positions_dir)).read()
+    expected = [(0, 7999, 90, 30), *((vid, vid, 90, 30) for vid in range(1, 6000))]
+    assert rows_of(positions.select("vid", "seq", "time", "first_time")) == expected
+    assert largest_partition(positions) <= 500
+
+
+def test_a_small_upsert_after_a_large_one_writes_one_file(spark, archive, tmp_path):
+    table = live_map.PositionTable(spark, str(tmp_path))
+    table.upsert(archive, 0)
+    few = [report(4000 + vid, 0, vid=vid) for vid in range(50)]
+    table.upsert(frame(spark, few, "position_reports"), 1)
+    assert len(list(tmp_path.glob("changes/batch=1/*.parquet"))) == 1
