merge_lines_into_archive: plan from one pass over each input

Symptom: A merge read 55.4 million rows for 8.0 million rows of input.
Evidence: The input of each range shuffle was scanned three times: to count it, to find the ranges and to move it. The lines took two more scans, for their hours and for the quarantine.
Fix: One pass over each input stores a small sample from which both shuffles are planned, and also finds the lines' hours and the invalid lines. Every row is still merged. Redeliveries are dropped by sorting each range, so the added task number costs no task memory.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1049 -> 986 s, shuffle 4.52 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 6.55 -> 4.32 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 352 -> 210 MB; at 6 GB of input CPU 4685 -> 4529 s, shuffle 27.21 -> 27.25 GB, spill 0.55 -> 0.00 GB, read 42.68 -> 26.30 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 906 -> 671 MB; with hot keys, at 1 GB of input CPU 1069 -> 1101 s, shuffle 4.46 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 4.07 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 352 -> 210 MB.

@@ -6,18 +6,26 @@ names. Reports compress so well that it hands a task millions, so these shuffles
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from milepost.operators.search import count_leading
 from milepost.session import session_settings
 
 _ROWS_PER_TASK = 500_000
 # Rows are counted in this many buckets, where a flood of one key stands out.
 _BUCKETS = 2**10
+# A sample holds this many of a full task's rows, which tells its size to about 2%.
+_SAMPLED_PER_TASK = 2_500
+# Of those, this many are collected as places where a range may end.
+_MARKS_PER_TASK = 50
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -42,19 +50,58 @@ def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
     return session_settings(spark, sized if n_rows > _ROWS_PER_TASK else {})
 
 
+def in_sample() -> Column:
+    """Whether a row is drawn into a sample by which `merge_in_ranges` can plan its tasks."""
+    return F.rand(seed=0) < _SAMPLED_PER_TASK / _ROWS_PER_TASK
+
+
 def merge_in_ranges(
-    rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[..., DataFrame],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """`merge(rows)`, in small partitions that each hold one range of the keys.
 
     `merge` must group by `keys` and accept its own result. Neighbouring keys end up together, so
     a table that is divided along them can be written without another shuffle.
 
-    `rows` is scanned once right away, to count it. It is shuffled once, unless one key has so
-    many rows that they have to be merged beforehand.
+    `rows` is shuffled once, unless one key has so many rows that they have to be merged
+    beforehand. It is scanned twice more: right away to count it, and by Spark to find the ranges.
+
+    A stored `sample` of the rows, drawn by `in_sample`, saves both of those scans. It decides only
+    which task gets a row. The keys must then be integers, and `merge` must also group by any
+    columns that it is given after the rows.
     """
-    sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
-    n_rows, fullest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
-    if fullest - n_rows / _BUCKETS > _ROWS_PER_TASK:
-        rows = merge(rows)
-    return merge(rows.repartitionByRange(task_count(rows.sparkSession, n_rows), *keys))
+    spark = rows.sparkSession
+    if sample is None:
+        sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))).count()
+        n_rows, fullest = (n or 0 for n in sizes.agg(F.sum("count"), F.max("count")).first())
+        if fullest - n_rows / _BUCKETS > _ROWS_PER_TASK:
+            rows = merge(rows)
+        return merge(rows.repartitionByRange(task_count(spark, n_rows), *keys))
+
+    marks = _marks(sample, keys)
+    n_tasks = task_count(spark, len(marks) * _ROWS_PER_TASK // _MARKS_PER_TASK)
+    repeats = Counter(marks)
+    if max(repeats.values(), default=0) > _MARKS_PER_TASK:
+        rows, marks = merge(rows), list(repeats)
+    cuts = [marks[len(marks) * n // n_tasks] for n in range(1, n_tasks)] if marks else []
+    dealt = _with_task_no(rows, keys, cuts).repartitionById(n_tasks, "task_no")
+    return merge(dealt, "task_no").drop("task_no")
+
+
+def _marks(sample: DataFrame, keys: Sequence[str]) -> list[Row]:
+    """Keys at even steps through the sorted sample, so that each stands for equally many rows."""
+    step = min(_SAMPLED_PER_TASK, _ROWS_PER_TASK) // _MARKS_PER_TASK
+    numbered = sample.select(*keys).sort(*keys).withColumn("n", F.monotonically_increasing_id())
+    return numbered.where(F.col("n") % step == 0).select(*keys).collect()
+
+
+def _with_task_no(rows: DataFrame, keys: Sequence[str], cuts: Sequence[Row]) -> DataFrame:
+    """Add `task_no`: how many of the sorted cuts lie at or before the row's keys."""
+    as_json = F.lit(json.dumps([cut.asDict() for cut in cuts]))
+    listed = F.from_json(as_json, ArrayType(rows.select(*keys).schema))
+    rows = rows.withColumns({"key": F.struct(*keys), "cuts": listed})
+    found = count_leading(rows, "cuts", lambda cut: cut <= F.col("key"), len(cuts), "task_no")
+    return found.drop("key", "cuts")

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.arithmetic import hour_no
-from milepost.operators.shuffles import merge_in_ranges
+from milepost.functions.line_format import field_value, is_valid_line
+from milepost.operators.shuffles import in_sample, merge_in_ranges
 from milepost.road import REPORT_FIELDS
 from milepost.sources.feed_table import FeedTable
-from milepost.sources.lines import LINE_SCHEMA, LineFormat, invalid_lines, read_lines, valid_reports
-from milepost.sources.scratch import ScratchTable, scratch_path
+from milepost.sources.lines import (
+    LINE_SCHEMA,
+    LineFormat,
+    invalid_lines,
+    lines_where,
+    read_lines,
+    valid_reports,
+)
+from milepost.sources.scratch import ScratchTable, materialize, scratch_path
 from milepost.sources.sinks import write_table
 from milepost.sources.stored import AppendTable
 from milepost.sources.tables import REPORT_COLUMNS, read_table, table_path
@@ -52,6 +63,8 @@ def run_merge(
     The first run makes the copy, divided by hour. Lines are compared by value with what the table
     holds by then, so merging them again, also after a failure, adds nothing. A line can only match
     a report of its own hour, so no other hours are opened.
+
+    The archive and the lines are each read twice: to plan the shuffles, and to be shuffled.
     """
     spark = archive.sparkSession
     merged = AppendTable(spark, merged_path, MERGED_SCHEMA, partition_by=["hour_no"])
@@ -60,36 +73,61 @@ def run_merge(
         # Each partition is a range of arrivals or of times, and so writes to only a few hours.
         merged.append(reports.select("*", hour_no(), F.lit(origin).alias("origin")))
 
+    archive_sample = None
     if not merged.numbers():
-        add(merge_in_ranges(archive, ["seq"], lambda rows: rows.dropDuplicates(["seq"])), "archive")
+        archive_sample = _stored_sample(archive)
+        add(merge_in_ranges(archive, ["seq"], _without_redeliveries, archive_sample), "archive")
 
     lines = read_lines(spark, lines_path, line_format)
-    with ScratchTable(valid_reports(lines).drop("source_file"), "offered") as offered:
-        slots = offered.select(hour_no() % _HOUR_SLOTS).distinct().collect()
-        held = merged.read().where((F.col("hour_no") % _HOUR_SLOTS).isin([n for (n,) in slots]))
-        add(_not_yet_held(offered, held), "lines")
-
-    FeedTable(spark, quarantine_path, LINE_SCHEMA).append_unseen(invalid_lines(lines), line_format)
+    with _sifted(lines) as (slots, offered_sample, invalid):
+        in_slots = (hour_no() % _HOUR_SLOTS).isin(slots)
+        # A text file may have grown since it was sifted. Lines of other hours wait for a later run.
+        offered = valid_reports(lines_where(lines, in_slots)).drop("source_file")
+        held = merged.read().where((F.col("hour_no") % _HOUR_SLOTS).isin(slots))
+        if archive_sample is None:
+            held_sample = _stored_sample(held)
+        else:
+            held_sample = archive_sample.where(in_slots).distinct()
+        add(_not_yet_held(offered, held, offered_sample.unionByName(held_sample)), "lines")
+        FeedTable(spark, quarantine_path, LINE_SCHEMA).append_unseen(invalid, line_format)
     return merged.read().drop("hour_no")
 
 
-def _not_yet_held(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The first of each offered report that is not held.
+def _stored_sample(reports: DataFrame) -> DataFrame:
+    return materialize(reports.select("seq", *REPORT_FIELDS).where(in_sample()), "sample")
+
+
+def _without_redeliveries(rows: DataFrame, *further_keys: str) -> DataFrame:
+    """One row per `seq`. Sorting a range takes half the memory of an aggregate over all columns."""
+    deliveries = Window.partitionBy("seq", *further_keys).orderBy("seq")
+    return rows.withColumn("n", F.row_number().over(deliveries)).where(F.col("n") == 1).drop("n")
+
+
+@contextmanager
+def _sifted(lines: DataFrame) -> Iterator[tuple[list[int], DataFrame, DataFrame]]:
+    """From one scan: all valid lines' hour slots, a sample of their reports, all invalid lines."""
+    seen = Observation()
+    slot = F.when(is_valid_line(), hour_no(field_value("time")) % _HOUR_SLOTS)
+    observed = lines.withColumn("slot", slot).observe(seen, F.collect_set("slot").alias("slots"))
+    with ScratchTable(observed.where(F.isnull("slot") | in_sample()).drop("slot"), "sifted") as few:
+        yield seen.get["slots"], valid_reports(few).drop("source_file"), invalid_lines(few)
+
+
+def _not_yet_held(offered: DataFrame, held: DataFrame, sample: DataFrame) -> DataFrame:
+    """The first of each offered report that is not held. `sample` is drawn from both sides.
 
     One aggregate over both sides does the work of an anti-join, and merges the copies of either.
+    A null `seq` marks a report as held.
     """
 
-    def first_offers(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*REPORT_FIELDS).agg(
-            F.min("seq").alias("seq"), F.bool_or("is_held").alias("is_held")
-        )
+    def first_offers(rows: DataFrame, *further_keys: str) -> DataFrame:
+        first = F.when(F.bool_and(F.isnotnull("seq")), F.min("seq"))
+        return rows.groupBy(*REPORT_FIELDS, *further_keys).agg(first.alias("seq"))
 
-    both = (
-        offered.select(*REPORT_FIELDS, "seq")
-        .unionByName(held.select(*REPORT_FIELDS), allowMissingColumns=True)
-        .withColumn("is_held", F.col("seq").isNull())
+    both = offered.select(*REPORT_FIELDS, "seq").unionByName(
+        held.select(*REPORT_FIELDS), allowMissingColumns=True
     )
-    return merge_in_ranges(both, REPORT_FIELDS, first_offers).where(~F.col("is_held"))
+    return merge_in_ranges(both, REPORT_FIELDS, first_offers, sample).where(F.isnotnull("seq"))
 
 
 def dedup_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,8 @@ from milepost.sources.stored import VersionedTable
 from milepost.sources.tables import read_complete_reports, read_table, table_path
 from tests.compare import assert_matches_sql
 from tests.faults import crash_before_publishing, unreadable
-from tests.files import deliver_lines, deliver_rows, frame, report, rows_of
+from tests.files import deliver_lines, deliver_rows, frame, report, rows_of, write_tables
+from tests.metrics import task_metrics
 
 # Deliberately corrupted, made up for the tests.
 BAD_LINE = "not a report"
@@ -154,6 +155,48 @@ def test_a_merge_opens_only_the_hours_of_its_lines(spark, tmp_path):
     assert rows_of(table.select("time")) == [(5,), (3605,), (3606,)]
 
 
+def test_a_merge_reads_each_input_twice_and_the_copy_once(spark, tmp_path):
+    n = 20_000
+    data_dir = write_tables(
+        tmp_path,
+        position_reports=(report(seq, 0, pos=seq) for seq in range(n)),
+        report_lines=((seq, "a.csv", line_at(seq) if seq else BAD_LINE) for seq in range(n)),
+    )
+    # Small batches keep the look at each new part's first row out of the count.
+    small_batches = {"spark.sql.parquet.columnarReaderBatchSize": "16"}
+    with session_settings(spark, small_batches), task_metrics(spark) as metrics:
+        merged = compaction.merge_lines_into_archive(spark, data_dir)
+    assert merged.count() == 2 * n - 1
+    assert metrics["inputRecords"] // n == 2 + 2 + 1
+
+
+def test_a_merge_keeps_nulls_drops_copies_and_sets_every_invalid_line_aside(spark, tmp_path):
+    held = [report(1, 5), report(1, 5), report(2, 5), report(3, None), report(4, 6, vid=None)]
+    held += [report(5, -1), report(6, 2**63 - 1)]
+    lines = [line_at("+005"), line_at(6), line_at(6), line_at(-1), line_at(2**63 - 1), None]
+    lines += [line_at(-2), BAD_LINE, ""]
+    deliver_rows(tmp_path / "feed", "report_lines", [(n, "a", x) for n, x in enumerate(lines)] * 2)
+    paths = [f"{tmp_path}/{name}" for name in ("feed", "merged", "bad")]
+    expected = [*(("archive", seq) for seq in range(1, 7)), ("lines", 1), ("lines", 6)]
+    for _ in range(2):
+        archive = frame(spark, held, "position_reports")
+        merged = compaction.run_merge(archive, *paths, line_format="parquet")
+        assert rows_of(merged.select("origin", "seq")) == expected
+        assert rows_of(spark.read.parquet(paths[2]).select("seq")) == [(7,), (7,), (8,), (8,)]
+
+
+def test_a_held_report_is_not_added_if_its_line_arrives_in_mid_merge(spark, tmp_path, monkeypatch):
+    def grow_then_compare(*sides):
+        file.write_text(f"{line_at(5)}\n{line_at(3605)}\n")
+        return compare(*sides)
+
+    file, compare = deliver_lines(tmp_path / "feed", [line_at(5)]), compaction._not_yet_held
+    monkeypatch.setattr(compaction, "_not_yet_held", grow_then_compare)
+    archive = frame(spark, [report(1, 3605)], "position_reports")
+    merged = compaction.run_merge(archive, str(file), f"{tmp_path}/merged", f"{tmp_path}/bad")
+    assert rows_of(merged.select("time", "origin")) == [(5, "lines"), (3605, "archive")]
+
+
 def test_one_correction_opens_and_rewrites_one_range(spark, tmp_path):
     def correct(*seqs):
         log = [report(seq, 9, correction_id=seq, issued=0, kind="upsert") for seq in seqs]

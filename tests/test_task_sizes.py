@@ -86,6 +86,34 @@ def test_a_flood_of_one_key_is_merged_before_it_meets_in_one_task(spark, archive
     assert largest_partition(given[-1]) <= 500
 
 
+@pytest.mark.parametrize(
+    ("crowd", "n_distinct"),
+    [
+        ([report(-1, 0)] * 5000, 1),
+        ([report(-1, 0, vid=vid) for vid in range(5000)], 5000),
+        ([report(-1, None, vid=vid) for vid in range(5000)], 5000),
+    ],
+    ids=["one report", "one second", "no time"],
+)
+def test_ranges_planned_from_a_sample_stay_small_in_a_crowd(spark, archive, crowd, n_distinct):
+    def merge(rows, *_further_keys):
+        given.append(rows)
+        return rows.distinct()
+
+    given, rows = [], archive.union(frame(spark, crowd, "position_reports"))
+    sample = rows.where(shuffles.in_sample())
+    merged = shuffles.merge_in_ranges(rows, ["time", "vid", "seq"], merge, sample)
+    assert merged.columns == rows.columns
+    assert merged.count() == 4000 + n_distinct
+    assert largest_partition(given[-1]) <= 500
+
+
+def test_a_poor_sample_changes_no_result(archive):
+    for sample in (archive.limit(0), archive.where("seq < 100")):
+        merged = shuffles.merge_in_ranges(archive, ["seq"], lambda r, *_: r.distinct(), sample)
+        assert rows_of(merged) == rows_of(archive.distinct())
+
+
 def test_corrections_shuffle_the_archive_once(spark, archive, tmp_path, monkeypatch):
     written = spy_on_writes(monkeypatch, DividedTable, "publish")
     log = [report(7, 0, correction_id=1, issued=0, kind="delete")]
