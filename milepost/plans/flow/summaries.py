traffic_rollup: shuffle only keys to count vehicles

Symptom: For 0.07 GB of reports the rollup wrote 228 MB of shuffle and read 370 MB.
Evidence: Four shuffles by vehicle carried four totals on every row. The first was read three times, and it scattered a vehicle's segments, so little combined before the next.
Fix: The totals are summed without the vehicle, in a scan of their own. Vehicles are counted from bare keys, gathered once by vehicle and carriageway into tasks whose number follows the input. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 424 s, shuffle 2.22 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 1608 -> 1596 s, shuffle 14.08 -> 8.78 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 6.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 425 -> 431 s, shuffle 2.14 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.08 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.aggregates import report_count, whole_speed
 from milepost.functions.arithmetic import hour_no
 from milepost.functions.predicates import faster_than, in_exit_lane
+from milepost.operators.shuffles import task_count
 from milepost.plans.core.averages import STANDARD_SEGMENT, fastest_per_expressway, segment_averages
 from milepost.plans.core.radar import STANDARD_RADAR, Radar
 from milepost.road import PLACE
-from milepost.sources.scratch import scratch_path
+from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.sinks import write_table
 from milepost.sources.tables import read_complete_reports
 
+_TOTALS = ("n_reports", "n_exit", "n_fast", "speeds")
+_SEGMENT_GROUPS = [[*PLACE], ["hour_no", *PLACE]]
+_WIDER_GROUPS = [
+    [*hourly, *area] for area in ([], ["xway"], ["xway", "dir"]) for hourly in ([], ["hour_no"])
+]
+
 
 def summarise_expressways(reports: DataFrame, radar: Radar, segment: int) -> DataFrame:
     """Per hour and expressway: all reports, exits, radar hits and the fastest in one segment."""
@@ -36,27 +43,14 @@ def summarise_expressways(reports: DataFrame, radar: Radar, segment: int) -> Dat
 def roll_up(reports: DataFrame, fast_above: int = 60) -> DataFrame:
     """Traffic per segment, direction, expressway and network, by hour and over all hours.
 
-    Columns that a row is not grouped by are null. Vehicles are counted exactly: the reports are
-    reduced to one row per vehicle and group, and those rows are counted.
+    Columns that a row is not grouped by are null. Vehicles are counted exactly, which takes
+    shuffles with a row per vehicle and segment. The totals stay out of those: they are summed
+    right away, in a scan of their own.
     """
-    totals = [F.sum(name).alias(name) for name in ("n_reports", "n_exit", "n_fast", "speeds")]
-    finest = reports.groupBy("vid", hour_no(), *PLACE).agg(
-        report_count(),
-        F.count_if(in_exit_lane()).alias("n_exit"),
-        F.count_if(faster_than(fast_above)).alias("n_fast"),
-        F.sum("speed").alias("speeds"),
-    )
-    # A vehicle passes many segments, so only the much smaller totals per direction are expanded.
-    all_hours = finest.groupBy("vid", *PLACE).agg(*totals)
-    directions = finest.groupBy("vid", "hour_no", "xway", "dir").agg(*totals)
-    wider_groups = [
-        ["vid", *hourly, *area]
-        for area in ([], ["xway"], ["xway", "dir"])
-        for hourly in ([], ["hour_no"])
-    ]
-    wider = directions.groupingSets(wider_groups, "vid", "hour_no", "xway", "dir").agg(*totals)
-    vehicles = finest.unionByName(all_hours, allowMissingColumns=True)
-    vehicles = vehicles.unionByName(wider, allowMissingColumns=True)
+    totals = materialize(_totals(reports, fast_above), "totals")
+    # The largest group is the whole network over all hours.
+    (n_reports,) = totals.agg(F.max("n_reports")).first()
+    vehicles = _vehicle_counts(reports, n_reports or 0)
 
     level = (
         F.when(F.col("seg").isNotNull(), "segment")
@@ -65,8 +59,9 @@ def roll_up(reports: DataFrame, fast_above: int = 60) -> DataFrame:
         .otherwise("network")
     )
     return (
-        vehicles.groupBy("hour_no", *PLACE)
-        .agg(*totals, F.count("*").alias("n_vehicles"))
+        totals.unionByName(vehicles, allowMissingColumns=True)
+        .groupBy("hour_no", *PLACE)
+        .agg(*_sums(*_TOTALS, "n_vehicles"))
         .select(
             level.alias("level"),
             "hour_no",
@@ -80,6 +75,48 @@ def roll_up(reports: DataFrame, fast_above: int = 60) -> DataFrame:
     )
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _totals(reports: DataFrame, fast_above: int) -> DataFrame:
+    """The totals of every group, added up from those of each hour and segment."""
+    finest = reports.groupBy(hour_no(), *PLACE).agg(
+        report_count(),
+        F.count_if(in_exit_lane()).alias("n_exit"),
+        F.count_if(faster_than(fast_above)).alias("n_fast"),
+        F.sum("speed").alias("speeds"),
+    )
+    groups = _SEGMENT_GROUPS + _WIDER_GROUPS
+    return finest.groupingSets(groups, "hour_no", *PLACE).agg(*_sums(*_TOTALS))
+
+
+def _vehicle_counts(reports: DataFrame, n_reports: int) -> DataFrame:
+    """Rows whose `n_vehicles` add up, in every group, to its number of distinct vehicles."""
+    # Repeats are dropped first, so even a pooled id brings a task one row per hour and segment.
+    visits = reports.select(hour_no(), *PLACE, "vid").distinct()
+    # Every report may be a visit, and a task holds its visits twice: sorted and grouped.
+    n_tasks = task_count(reports.sparkSession, 2 * n_reports)
+    # A vehicle passes many segments. Once they share a task, they combine in the wider groups.
+    visits = visits.repartition(n_tasks, "vid", "xway", "dir")
+    visit_no = F.row_number().over(Window.partitionBy("vid", *PLACE).orderBy("hour_no"))
+
+    # A segment counts its visits, and over all hours only each vehicle's first. A wider group
+    # gets one row per vehicle.
+    groups = _SEGMENT_GROUPS + [[*group, "vid"] for group in _WIDER_GROUPS]
+    n_vehicles = (
+        F.when(F.grouping("vid") == 0, 1)
+        .when(F.grouping("hour_no") == 0, F.count("*"))
+        .otherwise(F.count_if(F.col("visit_no") == 1))
+    )
+    return (
+        visits.withColumn("visit_no", visit_no)
+        .groupingSets(groups, "hour_no", *PLACE, "vid")
+        .agg(n_vehicles.alias("n_vehicles"))
+        .drop("vid")
+    )
+
+
 def hourly_expressway_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three everyday jobs in one hourly table, as written."""
     reports = read_complete_reports(spark, data_dir)
