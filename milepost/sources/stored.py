@@ -82,11 +82,17 @@ class AppendTable(_NumberedParts):
         target = self.part(self.next_number() if batch is None else batch)
         with target.draft() as draft:
             self._write(rows, draft)
-            if not target.exists() and not self._read([draft], root=draft).isEmpty():
+            if not target.exists() and self._has_rows(draft):
                 draft.move_to(target)
                 return target
         return None
 
+    def _has_rows(self, draft: Folder) -> bool:
+        # A partition's folder is made only for a row, so finding one saves reading the draft back.
+        if self.partition_by and not draft.is_empty():
+            return True
+        return not self._read([draft], root=draft).isEmpty()
+
     def read(self) -> DataFrame:
         """All rows appended so far."""
         return self._read([self.folder] if self.folder.exists() else [])

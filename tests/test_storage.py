@@ -9,6 +9,7 @@ from milepost.sources.folders import Folder
 from milepost.sources.scratch import ScratchTable, scratch_path
 from milepost.sources.stored import AppendTable, StateTable, VersionedTable
 from tests.files import rows_of
+from tests.metrics import task_metrics
 
 SCHEMA = "id BIGINT"
 
@@ -28,6 +29,16 @@ def test_a_batch_is_appended_once_and_an_empty_one_leaves_no_trace(spark, tmp_pa
     assert [entry.name for entry in tmp_path.iterdir()] == ["batch=0"]
 
 
+def test_a_partitioned_batch_is_published_without_being_read_back(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), f"{SCHEMA}, part INT", partition_by=["part"])
+    rows = only(spark, 1).selectExpr("id", "NULL AS part")
+    assert table.append(rows.where("id < 0")) is None
+    with task_metrics(spark) as metrics:
+        table.append(rows)
+    assert metrics["inputRecords"] == 1
+    assert (table.numbers(), rows_of(table.read())) == ([0], [(1, None)])
+
+
 def test_a_draft_left_by_a_killed_run_is_not_read(spark, tmp_path):
     only(spark, 9).write.parquet(f"{tmp_path}/_draft-left-behind")
     table = AppendTable(spark, str(tmp_path), SCHEMA)
